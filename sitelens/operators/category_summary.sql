@@ -1,0 +1,29 @@
+-- Daily figures per category over the page table `daily_page_metrics`
+-- (DuckDB dialect); rates from sums, exact and rounded half up.
+WITH s AS (
+  SELECT date_ymd, category,
+    CAST(sum(impressions) AS BIGINT) AS imp,
+    CAST(sum(clicks) AS BIGINT) AS clk,
+    CAST(sum(impressions * CAST(round(avg_position * 100) AS BIGINT)) AS BIGINT) AS pos100,
+    CAST(sum(sessions) AS BIGINT) AS ses,
+    CAST(sum(active_users) AS BIGINT) AS act,
+    CAST(sum(new_users) AS BIGINT) AS new,
+    CAST(sum(CAST(round(total_engagement_sec * 1000) AS BIGINT)) AS BIGINT) AS ms,
+    CAST(sum(purchase_count) AS BIGINT) AS pur
+  FROM daily_page_metrics
+  GROUP BY date_ymd, category
+)
+SELECT
+  date_ymd, category,
+  imp AS impressions,
+  clk AS clicks,
+  CASE WHEN imp > 0 THEN ((2 * clk * 10000 + imp) // (2 * imp)) / 10000 ELSE 0.0 END AS ctr_percent,
+  CASE WHEN imp > 0 THEN ((2 * coalesce(pos100, 0) * 100 + imp * 100) // (2 * imp * 100)) / 100 END AS avg_position,
+  ses AS sessions,
+  act AS active_users,
+  new AS new_users,
+  CASE WHEN ses > 0 THEN ((2 * ms * 100 + ses * 1000) // (2 * ses * 1000)) / 100 END AS avg_engagement_sec,
+  pur AS purchase_count,
+  CASE WHEN ses > 0 THEN ((2 * pur * 10000 + ses) // (2 * ses)) / 10000 ELSE 0.0 END AS cvr_percent,
+  CASE WHEN act > 0 THEN ((2 * new * 10000 + act) // (2 * act)) / 10000 ELSE 0.0 END AS new_user_percent
+FROM s

@@ -1,0 +1,25 @@
+-- The report over the page table `daily_page_metrics` and its category
+-- summary `category_summary` (DuckDB dialect), in report order.
+WITH ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY date_ymd, category ORDER BY sessions DESC, page_path ASC) AS session_rank,
+    row_number() OVER (PARTITION BY date_ymd, category ORDER BY impressions DESC, page_path ASC) AS impression_rank
+  FROM daily_page_metrics
+)
+SELECT * FROM (
+  SELECT date_ymd, category, CAST(NULL AS VARCHAR) AS page_path, impressions, clicks, ctr_percent,
+    avg_position, sessions, active_users, new_users, avg_engagement_sec, purchase_count,
+    cvr_percent, new_user_percent, CAST(0 AS BIGINT) AS session_rank,
+    CAST(0 AS BIGINT) AS impression_rank, 'category_summary' AS data_type
+  FROM category_summary
+  UNION ALL
+  SELECT date_ymd, category, page_path, impressions, clicks, ctr_percent,
+    avg_position, sessions, active_users, new_users, avg_engagement_sec, purchase_count,
+    cvr_percent,
+    CASE WHEN active_users > 0 THEN ((2 * new_users * 10000 + active_users) // (2 * active_users)) / 10000
+         ELSE 0.0 END AS new_user_percent,
+    CAST(session_rank AS BIGINT), CAST(impression_rank AS BIGINT), 'page_detail' AS data_type
+  FROM ranked
+  WHERE session_rank <= 10 OR impression_rank <= 10
+)
+ORDER BY date_ymd, category, data_type DESC, session_rank
