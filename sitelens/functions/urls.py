@@ -8,7 +8,7 @@ its query string and fragment; a bare host gives the empty path ''.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,32 @@ def url_path(url: Column) -> Column:
     )
 
 
+def with_url_parts(
+    df: DataFrame,
+    url_column: str,
+    host: str | None = "host_name",
+    path: str | None = "page_path",
+) -> DataFrame:
+    """Add the host and path of a URL column.
+
+    The text after the scheme is projected once as a column, so the host and
+    path expressions reference it instead of repeating the parsing (and any
+    bag lookup behind the URL) in every expression that needs it.
+    """
+    rest, bare_host = "__url_rest", "__url_host"
+    url = F.col(url_column)
+    out = df.withColumn(rest, _after_scheme(url))
+    out = out.withColumn(bare_host, F.nullif(F.substring_index(F.col(rest), "/", 1), F.lit("")))
+    cols = {}
+    if host:
+        cols[host] = F.col(bare_host)
+    if path:
+        cols[path] = F.when(F.col(bare_host).isNull(), url).otherwise(
+            F.substring(F.col(rest), F.length(F.col(bare_host)) + 1, 1 << 30)
+        )
+    return out.withColumns(cols).drop(rest, bare_host)
+
+
 def strip_fragment(path: Column) -> Column:
     """Drop the first '#' and everything after it."""
     return F.substring_index(path, "#", 1)

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from sitelens.config import DEFAULT_RULES, SiteRules
 from sitelens.functions import bags
 from sitelens.functions.dates import local_date, shard_date, valid_shard_name
-from sitelens.functions.urls import strip_fragment, url_host, url_path
+from sitelens.functions.urls import strip_fragment, with_url_parts
 
 FLAT_COLUMNS = [
     "date_ymd", "user_pseudo_id", "event_name", "host_name", "page_path",
@@ -33,22 +33,24 @@ def flatten_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     'engagement_time_msec' twice fails the job, since either would make its
     figures ambiguous. `keep` passes extra raw columns through.
     """
-    url = page_location(events)
-    engagement = bags.single_lookup(F.col("event_params"), "engagement_time_msec", "int_value")
-    name = F.col("event_name")
-    return events.select(
+    looked_up = events.select(
         shard_date(F.col("event_date")).alias("date_ymd"),
         "user_pseudo_id",
         "event_name",
-        url_host(url).alias("host_name"),
-        url_path(url).alias("page_path"),
+        page_location(events).alias("__url"),
         bags.lookup(F.col("user_properties"), "first_touch_timestamp", "int_value")
         .alias("user_first_touch_timestamp"),
         # The guarded lookup runs on every event, so a repeat fails the job
         # even on events whose engagement is not counted.
-        F.when(engagement.isNotNull() & (name != "user_engagement"), F.lit(0).cast("long"))
-        .when(name == "user_engagement", engagement)
-        .otherwise(F.lit(0).cast("long"))
+        bags.single_lookup(F.col("event_params"), "engagement_time_msec", "int_value").alias("__ms"),
+        *keep,
+    )
+    name = F.col("event_name")
+    parts = with_url_parts(looked_up, "__url")
+    return parts.select(
+        "date_ymd", "user_pseudo_id", "event_name", "host_name", "page_path",
+        "user_first_touch_timestamp",
+        F.when(name == "user_engagement", F.col("__ms")).otherwise(F.lit(0).cast("long"))
         .alias("engagement_time_msec"),
         F.when(name == "purchase", 1).otherwise(0).cast("long").alias("purchase_count"),
         *keep,
@@ -92,16 +94,13 @@ def url_host_path(events: DataFrame, search: DataFrame, rules: SiteRules = DEFAU
         search.select("url").where(F.col("url").isNotNull())
         .groupBy("url").agg(F.count(F.lit(1)).alias("search_rows"))
     )
-    both = ev.join(sr, "url", "full")
-    u = F.col("url")
-    host = url_host(u)
-    path = url_path(u)
+    both = with_url_parts(ev.join(sr, "url", "full"), "url")
     return both.select(
         "url",
-        host.alias("host_name"),
-        path.alias("page_path"),
-        strip_fragment(path).alias("page_path_no_fragment"),
-        F.coalesce(host == F.lit(rules.host), F.lit(False)).alias("on_site"),
+        "host_name",
+        "page_path",
+        strip_fragment(F.col("page_path")).alias("page_path_no_fragment"),
+        F.coalesce(F.col("host_name") == F.lit(rules.host), F.lit(False)).alias("on_site"),
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
         F.coalesce("search_rows", F.lit(0)).cast("long").alias("search_rows"),
     )
@@ -155,11 +154,14 @@ VALIDATION_RULES = ("bad_date", "multi_key", "null_visitor", "no_location", "off
 def mark_rule_breaks(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Add one boolean column per input rule the visitor and page jobs rely on."""
     params = F.col("event_params")
-    loc = bags.lookup(params, "page_location", "string_value")
-    host = url_host(loc)
+    located = with_url_parts(
+        events.withColumn("__loc", bags.lookup(params, "page_location", "string_value")),
+        "__loc", host="__host", path=None,
+    )
+    loc, host = F.col("__loc"), F.col("__host")
     valid = valid_shard_name(F.col("event_date"))
     event_day = local_date(F.col("event_timestamp"), rules.local_offset_us)
-    return events.withColumns({
+    return located.withColumns({
         "bad_date": ~valid,
         "null_visitor": F.col("user_pseudo_id").isNull(),
         "no_location": loc.isNull(),
@@ -169,7 +171,7 @@ def mark_rule_breaks(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Dat
         "late": F.coalesce(
             valid & (event_day < F.to_date(F.col("event_date"), "yyyyMMdd")), F.lit(False)
         ),
-    })
+    }).drop("__loc", "__host")
 
 
 def validate_events(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:

@@ -18,8 +18,7 @@ from sitelens.functions.urls import (
     category,
     strip_fragment,
     strip_query_and_fragment,
-    url_host,
-    url_path,
+    with_url_parts,
 )
 from sitelens.operators.events import flatten_events, on_site
 from sitelens.sources.schemas import PAGE_TABLE, column_names
@@ -27,10 +26,12 @@ from sitelens.sources.schemas import PAGE_TABLE, column_names
 
 def site_search_rows(search: DataFrame, rules: SiteRules = DEFAULT_RULES, strip: bool = True) -> DataFrame:
     """Search rows of the site's own host, with the page path of each URL."""
-    url = F.col("url")
-    path = url_path(url)
-    return search.where(url_host(url) == F.lit(rules.host)).withColumn(
-        "page_path", strip_fragment(path) if strip else path
+    parts = with_url_parts(search, "url", host="__host", path="__path")
+    path = F.col("__path")
+    return (
+        parts.where(F.col("__host") == F.lit(rules.host))
+        .withColumn("page_path", strip_fragment(path) if strip else path)
+        .drop("__host", "__path")
     )
 
 
@@ -183,11 +184,16 @@ def page_event_metrics(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> D
 def page_dimension(events: DataFrame, search: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """One row per site page (path cut at '?' or '#'): its most frequent
     title and when it was first and last seen in events or search rows."""
-    loc = bags.lookup(F.col("event_params"), "page_location", "string_value")
-    ev = events.where(url_host(loc) == F.lit(rules.host)).select(
-        strip_query_and_fragment(url_path(loc)).alias("page_path"),
-        bags.lookup(F.col("event_params"), "page_title", "string_value").alias("title"),
-        F.to_date("event_date", "yyyyMMdd").alias("day"),
+    located = with_url_parts(
+        events.select(
+            bags.lookup(F.col("event_params"), "page_location", "string_value").alias("__url"),
+            bags.lookup(F.col("event_params"), "page_title", "string_value").alias("title"),
+            F.to_date("event_date", "yyyyMMdd").alias("day"),
+        ),
+        "__url", host="__host", path="__path",
+    )
+    ev = located.where(F.col("__host") == F.lit(rules.host)).select(
+        strip_query_and_fragment(F.col("__path")).alias("page_path"), "title", "day",
     )
     titles = (
         ev.where(F.col("title").isNotNull())
@@ -199,9 +205,9 @@ def page_dimension(events: DataFrame, search: DataFrame, rules: SiteRules = DEFA
     ev_span = ev.groupBy("page_path").agg(
         F.min("day").alias("ev_first"), F.max("day").alias("ev_last"), F.count(F.lit(1)).alias("events")
     )
-    sr = search.where(url_host(F.col("url")) == F.lit(rules.host)).select(
-        strip_query_and_fragment(url_path(F.col("url"))).alias("page_path"), F.col("data_date").alias("day")
-    )
+    sr = with_url_parts(search.select("url", "data_date"), "url", host="__host", path="__path").where(
+        F.col("__host") == F.lit(rules.host)
+    ).select(strip_query_and_fragment(F.col("__path")).alias("page_path"), F.col("data_date").alias("day"))
     sr_span = sr.groupBy("page_path").agg(
         F.min("day").alias("sr_first"), F.max("day").alias("sr_last"), F.count(F.lit(1)).alias("search_rows")
     )

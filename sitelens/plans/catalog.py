@@ -9,15 +9,26 @@ tables write them under a fresh folder in the cluster's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_RULES
+from sitelens.operators import estimates as es
 from sitelens.operators import events as ev
+from sitelens.operators import identity as ident
+from sitelens.operators import models as md
 from sitelens.operators import pages as pg
 from sitelens.operators import report as rp
+from sitelens.operators import search as sr
+from sitelens.operators import sessions as ss
+from sitelens.operators import traffic as tr
 from sitelens.operators import users as us
+from sitelens.plans import cli
+from sitelens.plans import tables as tb
 from sitelens.sources import readers
+from sitelens.sources.store import new_work_dir
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,6 +194,302 @@ def category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.category_trend(page_table(spark, source_dir))
 
 
-def latest_event_day(events: DataFrame) -> DataFrame:
-    """One-row frame holding the latest shard day."""
-    return events.agg(F.max("event_date").alias("day"))
+# -- sessions and traffic -------------------------------------------------
+
+def session_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per recorded session."""
+    return ss.session_table(_events(spark, source_dir))
+
+
+def gap_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions re-derived by a 30-minute inactivity rule."""
+    return ss.gap_sessions(_events(spark, source_dir), 30)
+
+
+def landing_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly performance per landing page."""
+    return ss.landing_performance(ss.session_table(_events(spark, source_dir)))
+
+
+def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly exits per site page."""
+    return ss.exit_pages(_events(spark, source_dir))
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page-to-page moves within recorded sessions."""
+    return ss.page_transitions(_events(spark, source_dir))
+
+
+def booking_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily view-to-booking-to-purchase funnel."""
+    return ss.booking_funnel(_events(spark, source_dir))
+
+
+def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly figures per campaign and medium."""
+    return ss.campaign_performance(_events(spark, source_dir))
+
+
+def search_to_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search clicks beside organic landings per day and page."""
+    return ss.search_to_visit(_events(spark, source_dir), pg.search_by_page(_search(spark, source_dir)))
+
+
+def device_geo_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily figures by device category and country."""
+    return tr.device_geo_mix(_events(spark, source_dir))
+
+
+def traffic_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily figures by acquisition source and medium."""
+    return tr.traffic_source_mix(_events(spark, source_dir))
+
+
+def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, visitors and page views per local hour."""
+    return tr.hourly_traffic(_events(spark, source_dir))
+
+
+def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily bookings and revenue, transactions counted once."""
+    return tr.daily_revenue(_events(spark, source_dir))
+
+
+def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily internal site-search terms."""
+    return tr.site_search_terms(_events(spark, source_dir))
+
+
+def export_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, whether shards and search exports arrived."""
+    return tr.export_readiness(_events(spark, source_dir), readers.read_export_log(spark, source_dir))
+
+
+def validate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shard, rows breaking each input rule."""
+    return ev.validate_events(_events(spark, source_dir))
+
+
+def user_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person keys joining visitor keys through shared logins."""
+    return ident.user_stitching(_events(spark, source_dir))
+
+
+# -- search ---------------------------------------------------------------
+
+def top_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 queries per day and URL."""
+    return sr.top_queries(_search(spark, source_dir), 10)
+
+
+def search_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 markets per day."""
+    return sr.search_by_market(readers.read_site_search(spark, source_dir), 10)
+
+
+def query_page_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 5 queries per site page and month."""
+    return sr.query_page_matrix(_search(spark, source_dir))
+
+
+def query_cannibalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queries for which several pages compete in a month."""
+    return sr.query_cannibalization(_search(spark, source_dir))
+
+
+def rising_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 50 queries by four-week growth."""
+    return sr.rising_queries(_search(spark, source_dir))
+
+
+def ctr_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Click-through rate by position, search type and device."""
+    return sr.ctr_by_position(_search(spark, source_dir))
+
+
+def ctr_position_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-increasing expected click-through rate by position."""
+    return md.ctr_position_model(sr.ctr_by_position(_search(spark, source_dir)))
+
+
+def device_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly property-level figures by device and country."""
+    return sr.device_country_mix(readers.read_site_search(spark, source_dir))
+
+
+def anonymized_query_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, traffic with withheld queries."""
+    return sr.anonymized_query_share(_search(spark, source_dir), readers.read_site_search(spark, source_dir))
+
+
+def striking_distance_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages ranking just below the first results page."""
+    return sr.striking_distance_pages(_search(spark, source_dir))
+
+
+# -- estimates and models -------------------------------------------------
+
+def approx_category_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated monthly distinct visitors per category."""
+    return es.approx_category_visitors(_events(spark, source_dir))
+
+
+def approx_engagement_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate engagement quantiles per category and month."""
+    return es.approx_engagement_quantiles(_events(spark, source_dir))
+
+
+def approx_top_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 queries with the most impressions."""
+    return es.approx_top_queries(_search(spark, source_dir), 20)
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase propensity per recorded session."""
+    return md.purchase_propensity(_events(spark, source_dir))
+
+
+# -- stored tables --------------------------------------------------------
+
+def _fresh_tables(spark: SparkSession, label: str) -> tb.TableLocations:
+    return tb.TableLocations(new_work_dir(spark, label))
+
+
+def _shard_range(spark: SparkSession, source_dir: str):
+    row = _events(spark, source_dir).agg(F.min("event_date"), F.max("event_date")).first()
+    return row[0], row[1]
+
+
+def _latest_common_day(spark: SparkSession, source_dir: str):
+    """Latest day holding both an event shard and search rows."""
+    last_shard = _shard_range(spark, source_dir)[1]
+    last_search = _search(spark, source_dir).agg(F.max("data_date")).first()[0]
+    if last_shard is None or last_search is None:
+        return None
+    return min(tb.as_date(last_shard), last_search)
+
+
+def page_metrics_refresh_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh-rule page rows of the latest day with both sources."""
+    d = _latest_common_day(spark, source_dir)
+    shard = tb.shard_name(d)
+    users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
+    return pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, d, d))
+
+
+def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild both tables over all shards; returns the stored page table."""
+    return tb.full_rebuild(spark, source_dir, _fresh_tables(spark, "rebuild"))
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh yesterday (UTC) on tables built from the shards before it."""
+    day = tb.yesterday_utc()
+    tables = _fresh_tables(spark, "nightly")
+    tb.full_rebuild(spark, source_dir, tables, last_day=day - dt.timedelta(days=1),
+                    view_name=None, search_before=day)
+    return tb.nightly_refresh(spark, source_dir, tables, day)
+
+
+def backfill_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh every shard day in order into empty tables."""
+    first, last = _shard_range(spark, source_dir)
+    tables = _fresh_tables(spark, "backfill")
+    if first is None:
+        tb.ensure_tables(spark, tables)
+        return tables.read_pages(spark)
+    return tb.backfill_days(spark, source_dir, tables, first, last)
+
+
+def refresh_completed_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the days exported in the last seven days of the export log."""
+    tables = _fresh_tables(spark, "exports")
+    tb.full_rebuild(spark, source_dir, tables, view_name=None)
+    return tb.refresh_completed_exports(spark, source_dir, tables)
+
+
+def _mixed(spark: SparkSession, source_dir: str, label: str):
+    tables = _fresh_tables(spark, label)
+    days = tb.mixed_page_table(spark, source_dir, tables)
+    return tables, days
+
+
+def audit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate audit over a page table whose latest seven days were refreshed."""
+    tables, _ = _mixed(spark, source_dir, "audit")
+    return rp.audit_rates(tables.read_pages(spark))
+
+
+def normalize_rate_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the mixed-unit page table to fractions."""
+    tables, _ = _mixed(spark, source_dir, "normalize")
+    return tb.normalize_stored_rates(spark, tables)
+
+
+def stale_page_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored page rows of refreshed days that the recomputation lacks."""
+    tables, days = _mixed(spark, source_dir, "stale")
+    recomputed = []
+    for d in days:
+        shard = tb.shard_name(d)
+        users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
+        recomputed.append(
+            pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, d, d))
+            .select("date_ymd", "page_path")
+        )
+    stored = tables.read_pages(spark).where(F.col("date_ymd").isin(days))
+    if not recomputed:
+        return stored.limit(0).select("date_ymd", "page_path", "impressions", "clicks", "ctr_percent", "sessions")
+    fresh = recomputed[0]
+    for r in recomputed[1:]:
+        fresh = fresh.unionByName(r)
+    return stored.join(fresh, ["date_ymd", "page_path"], "left_anti").select(
+        "date_ymd", "page_path", "impressions", "clicks", "ctr_percent", "sessions"
+    )
+
+
+def upsert_user_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the latest shard day, on-time rows only, into the user table."""
+    from sitelens.functions.dates import local_date
+    from sitelens.sources.schemas import USER_KEY, USER_TABLE
+    from sitelens.sources import store as st
+
+    day = tb.as_date(_shard_range(spark, source_dir)[1])
+    tables = _fresh_tables(spark, "upsert-users")
+    st.replace_table(us.daily_user_metrics(_events(spark, source_dir)), tables.users)
+    shard = tb.shard_name(day)
+    on_time = readers.read_events(spark, source_dir, shard, shard).where(
+        local_date(F.col("event_timestamp"), DEFAULT_RULES.local_offset_us) == F.lit(day)
+    )
+    delta = st.stage(us.daily_user_metrics(on_time), st.staging_path(tables.users, "delta", day))
+    st.upsert_days(spark, tables.users, USER_TABLE, delta, USER_KEY,
+                   st.staging_path(tables.users, "merged", day), days=[day])
+    st.remove_own_folder(spark, f"{tables.users}/_staging/date_ymd={day}")
+    return tables.read_users(spark)
+
+
+def upsert_page_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge refresh-rule rows of the latest day with both sources into the
+    full-build page table."""
+    from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE
+    from sitelens.sources import store as st
+
+    day = _latest_common_day(spark, source_dir)
+    tables = _fresh_tables(spark, "upsert-pages")
+    st.replace_table(page_table(spark, source_dir), tables.pages)
+    shard = tb.shard_name(day)
+    users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
+    delta = st.stage(
+        pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, day, day)),
+        st.staging_path(tables.pages, "delta", day),
+    )
+    st.upsert_days(spark, tables.pages, PAGE_TABLE, delta, PAGE_KEY,
+                   st.staging_path(tables.pages, "merged", day), days=[day])
+    st.remove_own_folder(spark, f"{tables.pages}/_staging/date_ymd={day}")
+    return tables.read_pages(spark)
+
+
+def run_entry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Command entry point in rebuild mode over all shards."""
+    return cli.run(spark, "rebuild", source_dir, new_work_dir(spark, "run"))

@@ -16,7 +16,6 @@ Three write patterns are supported:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -108,20 +107,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Replace a whole table (every day) with `df`, one folder per date."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(partition_column)
         .parquet(path)
     )
 
 
-def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def create_empty_table(
+    spark: SparkSession, path: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN
+) -> None:
     """Create a table without rows, unless one exists already."""
     if not is_complete(spark, path):
-        replace_table(spark.createDataFrame([], schema), path)
+        replace_table(spark.createDataFrame([], schema), path, partition_column)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -174,39 +175,36 @@ def upsert_days(
     delta: DataFrame,
     key: tuple[str, ...],
     merged_stage: str,
+    days: list | None = None,
+    partition_column: str = PARTITION_COLUMN,
 ) -> list:
     """Merge `delta` into a stored table, rewriting only the delta's days.
 
     The merged days are first staged under `merged_stage`; when a stopped run
     already staged them completely, that copy is applied as it is, so the
     target is never re-read after its days may have been partly replaced.
-    Returns the days rewritten.
+    `days` lists the days the delta may hold (found from the delta when
+    omitted). Returns the days rewritten.
     """
     if is_complete(spark, merged_stage):
         merged = spark.read.schema(schema).parquet(merged_stage)
     else:
+        if not delta.limit(1).collect():
+            return []
         assert_unique_keys(delta, key, "the staged delta")
-        days = [r[0] for r in delta.select(PARTITION_COLUMN).distinct().collect()]
+        if days is None:
+            days = [r[0] for r in delta.select(partition_column).distinct().collect()]
         if not days:
             return []
-        target = read_table(spark, table_path, schema).where(F.col(PARTITION_COLUMN).isin(days))
+        target = read_table(spark, table_path, schema).where(F.col(partition_column).isin(days))
         merged = stage(merge_rows(target, delta, key), merged_stage)
-    days = [r[0] for r in merged.select(PARTITION_COLUMN).distinct().collect()]
-    if days:
-        (
-            merged.select(*[f.name for f in schema.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(table_path)
-        )
-    return days
-
-
-def local_scratch_root() -> str:
-    """A fresh local folder for command-line runs on one machine."""
-    return tempfile.mkdtemp(prefix="sitelens-run-")
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if "://" not in parts[0] else "/".join(p.strip("/") for p in parts)
+    (
+        merged.select(*[f.name for f in schema.fields])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(table_path)
+    )
+    return sorted(set(days)) if days is not None else [
+        r[0] for r in merged.select(partition_column).distinct().collect()
+    ]
