@@ -1,0 +1,12 @@
+-- Weekly category totals beside the previous calendar week (DuckDB dialect;
+-- reads `daily_page_metrics`).
+WITH w AS (
+  SELECT CAST(date_trunc('week', date_ymd) AS DATE) AS ws, category,
+    CAST(sum(impressions) AS BIGINT) AS imp, CAST(sum(clicks) AS BIGINT) AS clk,
+    CAST(sum(sessions) AS BIGINT) AS ses, CAST(sum(purchase_count) AS BIGINT) AS pur
+  FROM daily_page_metrics GROUP BY 1, 2
+)
+SELECT a.ws AS week_start, a.category, a.imp AS impressions, a.clk AS clicks, a.ses AS sessions,
+  a.pur AS purchase_count, b.imp AS prev_impressions, b.ses AS prev_sessions,
+  CASE WHEN b.imp IS NULL OR b.imp = 0 THEN NULL ELSE a.imp / b.imp - 1 END AS impressions_change
+FROM w a LEFT JOIN w b ON b.category = a.category AND b.ws = a.ws - 7

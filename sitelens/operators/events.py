@@ -110,29 +110,31 @@ def param_key_profile(events: DataFrame) -> DataFrame:
     """How often each parameter key occurs, repeats within one event, and
     which typed value fields it uses.
 
-    The bag is exploded with a per-row id so the per-event statistics are
-    computed by one aggregation on (row, key) followed by one on key.
+    Each event's bag is summarised per distinct key with array functions
+    (bags are short), so one aggregation by key follows without any shuffle
+    keyed by event.
     """
-    entries = events.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.explode("event_params").alias("p"),
-    ).select(
-        "row_id",
-        F.col("p.key").alias("param_key"),
-        F.col("p.value.string_value").isNotNull().cast("long").alias("s"),
-        F.col("p.value.int_value").isNotNull().cast("long").alias("i"),
-        F.col("p.value.double_value").isNotNull().cast("long").alias("d"),
-    )
-    per_event = entries.groupBy("row_id", "param_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("s").alias("s"), F.sum("i").alias("i"), F.sum("d").alias("d")
-    )
+    params = F.col("event_params")
+
+    def per_key(k):
+        same = F.filter(params, lambda e: e["key"].eqNullSafe(k))
+        return F.struct(
+            k.alias("param_key"),
+            F.size(same).alias("n"),
+            F.size(F.filter(same, lambda e: e["value"]["string_value"].isNotNull())).alias("s"),
+            F.size(F.filter(same, lambda e: e["value"]["int_value"].isNotNull())).alias("i"),
+            F.size(F.filter(same, lambda e: e["value"]["double_value"].isNotNull())).alias("d"),
+        )
+
+    keys = F.array_distinct(F.transform(params, lambda e: e["key"]))
+    per_event = events.select(F.explode(F.transform(keys, per_key)).alias("k")).select("k.*")
     return per_event.groupBy("param_key").agg(
         F.count(F.lit(1)).alias("events_with_key"),
         F.count_if(F.col("n") > 1).alias("repeated_events"),
-        F.sum("n").alias("entries"),
-        F.sum("s").alias("string_entries"),
-        F.sum("i").alias("int_entries"),
-        F.sum("d").alias("double_entries"),
+        F.sum("n").cast("long").alias("entries"),
+        F.sum("s").cast("long").alias("string_entries"),
+        F.sum("i").cast("long").alias("int_entries"),
+        F.sum("d").cast("long").alias("double_entries"),
     )
 
 

@@ -1,0 +1,15 @@
+-- Monthly category figures with rates from monthly sums (DuckDB dialect;
+-- reads `daily_page_metrics`).
+WITH m AS (
+  SELECT CAST(date_trunc('month', date_ymd) AS DATE) AS month_start, category,
+    sum(impressions) AS imp, sum(clicks) AS clk, sum(sessions) AS ses, sum(purchase_count) AS pur,
+    sum(impressions * CAST(round(avg_position * 100) AS BIGINT)) AS pos100
+  FROM daily_page_metrics GROUP BY 1, 2
+)
+SELECT month_start, category,
+  CAST(imp AS BIGINT) AS impressions, CAST(clk AS BIGINT) AS clicks,
+  CAST(ses AS BIGINT) AS sessions, CAST(pur AS BIGINT) AS purchase_count,
+  CASE WHEN imp > 0 THEN ((2 * clk * 100 * 100 + imp) // (2 * imp)) / 100 ELSE 0.0 END AS ctr_percent,
+  CASE WHEN ses > 0 THEN ((2 * pur * 100 * 100 + ses) // (2 * ses)) / 100 ELSE 0.0 END AS cvr_percent,
+  CASE WHEN imp > 0 THEN ((2 * coalesce(pos100, 0) * 100 + imp * 100) // (2 * imp * 100)) / 100 END AS avg_position
+FROM m

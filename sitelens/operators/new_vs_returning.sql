@@ -1,0 +1,10 @@
+-- Daily new and returning visitors from the visitor table (DuckDB dialect;
+-- reads `daily_user_metrics`).
+SELECT date_ymd, CASE WHEN new_user_flag = 1 THEN 'new' ELSE 'returning' END AS visitor_type,
+  CAST(count(*) AS BIGINT) AS visitors,
+  CAST(sum(session_count) AS BIGINT) AS sessions,
+  CAST(sum(purchase_count) AS BIGINT) AS purchases,
+  coalesce(sum(CAST(round(total_engagement_sec * 1000) AS BIGINT)), 0) / 1000 AS engaged_sec,
+  sum(purchase_count) / count(*) AS purchases_per_visitor
+FROM daily_user_metrics WHERE user_pseudo_id IS NOT NULL
+GROUP BY 1, 2

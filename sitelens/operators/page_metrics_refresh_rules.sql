@@ -1,0 +1,5 @@
+-- Refresh-rule page rows of the latest day holding both an event shard and
+-- search rows (DuckDB dialect; reads `refresh_rule_pages`).
+SELECT * FROM refresh_rule_pages
+WHERE date_ymd = least((SELECT max(CAST(strptime(event_date, '%Y%m%d') AS DATE)) FROM web_events),
+                       (SELECT max(data_date) FROM search_urls))

@@ -1,0 +1,20 @@
+-- Per day, page-table rows by source (DuckDB dialect; reads
+-- `daily_user_metrics` and `search_by_page`).
+WITH v AS (
+  SELECT date_ymd, page_path, sum(session_count) AS sessions
+  FROM (SELECT date_ymd, session_count, unnest(visited_page_paths) AS page_path FROM daily_user_metrics)
+  GROUP BY 1, 2
+),
+s AS (SELECT data_date AS date_ymd, page_path, impressions FROM search_by_page),
+j AS (
+  SELECT coalesce(s.date_ymd, v.date_ymd) AS d, s.page_path IS NOT NULL AS in_s,
+    v.page_path IS NOT NULL AS in_v, s.impressions, v.sessions
+  FROM s FULL OUTER JOIN v ON s.date_ymd = v.date_ymd AND s.page_path = v.page_path
+)
+SELECT d AS date_ymd,
+  CAST(count(*) FILTER (WHERE in_s AND in_v) AS BIGINT) AS "both",
+  CAST(count(*) FILTER (WHERE in_s AND NOT in_v) AS BIGINT) AS search_only,
+  CAST(count(*) FILTER (WHERE in_v AND NOT in_s) AS BIGINT) AS visit_only,
+  CAST(coalesce(sum(impressions) FILTER (WHERE in_s AND NOT in_v), 0) AS BIGINT) AS unmatched_impressions,
+  CAST(coalesce(sum(sessions) FILTER (WHERE in_v AND NOT in_s), 0) AS BIGINT) AS unmatched_sessions
+FROM j GROUP BY 1

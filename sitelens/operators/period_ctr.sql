@@ -1,0 +1,10 @@
+-- Monthly click-through rate per page from summed counts, percent, 2 places
+-- half up (DuckDB dialect; reads `daily_page_metrics`).
+SELECT CAST(date_trunc('month', date_ymd) AS DATE) AS period_start, page_path,
+  CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(sum(clicks) AS BIGINT) AS clicks,
+  CASE WHEN sum(impressions) > 0
+       THEN ((2 * sum(clicks) * 100 * 100 + sum(impressions)) // (2 * sum(impressions))) / 100
+       ELSE 0.0 END AS ctr_percent
+FROM daily_page_metrics
+GROUP BY 1, 2

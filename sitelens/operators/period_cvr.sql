@@ -1,0 +1,10 @@
+-- Monthly conversion rate per category from summed counts, percent, 2 places
+-- half up (DuckDB dialect; reads `daily_page_metrics`).
+SELECT CAST(date_trunc('month', date_ymd) AS DATE) AS period_start, category,
+  CAST(sum(sessions) AS BIGINT) AS sessions,
+  CAST(sum(purchase_count) AS BIGINT) AS purchase_count,
+  CASE WHEN sum(sessions) > 0
+       THEN ((2 * sum(purchase_count) * 100 * 100 + sum(sessions)) // (2 * sum(sessions))) / 100
+       ELSE 0.0 END AS cvr_percent
+FROM daily_page_metrics
+GROUP BY 1, 2

@@ -1,0 +1,16 @@
+-- Whole-site daily totals from the visitor table and property-level search
+-- (DuckDB dialect; reads `daily_user_metrics`).
+WITH u AS (
+  SELECT date_ymd AS day, count(user_pseudo_id) AS visitors,
+    coalesce(sum(new_user_flag) FILTER (WHERE user_pseudo_id IS NOT NULL), 0) AS new_visitors,
+    sum(session_count) AS sessions, sum(purchase_count) AS purchases,
+    coalesce(sum(CAST(round(total_engagement_sec * 1000) AS BIGINT)), 0) / 1000 AS engaged_sec
+  FROM daily_user_metrics GROUP BY 1
+),
+s AS (SELECT data_date AS day, sum(impressions) AS imp, sum(clicks) AS clk FROM search_site GROUP BY 1)
+SELECT coalesce(u.day, s.day) AS day,
+  CAST(coalesce(visitors, 0) AS BIGINT) AS visitors, CAST(coalesce(new_visitors, 0) AS BIGINT) AS new_visitors,
+  CAST(coalesce(sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(purchases, 0) AS BIGINT) AS purchases,
+  coalesce(engaged_sec, 0.0) AS engaged_sec,
+  CAST(coalesce(imp, 0) AS BIGINT) AS impressions, CAST(coalesce(clk, 0) AS BIGINT) AS clicks
+FROM u FULL OUTER JOIN s ON u.day = s.day

@@ -1,0 +1,13 @@
+-- True click-through rate per page beside aggregates of the stored daily
+-- rates, over the page table with refreshed recent days (DuckDB dialect;
+-- reads `mixed_page_table`).
+SELECT page_path, CAST(count(*) AS BIGINT) AS days,
+  CASE WHEN sum(impressions) > 0
+       THEN ((2 * sum(clicks) * 100 * 100 + sum(impressions)) // (2 * sum(impressions))) / 100
+       ELSE 0.0 END AS true_ctr,
+  avg(ctr_percent) AS mean_daily, sum(ctr_percent) AS sum_daily,
+  min(ctr_percent) AS min_daily, max(ctr_percent) AS max_daily, median(ctr_percent) AS median_daily,
+  CAST(count(*) FILTER (WHERE impressions > 0
+    AND ctr_percent = ((2 * clicks * 100 * 100 + impressions) // nullif(2 * impressions, 0)) / 100
+    AND ctr_percent <> ((2 * clicks * 10000 + impressions) // nullif(2 * impressions, 0)) / 10000) AS BIGINT) AS percent_days
+FROM mixed_page_table GROUP BY 1

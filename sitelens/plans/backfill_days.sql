@@ -1,0 +1,8 @@
+-- Page table after refreshing every shard day into empty tables (DuckDB
+-- dialect; reads `refresh_rule_pages`).
+WITH r AS (
+  SELECT min(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS f,
+         max(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS l
+  FROM web_events
+)
+SELECT p.* FROM refresh_rule_pages p, r WHERE p.date_ymd BETWEEN r.f AND r.l

@@ -1,0 +1,3 @@
+-- The page table a full rebuild over all shards stores (DuckDB dialect;
+-- reads `daily_page_metrics`).
+SELECT * FROM daily_page_metrics

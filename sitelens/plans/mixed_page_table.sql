@@ -1,0 +1,10 @@
+-- The full-build page table after refreshing its seven latest shard days
+-- (DuckDB dialect; reads `daily_page_metrics` and `refresh_rule_pages`).
+WITH days AS (
+  SELECT DISTINCT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS d FROM web_events ORDER BY d DESC LIMIT 7
+),
+r AS (SELECT * FROM refresh_rule_pages WHERE date_ymd IN (SELECT d FROM days))
+SELECT * FROM daily_page_metrics t
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.date_ymd = t.date_ymd AND r.page_path = t.page_path)
+UNION ALL
+SELECT * FROM r

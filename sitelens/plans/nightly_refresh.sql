@@ -1,0 +1,8 @@
+-- Page table after refreshing yesterday (UTC) on tables built from earlier
+-- shards and search rows (DuckDB dialect; reads `daily_page_metrics` and
+-- `refresh_rule_pages`). A rebuild before day D holds exactly the page rows
+-- dated before D.
+WITH d AS (SELECT CAST(timezone('UTC', now()) AS DATE) - 1 AS d)
+SELECT * FROM daily_page_metrics WHERE date_ymd < (SELECT d FROM d)
+UNION ALL
+SELECT * FROM refresh_rule_pages WHERE date_ymd = (SELECT d FROM d)

@@ -1,0 +1,8 @@
+-- The mixed page table with both rates recomputed as fractions (DuckDB
+-- dialect; reads `mixed_page_table`).
+SELECT date_ymd, host_name, page_path, impressions, clicks,
+  CASE WHEN impressions > 0 THEN ((2 * clicks * 10000 + impressions) // (2 * impressions)) / 10000 ELSE 0.0 END AS ctr_percent,
+  avg_position, sessions, active_users, new_users, total_engagement_sec, purchase_count, avg_engagement_sec,
+  CASE WHEN sessions > 0 THEN ((2 * purchase_count * 10000 + sessions) // (2 * sessions)) / 10000 ELSE 0.0 END AS cvr_percent,
+  category
+FROM mixed_page_table

@@ -1,0 +1,20 @@
+-- Page rows and impressions per day refreshed because its URL export was
+-- published in the last seven days of the export log (DuckDB dialect; reads
+-- `daily_page_metrics` and `refresh_rule_pages`).
+WITH t AS (SELECT max(publish_time) AS t1 FROM export_log WHERE namespace = 'SEARCHDATA_URL_IMPRESSION'),
+days AS (
+  SELECT DISTINCT data_date AS d FROM export_log, t
+  WHERE namespace = 'SEARCHDATA_URL_IMPRESSION'
+    AND publish_time > t.t1 - INTERVAL 7 DAY AND publish_time <= t.t1
+),
+r AS (SELECT * FROM refresh_rule_pages WHERE date_ymd IN (SELECT d FROM days)),
+after AS (
+  SELECT date_ymd, impressions FROM daily_page_metrics b
+  WHERE date_ymd IN (SELECT d FROM days)
+    AND NOT EXISTS (SELECT 1 FROM r WHERE r.date_ymd = b.date_ymd AND r.page_path = b.page_path)
+  UNION ALL SELECT date_ymd, impressions FROM r
+)
+SELECT days.d AS date_ymd, CAST(count(after.date_ymd) AS BIGINT) AS page_rows,
+  CAST(coalesce(sum(after.impressions), 0) AS BIGINT) AS impressions
+FROM days LEFT JOIN after ON after.date_ymd = days.d
+GROUP BY 1

@@ -1,0 +1,6 @@
+-- Write summary of a rebuild over all shards (DuckDB dialect; reads
+-- `daily_user_metrics` and `daily_page_metrics`).
+SELECT 'daily_user_metrics' AS table_name, CAST(count(DISTINCT date_ymd) AS BIGINT) AS days_written,
+  CAST(count(*) AS BIGINT) AS rows_written FROM daily_user_metrics
+UNION ALL
+SELECT 'daily_page_metrics', CAST(count(DISTINCT date_ymd) AS BIGINT), CAST(count(*) AS BIGINT) FROM daily_page_metrics

@@ -1,0 +1,9 @@
+-- Stored rows of the refreshed days that their recomputation lacks (DuckDB
+-- dialect; reads `mixed_page_table` and `refresh_rule_pages`).
+WITH days AS (
+  SELECT DISTINCT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS d FROM web_events ORDER BY d DESC LIMIT 7
+)
+SELECT date_ymd, page_path, impressions, clicks, ctr_percent, sessions
+FROM mixed_page_table t
+WHERE date_ymd IN (SELECT d FROM days)
+  AND NOT EXISTS (SELECT 1 FROM refresh_rule_pages r WHERE r.date_ymd = t.date_ymd AND r.page_path = t.page_path)

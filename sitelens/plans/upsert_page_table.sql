@@ -1,0 +1,12 @@
+-- Full-build page table after merging the refresh-rule rows of the latest
+-- day holding both an event shard and search rows (DuckDB dialect; reads
+-- `daily_page_metrics` and `refresh_rule_pages`).
+WITH d AS (
+  SELECT least((SELECT max(CAST(strptime(event_date, '%Y%m%d') AS DATE)) FROM web_events),
+               (SELECT max(data_date) FROM search_urls)) AS d
+),
+r AS (SELECT * FROM refresh_rule_pages WHERE date_ymd = (SELECT d FROM d))
+SELECT * FROM daily_page_metrics t
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.date_ymd = t.date_ymd AND r.page_path = t.page_path)
+UNION ALL
+SELECT * FROM r

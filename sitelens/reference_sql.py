@@ -1,51 +1,36 @@
 """Reference SQL (DuckDB dialect) that states what some queries return.
 
-Each statement lives in a `.sql` file beside the operator that computes the
-same result, named after the query. A statement may read the raw exports
-(`web_events`, `search_urls`, `search_site`, `export_log`) and the results of
-other statements by name; `reference_sql` prepends those as common table
-expressions, so every returned statement reads only the raw exports. Tests
-run the statements in DuckDB and compare them with the Spark jobs.
+Each statement lives in a `.sql` file beside the code that computes the same
+result, named for what it computes. A statement reads the raw exports
+(`web_events`, `search_urls`, `search_site`, `export_log`) and may read the
+results of other statements by their names; `reference_sql` prepends those,
+and the ones they read in turn, as common table expressions, so every
+returned statement reads only the raw exports. Tests run the statements in
+DuckDB and compare them with the Spark jobs.
 """
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
 from importlib import resources
 
-# Statements that read the results of other statements, in dependency order.
-_DEPENDS_ON = {
-    "category_summary": ("daily_page_metrics",),
-    "report_view": ("daily_page_metrics", "category_summary"),
-    "period_ctr": ("daily_page_metrics",),
-    "period_cvr": ("daily_page_metrics",),
-    "monthly_category_report": ("daily_page_metrics",),
-    "category_trend": ("daily_page_metrics",),
-    "new_vs_returning": ("daily_user_metrics",),
-    "site_daily_totals": ("daily_user_metrics",),
-    "landing_performance": ("session_table",),
-    "exit_pages": ("session_table",),
-    "retention_cohorts": ("user_first_touch",),
-}
-
 _PACKAGES = ("sitelens.operators", "sitelens.plans", "sitelens.streaming")
 
 
-def _text(name: str) -> str:
+@lru_cache(maxsize=None)
+def _files() -> dict[str, str]:
+    found = {}
     for pkg in _PACKAGES:
-        f = resources.files(pkg).joinpath(f"{name}.sql")
-        if f.is_file():
-            return f.read_text(encoding="utf-8").strip().rstrip(";")
-    raise KeyError(name)
+        for f in resources.files(pkg).iterdir():
+            if f.name.endswith(".sql"):
+                found[f.name[:-4]] = f.read_text(encoding="utf-8").strip().rstrip(";")
+    return found
 
 
 def available() -> list[str]:
     """Names of all reference statements."""
-    names = []
-    for pkg in _PACKAGES:
-        for f in resources.files(pkg).iterdir():
-            if f.name.endswith(".sql"):
-                names.append(f.name[:-4])
-    return sorted(names)
+    return sorted(_files())
 
 
 def _body(text: str) -> str:
@@ -56,13 +41,39 @@ def _body(text: str) -> str:
     return "\n".join(lines)
 
 
+def _reads(name: str) -> list[str]:
+    """Other statements that `name` reads as tables."""
+    code = re.sub(r"'[^']*'", "''", _body(_files()[name]))
+    code = re.sub(r"--[^\n]*", "", code)
+    return [other for other in _files() if other != name and re.search(rf"\b{other}\b", code)]
+
+
+def _order(name: str) -> list[str]:
+    """Statements `name` depends on, each after the ones it reads."""
+    seen: list[str] = []
+
+    def visit(n: str, path: tuple[str, ...]) -> None:
+        for dep in _reads(n):
+            if dep in path:
+                raise ValueError(f"reference statements read each other: {path + (dep,)}")
+            if dep not in seen:
+                visit(dep, path + (dep,))
+                seen.append(dep)
+
+    visit(name, (name,))
+    return seen
+
+
 def reference_sql(name: str) -> str:
     """A self-contained statement for `name` over the raw exports."""
-    deps = _DEPENDS_ON.get(name, ())
+    deps = _order(name)
+    body = _body(_files()[name])
     if not deps:
-        return _text(name)
-    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    body = _body(_text(name))
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{_body(_files()[d])}\n)" for d in deps)
     if body[:5].upper() == "WITH ":
-        return f"WITH {ctes},\n{body[5:]}"
+        rest = body[5:]
+        if rest[:10].upper() == "RECURSIVE ":
+            return f"WITH RECURSIVE {ctes},\n{rest[10:]}"
+        return f"WITH {ctes},\n{rest}"
     return f"WITH {ctes}\n{body}"

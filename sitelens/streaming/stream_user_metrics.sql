@@ -1,0 +1,3 @@
+-- The stored visitor table once every event has streamed in (DuckDB
+-- dialect; reads `daily_user_metrics`).
+SELECT * FROM daily_user_metrics

@@ -1,16 +1,36 @@
-"""Each query with a reference statement returns the same rows as DuckDB
-running that statement over the same exports."""
+"""Each query that has a reference statement returns the same rows as DuckDB
+running that statement over the same exports: the small table set, and the
+set with NULLs, repeated rows and repeated keys when it is present."""
+
+import os
 
 import pytest
 
 from sitelens.plans import catalog
 from sitelens.reference_sql import available, reference_sql
+from sitelens.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
+
+# Statements that only feed other statements.
+HELPERS = {"session_rows", "refresh_rule_pages", "mixed_page_table"}
+NAMES = [n for n in available() if n not in HELPERS]
+
+
+def query_function(name):
+    return getattr(catalog, name, None) or getattr(streaming_jobs, name)
+
 
-NAMES = available()
+def table_sets():
+    sets = ["sf0.001"]
+    if os.path.isdir(os.path.join(data_root(), "odd")):
+        sets.append("odd")
+    return sets
 
 
+@pytest.mark.parametrize("table_set", table_sets())
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf_small, name):
-    df = getattr(catalog, name)(spark, sf_small)
-    assert_same_rows(df, sf_small, reference_sql(name))
+def test_matches_reference_sql(spark, name, table_set):
+    source = os.path.join(data_root(), table_set)
+    df = query_function(name)(spark, source)
+    assert_same_rows(df, source, reference_sql(name))
