@@ -28,7 +28,7 @@ from sitelens.operators import users as us
 from sitelens.plans import cli
 from sitelens.plans import tables as tb
 from sitelens.sources import readers
-from sitelens.sources.store import new_work_dir
+from sitelens.sources.store import materialize, new_work_dir
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,8 +170,10 @@ def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published report, in report order."""
-    return rp.report_view(page_table(spark, source_dir), DEFAULT_RULES.top_k)
+    """The published report, in report order, over the page table computed
+    once and stored in the shared work folder (the report scans it several
+    times)."""
+    return rp.report_view(materialize(page_table(spark, source_dir)), DEFAULT_RULES.top_k)
 
 
 def period_ctr(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,19 @@ def read_events(
     day fails the read instead of being skipped.
     """
     df = spark.read.schema(schemas.WEB_EVENTS).parquet(table_path(source_dir, "web_events"))
-    return select_shards(df, first_day, last_day)
+    return spread_small_input(select_shards(df, first_day, last_day))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    task slots (a few large files, each one Parquet row group) evenly over
+    the slots, so the parsing fused into the scan uses every core. Inputs
+    of many files already split into at least that many partitions and are
+    left as they are, so large inputs are never reshuffled."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def select_shards(df: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
@@ -65,7 +77,7 @@ def read_search(
     """URL-level search rows with data_date in an inclusive range; either end
     may be open. Rows are returned exactly as stored."""
     df = spark.read.schema(schemas.SEARCH_URLS).parquet(table_path(source_dir, "search_urls"))
-    return _date_range(df, "data_date", first_day, last_day)
+    return spread_small_input(_date_range(df, "data_date", first_day, last_day))
 
 
 def read_site_search(spark: SparkSession, source_dir: str, first_day=None, last_day=None) -> DataFrame:

@@ -51,6 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store `df` with a reliable checkpoint in the shared work folder and
+    return it read from there, so several later scans reuse one computation
+    and the lineage is cut (a lost executor recomputes nothing before it)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
