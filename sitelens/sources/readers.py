@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.dates import shard_date
-from sitelens.sources import schemas
+from sitelens.sources import schemas, store
+
+
+def load_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read one export with its declared schema.
+
+    A folder laid out as `column=value` sub-folders (for example one per
+    shard) is read with partition discovery, so filters on that column prune
+    whole folders; a folder of plain sub-folders or files is read
+    recursively.
+    """
+    reader = spark.read.schema(schema)
+    if not path.endswith(".parquet") and not any("=" in n for n in store.list_names(spark, path)):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(path)
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -40,7 +54,7 @@ def read_events(
     families are never picked up; a shard name that is not a real calendar
     day fails the read instead of being skipped.
     """
-    df = spark.read.schema(schemas.WEB_EVENTS).parquet(table_path(source_dir, "web_events"))
+    df = load_parquet(spark, table_path(source_dir, "web_events"), schemas.WEB_EVENTS)
     return spread_small_input(select_shards(df, first_day, last_day))
 
 
@@ -76,19 +90,19 @@ def read_search(
 ) -> DataFrame:
     """URL-level search rows with data_date in an inclusive range; either end
     may be open. Rows are returned exactly as stored."""
-    df = spark.read.schema(schemas.SEARCH_URLS).parquet(table_path(source_dir, "search_urls"))
+    df = load_parquet(spark, table_path(source_dir, "search_urls"), schemas.SEARCH_URLS)
     return spread_small_input(_date_range(df, "data_date", first_day, last_day))
 
 
 def read_site_search(spark: SparkSession, source_dir: str, first_day=None, last_day=None) -> DataFrame:
     """Property-level search rows with data_date in an inclusive range."""
-    df = spark.read.schema(schemas.SEARCH_SITE).parquet(table_path(source_dir, "search_site"))
+    df = load_parquet(spark, table_path(source_dir, "search_site"), schemas.SEARCH_SITE)
     return _date_range(df, "data_date", first_day, last_day)
 
 
 def read_export_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed search exports: one row per namespace, day and epoch."""
-    return spark.read.schema(schemas.EXPORT_LOG).parquet(table_path(source_dir, "export_log"))
+    return load_parquet(spark, table_path(source_dir, "export_log"), schemas.EXPORT_LOG)
 
 
 def _date_range(df: DataFrame, column: str, first_day, last_day) -> DataFrame:
