@@ -115,10 +115,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
+def balanced_by(df: DataFrame, partition_column: str) -> DataFrame:
+    """Ask adaptive execution to rebalance rows by the output folder column
+    before writing: each day's rows go to few tasks (large days split over
+    several), so each folder holds a few well-sized files instead of one
+    small file per task and day."""
+    return df.hint("rebalance", partition_column)
+
+
 def replace_table(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Replace a whole table (every day) with `df`, one folder per date."""
     (
-        df.write.mode("overwrite")
+        balanced_by(df, partition_column).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_column)
         .parquet(path)
@@ -207,7 +215,7 @@ def upsert_days(
         target = read_table(spark, table_path, schema).where(F.col(partition_column).isin(days))
         merged = stage(merge_rows(target, delta, key), merged_stage)
     (
-        merged.select(*[f.name for f in schema.fields])
+        balanced_by(merged.select(*[f.name for f in schema.fields]), partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
