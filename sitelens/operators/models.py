@@ -159,3 +159,36 @@ def purchase_propensity(
         vector_to_array("probability")[1].alias("propensity"),
         "held_out",
     )
+
+
+def page_ctr_gap(search: DataFrame, model: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per site page and month, clicks beside the clicks the fitted position
+    model expects for the page's impressions at their positions and search
+    types: pages far below expectation have titles or snippets that
+    under-perform their rank.
+
+    The model holds one row per search type and position, so the join's
+    small side is bounded by the number of result positions; adaptive
+    execution broadcasts it after measuring it.
+    """
+    from sitelens.functions.dates import month_start
+    from sitelens.functions.rates import plain_ratio
+    from sitelens.operators.pages import site_search_rows
+
+    imp = F.col("impressions")
+    rows = site_search_rows(search, rules).where(imp > 0).select(
+        month_start(F.col("data_date")).alias("month_start"), "page_path", "search_type",
+        ((F.col("sum_position") - F.pmod(F.col("sum_position"), imp)) / imp + 1).cast("long").alias("position"),
+        "impressions", "clicks",
+    )
+    fitted = model.select("search_type", "position", "fitted_ctr")
+    j = rows.join(fitted, ["search_type", "position"], "left")
+    out = j.groupBy("month_start", "page_path").agg(
+        F.sum("impressions").cast("long").alias("impressions"),
+        F.sum("clicks").cast("long").alias("clicks"),
+        F.sum(F.col("fitted_ctr") * imp).alias("expected_clicks"),
+    )
+    return out.withColumns({
+        "click_gap": F.col("clicks") - F.col("expected_clicks"),
+        "click_ratio": plain_ratio(F.col("clicks"), F.col("expected_clicks")),
+    })

@@ -495,3 +495,9 @@ def upsert_page_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Command entry point in rebuild mode over all shards."""
     return cli.run(spark, "rebuild", source_dir, new_work_dir(spark, "run"))
+
+
+def page_ctr_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly clicks per site page beside those the position model expects."""
+    search = _search(spark, source_dir)
+    return md.page_ctr_gap(search, md.ctr_position_model(sr.ctr_by_position(search)))

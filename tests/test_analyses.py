@@ -159,3 +159,24 @@ def test_core_plans_prune_and_stay_in_the_jvm(spark):
     users = plan_text(catalog.daily_user_metrics(spark, src))
     assert "ReadSchema: struct<event_date:string,event_name:string,event_params" in users
     assert "user_properties" not in users.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_page_ctr_gap_uses_fitted_rates(spark):
+    from sitelens.operators.models import page_ctr_gap
+    from tests.builders import search_df, search_row
+
+    model = spark.createDataFrame(
+        [("WEB", 1, 0.5), ("WEB", 3, 0.1), ("IMAGE", 1, 0.2)], "search_type string, position long, fitted_ctr double")
+    rows = [
+        search_row("2026-01-03", f"{S}/a/", 10, 6, 0),  # position 1: expects 5
+        search_row("2026-01-20", f"{S}/a/#x", 20, 1, 45),  # position 3: expects 2
+        search_row("2026-01-20", f"{S}/a/", 10, 1, 0, search_type="IMAGE"),  # expects 2
+        search_row("2026-01-20", f"{S}/a/", 0, 0, 0),  # no impressions: left out
+        search_row("2026-01-20", "https://other.example/a/", 10, 9, 0),  # off site
+    ]
+    got = page_ctr_gap(search_df(spark, rows), model).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.page_path, r.impressions, r.clicks) == ("/a/", 40, 8)
+    assert abs(r.expected_clicks - 9.0) < 1e-9 and abs(r.click_gap + 1.0) < 1e-9
+    assert abs(r.click_ratio - 8 / 9) < 1e-9
