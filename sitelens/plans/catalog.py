@@ -25,9 +25,9 @@ from sitelens.operators import search as sr
 from sitelens.operators import sessions as ss
 from sitelens.operators import traffic as tr
 from sitelens.operators import users as us
-from sitelens.plans import cli
+from sitelens.plans import cli, quality
 from sitelens.plans import tables as tb
-from sitelens.sources import readers
+from sitelens.sources import readers, store
 from sitelens.sources.store import materialize, new_work_dir
 
 
@@ -39,9 +39,12 @@ def _search(spark: SparkSession, source_dir: str) -> DataFrame:
     return readers.read_search(spark, source_dir)
 
 
+def _users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return us.daily_user_metrics(_events(spark, source_dir), DEFAULT_RULES)
+
+
 def page_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    users = us.daily_user_metrics(_events(spark, source_dir), DEFAULT_RULES)
-    return pg.daily_page_metrics(users, _search(spark, source_dir), DEFAULT_RULES)
+    return pg.daily_page_metrics(_users(spark, source_dir), _search(spark, source_dir), DEFAULT_RULES)
 
 
 # -- events ---------------------------------------------------------------
@@ -94,8 +97,11 @@ def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- visitors -------------------------------------------------------------
 
 def daily_user_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily visitor table over all shards."""
-    return us.daily_user_metrics(_events(spark, source_dir))
+    """The daily visitor table over all shards, stored (one folder per day,
+    replaced whole) and returned as stored."""
+    tables = _fresh_tables(spark, "users")
+    store.replace_table(_users(spark, source_dir), tables.users)
+    return tables.read_users(spark)
 
 
 def user_metrics_by_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,14 +121,12 @@ def user_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily new versus returning visitors."""
-    return us.new_vs_returning(daily_user_metrics(spark, source_dir))
+    return us.new_vs_returning(_users(spark, source_dir))
 
 
 def site_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-site daily totals."""
-    return us.site_daily_totals(
-        daily_user_metrics(spark, source_dir), readers.read_site_search(spark, source_dir)
-    )
+    return us.site_daily_totals(_users(spark, source_dir), readers.read_site_search(spark, source_dir))
 
 
 def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,8 +148,11 @@ def search_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_page_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily page table under full-build rules."""
-    return page_table(spark, source_dir)
+    """The daily page table under full-build rules, stored (one folder per
+    day, replaced whole) and returned as stored."""
+    tables = _fresh_tables(spark, "pages")
+    store.replace_table(page_table(spark, source_dir), tables.pages)
+    return tables.read_pages(spark)
 
 
 def page_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,8 +276,9 @@ def export_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per shard, rows breaking each input rule."""
-    return ev.validate_events(_events(spark, source_dir))
+    """Per shard, rows breaking each input rule; unusable rows are written to
+    a quarantine folder and the counts stored as the quality table."""
+    return quality.validate_and_quarantine(spark, source_dir, new_work_dir(spark, "quality"))
 
 
 def user_stitching(spark: SparkSession, source_dir: str) -> DataFrame:

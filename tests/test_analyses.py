@@ -180,3 +180,24 @@ def test_page_ctr_gap_uses_fitted_rates(spark):
     assert (r.page_path, r.impressions, r.clicks) == ("/a/", 40, 8)
     assert abs(r.expected_clicks - 9.0) < 1e-9 and abs(r.click_gap + 1.0) < 1e-9
     assert abs(r.click_ratio - 8 / 9) < 1e-9
+
+
+def test_validation_quarantines_unusable_rows(spark, scratch_dir):
+    from sitelens.plans.quality import validate_and_quarantine
+    from tests.builders import param, write_sources
+
+    # Made-up rows: an impossible shard date, a repeated page_location, and
+    # a row breaking both rules.
+    rows = [
+        event("20260105", location=f"{S}/a/"),
+        event("20260230", ts=0, location=f"{S}/a/"),
+        event("20260105", location=f"{S}/a/", params=[param("page_location", string=f"{S}/b/")]),
+        event("20260231", ts=0, location=f"{S}/a/", params=[param("page_location", string=f"{S}/b/")]),
+    ]
+    src = write_sources(spark, f"{scratch_dir}/src", rows)
+    counts = {r.event_date: (r.rows, r.bad_date, r.multi_key) for r in
+              validate_and_quarantine(spark, src, f"{scratch_dir}/out").collect()}
+    assert counts == {"20260105": (2, 0, 1), "20260230": (1, 1, 0), "20260231": (1, 1, 1)}
+    quarantined = spark.read.parquet(f"{scratch_dir}/out/quarantine")
+    got = sorted((r.event_date, r.rule) for r in quarantined.select("event_date", "rule").collect())
+    assert got == [("20260105", "multi_key"), ("20260230", "bad_date"), ("20260231", "bad_date"), ("20260231", "multi_key")]
