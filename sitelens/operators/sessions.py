@@ -280,3 +280,58 @@ def page_transitions(events: DataFrame, rules: SiteRules = DEFAULT_RULES, bucket
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(*SESSION_KEY).alias("sessions"),
     )
+
+
+def revenue_by_landing(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly bookings and revenue per landing page, campaign and medium of
+    the session that carried each transaction.
+
+    Each transaction id counts once, through its earliest purchase event
+    (ties to the larger revenue), as in the daily revenue job; its session is
+    that event's (visitor, ga_session_id). Transactions whose event carries
+    no session, or whose session never reached a site page, fall in the
+    group with a NULL landing page. Every join is on the session key with
+    one row per key on the session side.
+    """
+    from sitelens.functions.dates import month_start as month_of
+
+    params = F.col("event_params")
+    purchases = events.where(
+        (F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull()
+    ).select(
+        F.col("ecommerce.transaction_id").alias("tid"),
+        F.struct(
+            F.col("event_timestamp").alias("ts"),
+            (-F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).alias("neg_rev"),
+            F.col("event_date").alias("d"),
+            F.col("user_pseudo_id").alias("user"),
+            bags.lookup(params, "ga_session_id", "int_value").alias("sid"),
+        ).alias("e"),
+    )
+    tx = purchases.groupBy("tid").agg(F.min("e").alias("e")).select(
+        F.col("e.user").alias("user_pseudo_id"),
+        F.col("e.sid").alias("ga_session_id"),
+        F.to_date(F.col("e.d"), "yyyyMMdd").alias("day"),
+        (-F.col("e.neg_rev")).alias("revenue"),
+    )
+    rows = session_rows(events, rules)
+    ts = F.col("event_timestamp")
+    sessions = rows.groupBy(*SESSION_KEY).agg(
+        F.min(F.when(F.col("site_path").isNotNull(), F.struct(ts.alias("ts"), F.col("site_path").alias("p"))))["p"]
+        .alias("landing_path"),
+        F.min(F.struct(
+            ts.alias("ts"),
+            F.col("traffic_source.name").alias("campaign"),
+            F.col("traffic_source.medium").alias("medium"),
+        )).alias("src"),
+    )
+    j = tx.join(sessions, SESSION_KEY, "left")
+    return j.groupBy(
+        month_of(F.col("day")).alias("month_start"),
+        "landing_path",
+        F.col("src.campaign").alias("campaign"),
+        F.col("src.medium").alias("medium"),
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+    )

@@ -509,3 +509,8 @@ def page_ctr_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly clicks per site page beside those the position model expects."""
     search = _search(spark, source_dir)
     return md.page_ctr_gap(search, md.ctr_position_model(sr.ctr_by_position(search)))
+
+
+def revenue_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per landing page and campaign of the carrying session."""
+    return ss.revenue_by_landing(_events(spark, source_dir))

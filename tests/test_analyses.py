@@ -201,3 +201,21 @@ def test_validation_quarantines_unusable_rows(spark, scratch_dir):
     quarantined = spark.read.parquet(f"{scratch_dir}/out/quarantine")
     got = sorted((r.event_date, r.rule) for r in quarantined.select("event_date", "rule").collect())
     assert got == [("20260105", "multi_key"), ("20260230", "bad_date"), ("20260231", "bad_date"), ("20260231", "multi_key")]
+
+
+def test_revenue_by_landing(spark):
+    from sitelens.operators.sessions import revenue_by_landing
+
+    # Made-up sessions and purchases; t1 is recorded twice, t3 has no session.
+    rows = [
+        event(user="a", session=1, ts=100, name="page_view", location=f"{S}/land/", campaign="spring", medium="cpc"),
+        event(user="a", session=1, ts=200, name="purchase", location=f"{S}/pay/", transaction="t1", revenue=300.0),
+        event(user="a", session=1, ts=200, name="purchase", location=f"{S}/pay/", transaction="t1", revenue=300.0),
+        event(user="a", session=1, ts=250, name="purchase", location=f"{S}/pay/", transaction="t2", revenue=None),
+        event(user="b", session=7, ts=100, name="page_view", location="https://other.example/", medium="organic"),
+        event(user="b", session=7, ts=150, name="purchase", transaction="t4", revenue=50.0),
+        event(user="c", ts=300, name="purchase", location=f"{S}/pay/", transaction="t3", revenue=20.0),
+    ]
+    got = {(r.landing_path, r.campaign, r.medium): (r.transactions, r.revenue)
+           for r in revenue_by_landing(events_df(spark, rows)).collect()}
+    assert got == {("/land/", "spring", "cpc"): (2, 300.0), (None, None, "organic"): (1, 50.0), (None, None, None): (1, 20.0)}
