@@ -146,19 +146,28 @@ def plan_text(df):
 
 
 def test_core_plans_prune_and_stay_in_the_jvm(spark):
+    from sitelens.operators.pages import daily_page_metrics
+    from sitelens.operators.report import category_summary
+    from sitelens.operators.sessions import gap_sessions, session_table
+    from sitelens.operators.users import daily_user_metrics
+
     src = os.path.join(data_root(), "sf0.001")
     refresh = readers.read_events(spark, src, "20260105", "20260107")
     text = refresh._jdf.queryExecution().optimizedPlan().toString()
     assert "20260105" in text and "20260107" in text
-    scan = plan_text(refresh)
-    assert "PushedFilters" in plan_text(refresh) or "FileScan" in scan
-    for name in ("daily_user_metrics", "daily_page_metrics", "category_summary", "session_table", "gap_sessions"):
-        text = plan_text(getattr(catalog, name)(spark, src))
+    assert "PushedFilters" in plan_text(refresh)
+    events = readers.read_events(spark, src)
+    users = daily_user_metrics(events)
+    pages = daily_page_metrics(users, readers.read_search(spark, src))
+    plans = {"users": users, "pages": pages, "summary": category_summary(pages),
+             "sessions": session_table(events), "gaps": gap_sessions(events)}
+    for name, df in plans.items():
+        text = plan_text(df)
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
-    users = plan_text(catalog.daily_user_metrics(spark, src))
-    assert "ReadSchema: struct<event_date:string,event_name:string,event_params" in users
-    assert "user_properties" not in users.split("ReadSchema")[1].split("\n")[0]
+    scan = plan_text(users)
+    assert "ReadSchema: struct<event_date:string,event_name:string,event_params" in scan
+    assert "user_properties" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_page_ctr_gap_uses_fitted_rates(spark):
