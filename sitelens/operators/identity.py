@@ -15,8 +15,10 @@ def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFram
 
     Labels propagate in alternating half-steps over the distinct
     (visitor, member) links: each member takes the smallest label of its
-    visitors, then each visitor the smallest label of its members. Both steps
-    are grouped minimums, combined partially before the shuffle, so a member
+    visitors, then each visitor the smallest label of its members, then each
+    visitor the label of its label (pointer jumping, so a long chain needs
+    about log2 of its length rounds rather than its length). The steps are
+    grouped minimums, combined partially before the shuffle, so a member
     shared by many visitor keys does not overload a task. Each round's labels
     are checkpointed to cut the lineage, and rounds stop when no label
     changes.
@@ -37,10 +39,19 @@ def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFram
     rounds = 0
     while True:
         member_labels = links.join(labels, "v").groupBy("m").agg(F.min("label").alias("label"))
-        new_labels = (
+        stepped = (
             links.join(member_labels, "m").groupBy("v").agg(F.min("label").alias("candidate"))
             .join(labels, "v")
-            .select("v", F.least("candidate", "label").alias("label"), (F.col("candidate") < F.col("label")).alias("changed"))
+            .select("v", F.least("candidate", "label").alias("label"), F.col("label").alias("old"))
+        )
+        # Pointer jumping: a label is itself a visitor of the same part, so a
+        # visitor may take its label's label; long chains then shrink by
+        # halves instead of one link per round.
+        target = stepped.select(F.col("v").alias("lv"), F.col("label").alias("jump"))
+        new_labels = (
+            stepped.join(target, stepped["label"] == target["lv"], "left")
+            .select("v", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
+            .withColumn("changed", F.col("label") < F.col("old"))
             .checkpoint(eager=True)
         )
         rounds += 1

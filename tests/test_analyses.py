@@ -228,3 +228,13 @@ def test_revenue_by_landing(spark):
     got = {(r.landing_path, r.campaign, r.medium): (r.transactions, r.revenue)
            for r in revenue_by_landing(events_df(spark, rows)).collect()}
     assert got == {("/land/", "spring", "cpc"): (2, 300.0), (None, None, "organic"): (1, 50.0), (None, None, None): (1, 20.0)}
+
+
+def test_user_stitching_follows_a_long_chain(spark):
+    # Made-up logins: visitor k and k+1 share member k, for 50 links.
+    rows = []
+    for i in range(50):
+        rows.append(event(user=f"w{i:03d}", user_id=f"n{i}"))
+        rows.append(event(user=f"w{i + 1:03d}", user_id=f"n{i}"))
+    got = {r.person_key for r in user_stitching(events_df(spark, rows)).collect()}
+    assert got == {"w000"}
