@@ -83,9 +83,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--first", help="first shard day of a rebuild")
     parser.add_argument("--last", help="last shard day of a rebuild")
     parser.add_argument("--day", help="day to refresh (default: yesterday, UTC)")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while running")
     args = parser.parse_args(argv)
     validate(args.mode, args.first, args.last, args.day)
-    spark = SparkSession.builder.appName(f"sitelens-{args.mode}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"sitelens-{args.mode}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     summary = run(spark, args.mode, args.source, args.tables, args.first, args.last, args.day)
     for row in summary.collect():
         print(f"{row.table_name}: {row.days_written} days, {row.rows_written} rows")
