@@ -176,3 +176,20 @@ def test_run_entry_validates_before_writing(spark, site, scratch_dir):
     summary = {r.table_name: (r.days_written, r.rows_written) for r in cli.run(spark, "refresh", site, root, day="20260104").collect()}
     assert summary["daily_user_metrics"] == (1, 4)
     assert summary["daily_page_metrics"][0] == 1
+
+
+def test_export_window_excludes_start_and_includes_end(spark):
+    from sitelens.sources.schemas import EXPORT_LOG
+
+    t1 = dt.datetime(2026, 3, 10, 12, 0, 0)
+    url, site = "SEARCHDATA_URL_IMPRESSION", "SEARCHDATA_SITE_IMPRESSION"
+    rows = [
+        ("SEARCHDATA", url, dt.date(2026, 3, 8), 0, t1),                              # at the end: in
+        ("SEARCHDATA", url, dt.date(2026, 3, 1), 0, t1 - dt.timedelta(days=7)),      # at the start: out
+        ("SEARCHDATA", url, dt.date(2026, 3, 2), 1, t1 - dt.timedelta(days=3)),      # re-export: in
+        ("SEARCHDATA", site, dt.date(2026, 3, 5), 0, t1 - dt.timedelta(days=1)),     # other namespace
+    ]
+    log = spark.createDataFrame(rows, EXPORT_LOG)
+    assert tb.completed_export_days(log) == [dt.date(2026, 3, 2), dt.date(2026, 3, 8)]
+    assert tb.completed_export_days(log, after=t1 - dt.timedelta(days=8), until=t1 - dt.timedelta(days=2)) == [
+        dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
