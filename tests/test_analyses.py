@@ -238,3 +238,20 @@ def test_user_stitching_follows_a_long_chain(spark):
         rows.append(event(user=f"w{i + 1:03d}", user_id=f"n{i}"))
     got = {r.person_key for r in user_stitching(events_df(spark, rows)).collect()}
     assert got == {"w000"}
+
+
+def test_repartitioned_input_gives_the_same_tables(spark):
+    from collections import Counter
+
+    from sitelens.operators.pages import daily_page_metrics
+    from sitelens.operators.users import daily_user_metrics
+    from tests.compare import spark_rows
+
+    src = os.path.join(data_root(), "sf0.001")
+    events, search = readers.read_events(spark, src), readers.read_search(spark, src)
+    base_users = daily_user_metrics(events)
+    shuffled_users = daily_user_metrics(events.repartition(13))
+    assert Counter(spark_rows(base_users)) == Counter(spark_rows(shuffled_users))
+    base = daily_page_metrics(base_users, search)
+    shuffled = daily_page_metrics(shuffled_users, search.repartition(7, "url"))
+    assert Counter(spark_rows(base)) == Counter(spark_rows(shuffled))
