@@ -255,3 +255,17 @@ def test_repartitioned_input_gives_the_same_tables(spark):
     base = daily_page_metrics(base_users, search)
     shuffled = daily_page_metrics(shuffled_users, search.repartition(7, "url"))
     assert Counter(spark_rows(base)) == Counter(spark_rows(shuffled))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_table_keys_are_unique(spark, table_set):
+    from sitelens.operators.pages import daily_page_metrics
+    from sitelens.operators.users import daily_user_metrics
+
+    src = os.path.join(data_root(), table_set)
+    if not os.path.isdir(src):
+        pytest.skip("table set not present")
+    users = daily_user_metrics(readers.read_events(spark, src))
+    pages = daily_page_metrics(users, readers.read_search(spark, src))
+    assert users.groupBy("date_ymd", "user_pseudo_id").count().where("count > 1").count() == 0
+    assert pages.groupBy("date_ymd", "page_path").count().where("count > 1").count() == 0
