@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.llm.pretokens import REMEMBERED, chunks
+from sitelens.llm.pretokens import REMEMBERED, chunks, small_batches
 
 SAMPLE_DOCUMENTS = 5_000
 GRAMS = 1 << 15
@@ -38,7 +38,7 @@ def gram_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
 def count_grams(batches, names: list[str]):
     """3-gram counts of a task's texts: rows of language, gram and count."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in small_batches(batches):
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             codes, _ = gram_codes(f" {' '.join(text.lower().split())} ")
             totals[language] = totals.get(language, 0) + np.bincount(codes, minlength=GRAMS)
@@ -144,7 +144,7 @@ def identify_languages(
 
     def identify(batches):
         mixture = Mixture(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             results = []
             for run in chunks(batch.column(1).to_pylist()):
                 some = [text for text in run if languages and any(map(str.isalpha, text))]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.llm.pretokens import REMEMBERED, PieceMemory, tokenizer_path
+from sitelens.llm.pretokens import REMEMBERED, PieceMemory, small_batches, tokenizer_path
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -154,7 +154,7 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, id_column: str =
 
     def encode(batches):
         codec = codec_for(content.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = codec.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_column, "token_ids"])
 
@@ -170,7 +170,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, id_column:
 
     def decode(batches):
         codec = codec_for(content.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             decoded = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[id_column, "token_ids", "decoded"])
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.llm.common_words import COMMON_WORDS
+from sitelens.llm.pretokens import small_batches
 
 STOP_WORDS = frozenset(word for words in COMMON_WORDS.values() for word in words)
 MIN_WORDS, MIN_STOP_SHARE, MAX_LINK_SHARE = 10, 0.2, 0.5
@@ -175,7 +176,7 @@ def extract_text(df: DataFrame, id_column: str = "page_id", url_column: str = "u
     whole; rows with NULL or repeated ids are handled like any other."""
 
     def extract(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [main_text(page) for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=[id_column, url_column, "text"])
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 import regex
 
 #: The split pattern of the byte-level BPE vocabularies.
@@ -14,7 +15,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of text split at a time, and entries remembered by one Python
 #: worker. Both bound memory only; neither changes a result.
 CHUNK_CHARS = 2_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+
+#: Rows of an Arrow batch turned into Python objects at a time.
+ROWS_AT_ONCE = 1_000
 
 find_pieces = regex.compile(SPLIT_PATTERN).findall
 
@@ -24,6 +28,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def chunks(texts: list[str | None]) -> Iterator[list[str]]:
     """Consecutive runs of whole texts of about CHUNK_CHARS characters each
     (a longer text is a run of its own); NULL reads as the empty text."""
@@ -53,13 +64,6 @@ class PieceMemory:
         self.evaluate, self.combine = evaluate, combine
         self.pieces: dict[str, Any] = {}
         self.parts: dict[str, Any] = {}
-        self.unsafe: set[str] = set()
-
-    def _learn(self, split: list[list[str]]) -> None:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        new = list({piece for pieces in split for piece in pieces}.difference(self.pieces))
-        self.pieces.update(zip(new, self.evaluate(new)))
 
     def _value(self, pieces: list[str]) -> Any:
         return self.combine(list(map(self.pieces.__getitem__, pieces)))
@@ -69,20 +73,22 @@ class PieceMemory:
         found = []
         for run in chunks(texts):
             split = [text.split(" ") for text in run]
-            new = list(set().union(*(parts[1:] for parts in split)).difference(self.parts, self.unsafe))
-            self.unsafe.update(part for part in new if not part or part[-1].isspace())
-            whole = [parts[0][-1:].isspace() or not self.unsafe.isdisjoint(parts[1:]) for parts in split]
-            # Forgetting happens before the look-ups of a run, never between them.
-            if len(self.parts) > REMEMBERED:
-                self.parts.clear()
-                new = list(set().union(*(parts[1:] for parts in split)) - self.unsafe)
-            new_pieces = [find_pieces(" " + part) for part in new]
+            new = list(set().union(*(parts[1:] for parts in split)).difference(self.parts))
+            unsafe = {part for part in new if not part or part[-1].isspace()}
+            whole = [parts[0][-1:].isspace() or bool(unsafe) and not unsafe.isdisjoint(parts[1:]) for parts in split]
+            pieces_of = [find_pieces(" " + part) for part in new]
             heads = [find_pieces(text if alone else parts[0]) for text, parts, alone in zip(run, split, whole)]
-            self._learn(new_pieces + heads)
-            self.parts.update((part, self._value(pieces)) for part, pieces in zip(new, new_pieces))
+            new_pieces = list({piece for pieces in pieces_of + heads for piece in pieces}.difference(self.pieces))
+            self.pieces.update(zip(new_pieces, self.evaluate(new_pieces)))
+            self.parts.update((part, self._value(pieces)) for part, pieces in zip(new, pieces_of))
             for parts, head, alone in zip(split, heads, whole):
                 values = [self._value(head)]
                 if not alone:
                     values += map(self.parts.__getitem__, parts[1:])
                 found.append(self.combine(values))
+            # Frequent parts come early, so a full memory keeps what it has.
+            for memory, keys in ((self.parts, unsafe), (self.parts, new), (self.pieces, new_pieces)):
+                if keys is unsafe or len(memory) > REMEMBERED:
+                    for key in keys:
+                        memory.pop(key, None)
         return found

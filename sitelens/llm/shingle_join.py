@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.components import smallest_reachable
-from sitelens.llm.pretokens import REMEMBERED
+from sitelens.llm.pretokens import REMEMBERED, small_batches
 from sitelens.sources.store import materialize
 
 WORDS, PERCENT = 5, 80
@@ -80,7 +80,7 @@ def common_tokens(texts: DataFrame, words: int) -> np.ndarray:
             some = counts > 1
             return pa.RecordBatch.from_arrays([pa.array(tokens[some].view(np.int64)), pa.array(counts[some])], names=["token", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(1).to_pylist():
                 parts.append(shingler.tokens(text))
                 size += len(parts[-1])
@@ -122,7 +122,7 @@ def indexed_sets(texts: DataFrame, bitmap, words: int, percent: int) -> DataFram
 
     def index(batches):
         shingler = Shingler(words)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, sketches, firsts = [], [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = shingler.tokens(text)
@@ -145,7 +145,7 @@ def whole_sets(texts: DataFrame, bitmap, words: int, percent: int) -> DataFrame:
 
     def sets(batches):
         shingler = Shingler(words)
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = [shingler.tokens(text) for text in batch.column(1).to_pylist()]
             if not tokens:
                 continue

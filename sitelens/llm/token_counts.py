@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.llm.pretokens import PieceMemory, tokenizer_path
+from sitelens.llm.pretokens import PieceMemory, small_batches, tokenizer_path
 
 NO_RANK = np.int64(2**62)
 
@@ -135,7 +135,7 @@ def count_tokens(
 
     def count(batches):
         counter = counter_for(content.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             n = counter.count(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64())], names=[id_column, "n_bytes", "n_tokens"])
 
