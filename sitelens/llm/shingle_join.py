@@ -116,28 +116,39 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts) if parts else [], kind))
 
 
+def parities(tokens: np.ndarray, places: int) -> np.ndarray:
+    """For each place whether an odd number of tokens falls into it, packed.
+    Halves of the result combined by XOR are the parities in half the places."""
+    counts = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def indexed_sets(texts: DataFrame, bitmap, words: int, percent: int) -> DataFrame:
-    """Per document: size and digest of its set, the parities of how many of its
-    tokens fall into each of 512 places, and its first tokens."""
+    """Per document: size and digest of its set, its parity sketch folded to 512
+    places, in about as many places as it has tokens and in half as many, and
+    its first tokens."""
 
     def index(batches):
         shingler = Shingler(words)
         for batch in small_batches(batches):
-            sizes, digests, sketches, firsts = [], [], [], []
+            sizes, digests, sketches, wides, halves, firsts = [], [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = shingler.tokens(text)
                 sizes.append(len(tokens))
                 digests.append(np.frombuffer(blake2b(tokens.tobytes(), digest_size=16).digest(), np.int64))
-                parity = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+                wide = parities(tokens, max(64 * SKETCH_WORDS, 1 << len(tokens).bit_length()))
+                wides.append(wide)
+                halves.append(wide[: len(wide) // 2] ^ wide[len(wide) // 2 :])
+                sketches.append(np.bitwise_xor.reduce(wide.reshape(-1, SKETCH_WORDS), axis=0))
                 firsts.append(first_tokens(tokens, bitmap.value, percent, 0).view(np.int64))
             if not sizes:
                 continue
-            halves = np.array(digests)
-            columns = [pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), _lists(sketches, pa.int64()), _lists(firsts, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "n", "d1", "d2", "sketch", "first"])
+            digest = np.array(digests)
+            columns = [pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1])]
+            columns += [_lists(parts, pa.int64()) for parts in (sketches, wides, halves, firsts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "n", "d1", "d2", "sketch", "wide", "half", "first"])
 
-    return texts.mapInArrow(index, "doc long, n long, d1 long, d2 long, sketch array<long>, first array<long>")
+    return texts.mapInArrow(index, "doc long, n long, d1 long, d2 long, sketch array<long>, wide array<long>, half array<long>, first array<long>")
 
 
 def whole_sets(texts: DataFrame, bitmap, words: int, percent: int) -> DataFrame:
@@ -165,6 +176,16 @@ def may_be_similar(percent: int, n: tuple[Column, Column], sketch: tuple[list[Co
     return near & ((100 + percent) * differing <= (100 - percent) * (n[0] + n[1]))
 
 
+def still_possible(percent: int) -> Column:
+    """The same bound for pairs `a`, `b`, with sketches as long as the sets. Sizes
+    of possible pairs are so near that one sketch is at most twice the other."""
+    longer, shorter = F.size("a_wide") > F.size("b_wide"), F.size("a_wide") < F.size("b_wide")
+    left = F.when(longer, F.col("a_half")).otherwise(F.col("a_wide"))
+    right = F.when(shorter, F.col("b_half")).otherwise(F.col("b_wide"))
+    differing = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * differing <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
 def similar_groups(
     df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -200,14 +221,16 @@ def similar_groups(
 
     def links_of(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar."""
+        first, second = (nodes.select(F.col("node").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "wide", "half")]) for x in "ab")
+        pairs = materialize(pairs.join(first, "a").join(second, "b").where(still_possible(percent)).select("a", "b"))
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
         few = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-        whole = materialize(whole_sets(texts.join(few, "doc", "left_semi"), bitmap, words, percent).dropDuplicates(["doc"]))
+        whole = materialize(whole_sets(texts.join(few, "doc", "left_semi"), bitmap, words, percent))
         left, right = (whole.select(*[F.col(c).alias(f"{name}_{c}" if c != "doc" else name) for c in whole.columns]) for name in "ab")
         both = F.size(F.array_intersect("a_tokens", "b_tokens"))
         together = F.size("a_tokens") + F.size("b_tokens") - both
         ordered = F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")
-        return pairs.join(left, "a").join(right, "b").where(ordered).where(100 * both >= percent * together).select("a", "b")
+        return pairs.join(left, "a").join(right, "b").where(ordered).where(100 * both >= percent * together).select("a", "b").distinct()
 
     stars = shared.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     near = materialize(stars.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b"))
