@@ -107,7 +107,7 @@ def session_features(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Dat
         *[F.count_if(name == e).cast("double").alias(f"n_{e}") for e in EARLY_EVENTS],
         F.count(F.lit(1)).cast("double").alias("n_early"),
     )
-    j = per.join(counts, SESSION_KEY, "left").fillna(0.0)
+    j = per.join(counts, SESSION_KEY, "left").fillna(0.0, [c for c in counts.columns if c not in SESSION_KEY])
     return j.select(
         *SESSION_KEY,
         F.col("first.d").alias("first_date"),

@@ -56,17 +56,14 @@ def run(
     tables = tb.TableLocations(tables_root)
     if mode == "rebuild":
         tb.full_rebuild(spark, source_dir, tables, p["first_day"], p["last_day"], rules)
-        written = None
+        counts = None
     else:
         tb.ensure_tables(spark, tables)
         counts = tb.refresh_day(spark, source_dir, tables, p["day"], rules)
-        written = p["day"] if any(counts.values()) else False
     parts = []
     for name, frame in ((tb.USER_TABLE_NAME, tables.read_users(spark)), (tb.PAGE_TABLE_NAME, tables.read_pages(spark))):
-        if written is False:
-            frame = frame.limit(0)
-        elif written is not None:
-            frame = frame.where(F.col("date_ymd") == F.lit(written))
+        if counts is not None:
+            frame = frame.where(F.col("date_ymd") == F.lit(p["day"])) if counts[name] else frame.limit(0)
         parts.append(frame.agg(
             F.lit(name).alias("table_name"),
             F.count_distinct("date_ymd").alias("days_written"),

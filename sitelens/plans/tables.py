@@ -105,6 +105,8 @@ def full_rebuild(
         search = search.where(F.col("data_date") < F.lit(as_date(search_before)))
     pages = daily_page_metrics(tables.read_users(spark), search, rules)
     store.replace_table(pages, tables.pages)
+    for run in store.list_names(spark, tables.progress):
+        store.touch(spark, f"{tables.progress}/{run}/{BACKFILL_OVER}")
     stored = tables.read_pages(spark)
     if view_name:
         report_view(stored, rules.top_k, view_name)
@@ -130,17 +132,20 @@ def refresh_days(
     tables as refreshing them one after another; the pass just saves the
     fixed cost of a job per day.
 
+    Table writes that an earlier run left unfinished are completed first.
     Steps, each staged before the next reads it: the days' visitor rows from
     their shards; the days' page rows from those staged visitor rows and the
     days' search rows; the visitor upsert; the page upsert; finally the
-    staging folders are dropped. Staging folders are named after the days, so
-    a run stopped at any point and started again resumes from its last
-    finished step. Returns the number of days rewritten per table.
+    staging folders are dropped. Every run stages under a name of its own, so
+    what a stopped run had staged from older data is never taken for current.
+    Returns the number of days rewritten per table.
     """
     picked = sorted({as_date(d) for d in days})
     if not picked:
         return {USER_TABLE_NAME: 0, PAGE_TABLE_NAME: 0}
-    label = picked[0] if len(picked) == 1 else f"{picked[0]}_{picked[-1]}_{len(picked)}"
+    store.finish_merges(spark, tables.users, USER_TABLE)
+    store.finish_merges(spark, tables.pages, PAGE_TABLE)
+    label = f"{picked[0]}_{uuid.uuid4().hex[:12]}"
     shards = [shard_name(d) for d in picked]
 
     def users_of_days():
@@ -198,6 +203,10 @@ def nightly_refresh(
     return tables.read_pages(spark)
 
 
+#: Marks a backfill whose finished days no longer count for the next one.
+BACKFILL_OVER = "over"
+
+
 def ensure_tables(spark: SparkSession, tables: TableLocations) -> None:
     """Create empty tables where none exist yet."""
     store.create_empty_table(spark, tables.users, USER_TABLE)
@@ -218,13 +227,18 @@ def backfill_days(
     Days are refreshed in ascending passes of up to `days_per_pass` days (see
     `refresh_days`; one day per pass gives the plain day-by-day run). A
     marker per finished day is written under the tables' progress folder, and
-    a restarted backfill continues at the first unfinished day. Returns the
-    stored page table.
+    a backfill that was stopped continues at the first unfinished day. Once it
+    is complete, or the tables were rebuilt since, the same range is computed
+    anew. Returns the stored page table.
     """
     ensure_tables(spark, tables)
     first, last = as_date(first_day), as_date(last_day)
-    run = f"{tables.progress}/backfill-{first:%Y%m%d}-{last:%Y%m%d}"
+    name = f"backfill-{first:%Y%m%d}-{last:%Y%m%d}"
+    earlier = [n for n in store.list_names(spark, tables.progress) if n.startswith(f"{name}-")]
+    run = f"{tables.progress}/{name}-{max(len(earlier), 1):06d}"
     finished = set(store.list_names(spark, run))
+    if BACKFILL_OVER in finished:
+        run, finished = f"{tables.progress}/{name}-{len(earlier) + 1:06d}", set()
     pending = []
     d = first
     while d <= last:
@@ -236,6 +250,7 @@ def backfill_days(
         refresh_days(spark, source_dir, tables, batch, rules)
         for day in batch:
             store.touch(spark, f"{run}/{day:%Y%m%d}.done")
+    store.touch(spark, f"{run}/{BACKFILL_OVER}")
     return tables.read_pages(spark)
 
 

@@ -184,6 +184,27 @@ def merge_rows(target_days: DataFrame, delta: DataFrame, key: tuple[str, ...]) -
     return kept.unionByName(delta.select(*target_days.columns))
 
 
+def _replace_days(merged: DataFrame, table_path: str, schema: T.StructType, partition_column: str) -> None:
+    """Write whole days into a table, leaving its other days alone."""
+    (
+        balanced_by(merged.select(*[f.name for f in schema.fields]), partition_column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(table_path)
+    )
+
+
+def finish_merges(spark: SparkSession, table_path: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN) -> None:
+    """Apply merged days that a stopped run staged completely, so that no day
+    stays partly replaced. Each is applied once and marked."""
+    for name in list_names(spark, f"{table_path}/_staging"):
+        merged = f"{table_path}/_staging/{name}/merged"
+        if is_complete(spark, merged) and not path_exists(spark, f"{merged}/_APPLIED"):
+            _replace_days(spark.read.schema(schema).parquet(merged), table_path, schema, partition_column)
+            touch(spark, f"{merged}/_APPLIED")
+
+
 def upsert_days(
     spark: SparkSession,
     table_path: str,
@@ -214,13 +235,7 @@ def upsert_days(
             return []
         target = read_table(spark, table_path, schema).where(F.col(partition_column).isin(days))
         merged = stage(merge_rows(target, delta, key), merged_stage)
-    (
-        balanced_by(merged.select(*[f.name for f in schema.fields]), partition_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(table_path)
-    )
+    _replace_days(merged, table_path, schema, partition_column)
     return sorted(set(days)) if days is not None else [
         r[0] for r in merged.select(partition_column).distinct().collect()
     ]

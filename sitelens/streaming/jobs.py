@@ -155,32 +155,37 @@ def hourly_counts_stream(
     )
 
 
+def _closed_hours(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{output}/batch-*")
+
+
 def read_hourly_output(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SCHEMA).option("recursiveFileLookup", "true").parquet(output)
+    """Hours closed by the stream, and those counted at the last end of input
+    that it has not closed since. Each hour appears once."""
+    closed = _closed_hours(spark, output)
+    if not store.is_complete(spark, f"{output}/open"):
+        return closed
+    still_open = spark.read.schema(HOURLY_SCHEMA).parquet(f"{output}/open")
+    return closed.unionByName(still_open.join(closed, ["local_date", "hour"], "left_anti").select(*closed.columns))
 
 
 def close_open_hours(spark: SparkSession, source_dir: str, output: str, rules: SiteRules = DEFAULT_RULES) -> None:
     """At the end of input, count the hours the stream has not closed yet.
 
-    Only hours not yet written are added; they are computed in batch from
-    the rows of the last days before the latest event time, the ones the
-    lateness allowance kept open.
+    The stream closes hours in order as its watermark passes them, so these are
+    the hours after the last one it closed. They are counted in batch and
+    replace those of an earlier end of input.
     """
     from sitelens.operators.traffic import hourly_traffic
     from sitelens.sources.readers import read_events
 
-    written = read_hourly_output(spark, output).select("local_date", "hour")
     events = read_events(spark, source_dir)
-    latest = events.agg(F.max("event_timestamp")).first()[0]
-    if latest is None:
-        return
-    horizon = latest - 6 * 86_400_000_000
-    open_hours = hourly_traffic(events.where(F.col("event_timestamp") >= F.lit(horizon)), rules)
-    # Hours at the horizon edge may be partly outside the filter; they were
-    # closed by the stream long before, so the anti-join drops them.
-    edge = local_date(F.lit(horizon), rules.local_offset_us)
-    rest = open_hours.where(F.col("local_date") > edge).join(written, ["local_date", "hour"], "left_anti")
-    rest.select(*[f.name for f in HOURLY_SCHEMA.fields]).write.mode("overwrite").parquet(f"{output}/end-of-input")
+    start = F.datediff("local_date", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.col("hour")
+    last = _closed_hours(spark, output).agg(F.max(start)).first()[0]
+    if last is not None:
+        events = events.where(F.col("event_timestamp") >= (last + 1) * 3_600_000_000 - rules.local_offset_us)
+    rest = hourly_traffic(events, rules).select(*[f.name for f in HOURLY_SCHEMA.fields])
+    rest.write.mode("overwrite").parquet(f"{output}/open")
 
 
 def event_dedup_stream(

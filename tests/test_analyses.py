@@ -134,9 +134,13 @@ def test_top_queries_estimate(spark):
 def test_propensity_beats_chance_on_held_out_sessions(mid_events):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+    from sitelens.operators.sessions import session_table
+
     scored = purchase_propensity(mid_events)
     held = scored.where("held_out").withColumn("label", F.col("purchased").cast("double"))
-    assert held.count() > 0 and held.where("purchased").count() > 0
+    assert held.where("purchased").count() > 0 and held.where("NOT purchased").count() > 0
+    purchases = session_table(mid_events).where("purchases > 0").count()
+    assert scored.where("purchased").count() == purchases
     auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="label").evaluate(held)
     assert auc > 0.6, auc
 

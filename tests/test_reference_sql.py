@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
 # Statements that only feed other statements.
-HELPERS = {"session_rows", "refresh_rule_pages", "mixed_page_table"}
+HELPERS = {"session_rows"}
 NAMES = [n for n in available() if n not in HELPERS]
 
 

@@ -100,3 +100,17 @@ def test_search_stream_with_restart(spark, split_source, scratch_dir):
     finish(jobs.search_by_page_stream(spark, folder, table, cp, files_per_batch=1))
     got = store.read_table(spark, table, jobs.SEARCH_PAGE_SCHEMA)
     assert Counter(spark_rows(got)) == Counter(spark_rows(search_by_page(split_source["search"])))
+
+
+def test_hours_appear_once_after_every_stop_and_close(spark, split_source, scratch_dir):
+    folder = f"{scratch_dir}/src"
+    out, cp = f"{scratch_dir}/hours", f"{scratch_dir}/cp"
+    for upto in (2, 4, GROUPS):
+        publish(spark, split_source, upto, folder)
+        finish(jobs.hourly_counts_stream(spark, folder, out, cp, files_per_batch=1))
+        resumed = jobs.read_hourly_output(spark, out)
+        assert resumed.groupBy("local_date", "hour").count().where("count > 1").count() == 0
+        jobs.close_open_hours(spark, folder, out)
+        seen = [day for group in split_source["groups"][:upto] for day in group]
+        want = hourly_traffic(split_source["events"].where(F.col("event_date").isin(seen)))
+        assert Counter(spark_rows(jobs.read_hourly_output(spark, out))) == Counter(spark_rows(want))

@@ -193,3 +193,34 @@ def test_export_window_excludes_start_and_includes_end(spark):
     assert tb.completed_export_days(log) == [dt.date(2026, 3, 2), dt.date(2026, 3, 8)]
     assert tb.completed_export_days(log, after=t1 - dt.timedelta(days=8), until=t1 - dt.timedelta(days=2)) == [
         dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+
+
+def more_clicks(spark, site, folder, clicks):
+    """The same exports with the clicks of every search row replaced."""
+    search = readers.read_search(spark, site).withColumn("clicks", F.lit(clicks).cast("long"))
+    readers.read_events(spark, site).write.parquet(f"{folder}/web_events.parquet")
+    search.write.parquet(f"{folder}/search_urls.parquet")
+    return folder
+
+
+def test_refresh_after_a_stopped_one_uses_current_data(spark, site, scratch_dir, monkeypatch):
+    tables = tb.TableLocations(f"{scratch_dir}/tables")
+    tb.full_rebuild(spark, site, tables, view_name=None)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(store, "upsert_days", stop)
+        tb.refresh_day(spark, site, tables, "2026-01-02")
+    tb.refresh_day(spark, more_clicks(spark, site, f"{scratch_dir}/new", 5), tables, "2026-01-02")
+    page = tables.read_pages(spark).where("date_ymd = '2026-01-02' AND page_path = '/only-search/'").first()
+    assert page.clicks == 5
+
+
+def test_backfill_repeats_a_finished_range(spark, site, scratch_dir):
+    tables = tb.TableLocations(f"{scratch_dir}/tables")
+    tb.backfill_days(spark, site, tables, "2026-01-01", "2026-01-02")
+    changed = more_clicks(spark, site, f"{scratch_dir}/new", 6)
+    pages = tb.backfill_days(spark, changed, tables, "2026-01-01", "2026-01-02")
+    assert {r.clicks for r in pages.where("page_path = '/only-search/'").collect()} == {6}
