@@ -133,7 +133,8 @@ def keep_bitmaps(
     Ids are whole numbers; rows that share one count as one document. Rows with
     a NULL id or text lose nothing and count for nothing."""
     by = ["h1", "h2", F.desc("doc")]
-    hashes = line_hashes(df, id_column, text_column, min_chars)
+    # Stored, as the range partitioning reads them twice: for its bounds and its rows.
+    hashes = materialize(line_hashes(df, id_column, text_column, min_chars))
     ordered = materialize(hashes.repartitionByRange(*by).sortWithinPartitions(*by, "version", "line"))
     edges = ordered.mapInArrow(edge_groups, "h1 long, h2 long, newest long, n long")
     shared = edges.groupBy("h1", "h2").agg(F.max("newest"), F.sum("n"), F.count("*").alias("parts")).where("parts > 1")
