@@ -29,11 +29,12 @@ from sitelens.sources.store import materialize
 
 WORDS, PERCENT = 5, 80
 
-#: A token is common if at least one document in COMMON_SHARE holds it. Common
+#: A token is common if at least one document in COMMON_SHARE, and LEAST_COMMON
+#: in all, hold it. Common
 #: tokens are marked in a bitmap of fixed size; a token marked by chance only
 #: moves back in the order, for all documents alike.
-COMMON_SHARE, LEAST_COMMON = 2_000, 16
-BITMAP_BITS = 24
+COMMON_SHARE, LEAST_COMMON = 20_000, 16
+BITMAP_BITS = 26
 COUNTED_AT_ONCE = 4_000_000
 
 SKETCH_WORDS = 8
