@@ -65,7 +65,7 @@ LICENCE_NAMES = {
 NOTICES = ["Licensed under the {}", "Released under the {}", "This work is licensed under the {}", "Distributed under the {}", "SPDX-License-Identifier: {}"]
 
 #: Spellings and words that make no difference, after case and punctuation.
-EQUAL_FORMS = [(r"\blicence", "license"), (r"\b(?:version|ver|v) ?(?=\d)", ""), (r"(?<=\d) 0\b", ""), (r"\b(?:the|a|an)\b", ""), (r"\bnon infringement\b", "noninfringement")]
+EQUAL_FORMS = [(r"\blicence", "license"), (r"\b(?:version|ver|v) ?(?=\d)|(?<=\d) 0\b|\b(?:the|an?)\b", ""), (r"\bnon infringement\b", "noninfringement")]
 
 
 def canonical(text: Column) -> Column:
