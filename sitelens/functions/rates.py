@@ -26,8 +26,7 @@ def ratio(n: Column, d: Column, places: int) -> Column:
     d = F.nullif(d.cast("long"), F.lit(0))
     num = F.abs(n) * (2 * scale) + d
     den = d * 2
-    # num - pmod(num, den) is a multiple of den, so this division is exact.
-    whole = ((num - F.pmod(num, den)) / den).cast("long")
+    whole = F.call_function("div", num, den)
     signed = F.when(n < 0, -whole).otherwise(whole)
     return signed / F.lit(scale)
 

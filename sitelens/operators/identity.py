@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.sources.store import shared_dir
+from sitelens.operators.sessions import SESSION_KEY, session_rows
+from sitelens.operators.traffic import transactions
+from sitelens.sources.store import materialize, shared_dir
 
 
-def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def user_stitching(events: DataFrame) -> DataFrame:
     """One row per visitor key with its person key: the smallest visitor key
     of its connected part in the graph linking visitor keys to the member
     ids seen on the same rows, however long the chain.
@@ -36,7 +38,6 @@ def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFram
     )
     # Every linked visitor starts labelled with itself.
     labels = links.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    rounds = 0
     while True:
         member_labels = links.join(labels, "v").groupBy("m").agg(F.min("label").alias("label"))
         stepped = (
@@ -54,10 +55,9 @@ def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFram
             .withColumn("changed", F.col("label") < F.col("old"))
             .checkpoint(eager=True)
         )
-        rounds += 1
         changed = new_labels.where("changed").limit(1).count() > 0
         labels = new_labels.select("v", "label")
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
+        if not changed:
             break
     parts = links.join(labels, "v").groupBy(F.col("label").alias("pk")).agg(
         F.count_distinct("v").alias("visitors"), F.count_distinct("m").alias("members")
@@ -69,3 +69,24 @@ def user_stitching(events: DataFrame, max_rounds: int | None = None) -> DataFram
         F.coalesce("visitors", F.lit(1)).cast("long").alias("visitors"),
         F.coalesce("members", F.lit(0)).cast("long").alias("members"),
     )
+
+
+def person_value(events: DataFrame) -> DataFrame:
+    """One row per person (see `user_stitching`): visitor keys, first, last and
+    number of active days over all of them, recorded sessions, transactions and
+    revenue. Each transaction counts for one person only; events without a
+    visitor belong to nobody.
+
+    Everything is summed per visitor before the person keys are joined, so a
+    visitor with many events doesn't overload a task."""
+    people = materialize(user_stitching(events).select("user_pseudo_id", "person_key", "visitors"))
+    days = events.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", F.to_date("event_date", "yyyyMMdd").alias("day")).distinct()
+    active = days.join(people, "user_pseudo_id").groupBy("person_key").agg(
+        F.max("visitors").alias("visitors"), F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_distinct("day").alias("active_days")
+    )
+    sessions = session_rows(events).select(*SESSION_KEY).distinct().groupBy("user_pseudo_id").agg(F.count("*").alias("sessions"))
+    bought = transactions(events).groupBy("user_pseudo_id").agg(F.count("*").alias("transactions"), F.sum("revenue").alias("revenue"))
+    sums = people.join(sessions, "user_pseudo_id", "left").join(bought, "user_pseudo_id", "left").groupBy("person_key").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sessions", "transactions", "revenue")]
+    )
+    return active.join(sums, "person_key")

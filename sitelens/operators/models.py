@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_RULES, SiteRules
+from sitelens.functions.dates import month_start
+from sitelens.functions.rates import plain_ratio
+from sitelens.operators.pages import site_search_rows
 from sitelens.operators.sessions import SESSION_KEY, session_rows
+from sitelens.sources.store import materialize
 
 CTR_MODEL_SCHEMA = (
     "search_type string, position bigint, impressions bigint, clicks bigint, "
@@ -129,27 +133,24 @@ def purchase_propensity(
 
     A logistic regression (Spark ML, trained on the executors) learns from
     early-behaviour counts (log-scaled), traffic medium and source, and device
-    category. Sessions are split by a hash of their key into training and
+    category. These are hashed into a vector of fixed length, so no list of
+    sources is gathered. Sessions are split by a hash of their key into training and
     held-out sets; every session is scored, and `held_out` marks those the
     model never saw, so accuracy can be measured on them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
 
-    feats = session_features(events, rules)
+    feats = materialize(session_features(events, rules))  # read by every iteration of the fit
     count_cols = [f"n_{e}" for e in EARLY_EVENTS] + ["n_early"]
     logged = feats.withColumns({f"log_{c}": F.log1p(c) for c in count_cols})
     bucket = F.pmod(F.xxhash64(*SESSION_KEY), F.lit(1000))
     data = logged.withColumn("held_out", bucket < int(holdout_fraction * 1000))
-    cats = ["medium", "source", "device"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats])
-    assembler = VectorAssembler(
-        inputCols=[f"log_{c}" for c in count_cols] + [f"{c}_vec" for c in cats], outputCol="features"
-    )
+    hasher = FeatureHasher(inputCols=["medium", "source", "device"], outputCol="origin", numFeatures=1024)
+    assembler = VectorAssembler(inputCols=[f"log_{c}" for c in count_cols] + ["origin"], outputCol="features")
     lr = LogisticRegression(labelCol="purchased", featuresCol="features", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("held_out")))
+    model = Pipeline(stages=[hasher, assembler, lr]).fit(data.where(~F.col("held_out")))
     scored = model.transform(data)
     from pyspark.ml.functions import vector_to_array
 
@@ -161,34 +162,66 @@ def purchase_propensity(
     )
 
 
-def page_ctr_gap(search: DataFrame, model: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Per site page and month, clicks beside the clicks the fitted position
-    model expects for the page's impressions at their positions and search
-    types: pages far below expectation have titles or snippets that
-    under-perform their rank.
+def expected_page_clicks(search: DataFrame, model: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per site page and month, impressions, clicks and the clicks the fitted
+    position model expects for the impressions at their positions and search
+    types.
 
-    The model holds one row per search type and position, so the join's
-    small side is bounded by the number of result positions; adaptive
-    execution broadcasts it after measuring it.
+    Rows are summed per page, month, search type and position before the
+    model joins them, so its few, very full keys meet far fewer rows. The model
+    has one row per search type and position; adaptive execution broadcasts
+    it after measuring it.
     """
-    from sitelens.functions.dates import month_start
-    from sitelens.functions.rates import plain_ratio
-    from sitelens.operators.pages import site_search_rows
-
     imp = F.col("impressions")
     rows = site_search_rows(search, rules).where(imp > 0).select(
         month_start(F.col("data_date")).alias("month_start"), "page_path", "search_type",
         ((F.col("sum_position") - F.pmod(F.col("sum_position"), imp)) / imp + 1).cast("long").alias("position"),
         "impressions", "clicks",
     )
+    sums = rows.groupBy("month_start", "page_path", "search_type", "position").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    )
     fitted = model.select("search_type", "position", "fitted_ctr")
-    j = rows.join(fitted, ["search_type", "position"], "left")
-    out = j.groupBy("month_start", "page_path").agg(
+    return sums.join(fitted, ["search_type", "position"], "left").groupBy("month_start", "page_path").agg(
         F.sum("impressions").cast("long").alias("impressions"),
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum(F.col("fitted_ctr") * imp).alias("expected_clicks"),
     )
-    return out.withColumns({
+
+
+def page_ctr_gap(search: DataFrame, model: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per site page and month, clicks beside the clicks the fitted position
+    model expects: pages far below expectation have titles or snippets that
+    under-perform their rank."""
+    return expected_page_clicks(search, model, rules).withColumns({
         "click_gap": F.col("clicks") - F.col("expected_clicks"),
         "click_ratio": plain_ratio(F.col("clicks"), F.col("expected_clicks")),
     })
+
+
+def click_change_drivers(search: DataFrame, model: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per site page and month, how clicks came from the month before: first
+    those at the new number of impressions, then those at the new positions,
+    last the real ones. The steps are the effects of demand, of rank and of the
+    snippet. A page without rows in one of the two months has 0 there, and a
+    step from 0 is NULL."""
+    months = materialize(expected_page_clicks(search, model, rules))
+    first, last = months.agg(F.min("month_start"), F.max("month_start")).first()
+    # Each month's figures count for itself and, as earlier ones, for the next.
+    figures = ("impressions", "clicks", "expected_clicks")
+    now = months.select("month_start", "page_path", *figures, *[F.lit(None).alias(f"prev_{c}") for c in figures])
+    before = months.select(
+        F.add_months("month_start", 1).alias("month_start"), "page_path",
+        *[F.lit(None).alias(c) for c in figures], *[F.col(c).alias(f"prev_{c}") for c in figures],
+    )
+    both = now.unionByName(before).groupBy("month_start", "page_path").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in [*figures, *[f"prev_{c}" for c in figures]]]
+    )
+    inside = both.where((F.col("month_start") > F.lit(first)) & (F.col("month_start") <= F.lit(last)))
+    previous = F.col("prev_clicks")
+    return inside.select(
+        "month_start", "page_path", previous.cast("long").alias("prev_clicks"),
+        (previous * plain_ratio(F.col("impressions"), F.col("prev_impressions"))).alias("clicks_at_new_demand"),
+        (previous * plain_ratio(F.col("expected_clicks"), F.col("prev_expected_clicks"))).alias("clicks_at_new_rank"),
+        F.col("clicks").cast("long").alias("clicks"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitelens.config import DEFAULT_RULES, SiteRules
-from sitelens.functions.dates import month_start
+from sitelens.functions.dates import month_start, week_start
 from sitelens.functions.rates import plain_ratio
 from sitelens.functions.text import normalize_query
 from sitelens.operators.ordering import global_row_number
@@ -134,6 +134,19 @@ def rising_queries(search: DataFrame, end_day: dt.date | str | None = None, n: i
     return top.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
+def search_query_trend(search: DataFrame) -> DataFrame:
+    """Weekly impressions and clicks per normalised search phrase beside those
+    of the calendar week just before (NULL if the phrase has no row there)."""
+    weekly = search.where(F.col("query").isNotNull()).groupBy(
+        week_start(F.col("data_date")).alias("week_start"), normalize_query(F.col("query")).alias("query")
+    ).agg(F.sum("impressions").cast("long").alias("impressions"), F.sum("clicks").cast("long").alias("clicks"))
+    before = weekly.select(
+        F.date_add("week_start", 7).alias("week_start"), "query",
+        F.col("impressions").alias("prev_impressions"), F.col("clicks").alias("prev_clicks"),
+    )
+    return weekly.join(before, ["week_start", "query"], "left")
+
+
 def ctr_by_position(search: DataFrame) -> DataFrame:
     """Click-through rate by whole result position, search type and device."""
     imp = F.col("impressions")

@@ -39,27 +39,58 @@ def session_rows(events: DataFrame, rules: SiteRules = DEFAULT_RULES, extra: dic
     ).drop("__url", "__host", "__path")
 
 
-def session_table(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """One row per recorded session: time span, size, landing page,
-    engagement and purchases."""
+SESSION_COLUMNS = [*SESSION_KEY, "start_us", "end_us", "first_date", "events", "page_views", "engaged", "landing_path", "purchases"]
+
+
+def session_figures(events: DataFrame, rules: SiteRules = DEFAULT_RULES, by_source: bool = False) -> DataFrame:
+    """One row per recorded session: the columns of `session_table`, `booked`
+    (it has a booking click-through) and, if `by_source`, where its earliest row
+    came from: `origin` (campaign and medium) and `organic` (true if any row of
+    the earliest time is organic).
+
+    Events are first summed per session, day, page and source, which takes
+    plain numbers only and so needs no sorting; earliest pages and sources are
+    then picked from those fewer rows."""
     engaged = F.exists(
         F.col("event_params"),
         lambda e: (e["key"] == F.lit("session_engaged")) & (e["value"]["string_value"] == F.lit("1")),
     )
     rows = session_rows(events, rules, {"engaged_row": F.coalesce(engaged, F.lit(False))})
-    ts, name = F.col("event_timestamp"), F.col("event_name")
-    out = rows.groupBy(*SESSION_KEY).agg(
-        F.min(ts).alias("start_us"),
-        F.max(ts).alias("end_us"),
-        F.min(F.struct(ts.alias("ts"), F.col("event_date").alias("d")))["d"].alias("first_date"),
+    time, name = F.col("event_timestamp"), F.col("event_name")
+    source = [F.col("traffic_source.name").alias("campaign"), F.col("traffic_source.medium").alias("medium")] if by_source else []
+    parts = rows.groupBy(*SESSION_KEY, "event_date", "site_path", *source).agg(
+        F.min(time).alias("ts"),
+        F.max(time).alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(name == "page_view").alias("page_views"),
         F.max("engaged_row").alias("engaged"),
-        F.min(F.when(F.col("site_path").isNotNull(), F.struct(ts.alias("ts"), F.col("site_path").alias("p"))))["p"]
-        .alias("landing_path"),
         F.count_if(name == "purchase").alias("purchases"),
+        F.max(name == "open_booking_site").alias("booked"),
+    )
+    # False sorts first, so the minimum says whether any earliest row is organic.
+    other = F.coalesce(F.col("medium") != "organic", F.lit(True)).alias("other")
+    origin = [
+        F.min(F.struct("ts", "campaign", "medium")).alias("origin"),
+        (~F.min(F.struct("ts", other))["other"]).alias("organic"),
+    ] if by_source else []
+    return parts.groupBy(*SESSION_KEY).agg(
+        F.min("ts").alias("start_us"),
+        F.max("last_ts").alias("end_us"),
+        F.min(F.struct("ts", "event_date"))["event_date"].alias("first_date"),
+        F.sum("events").alias("events"),
+        F.sum("page_views").alias("page_views"),
+        F.max("engaged").alias("engaged"),
+        F.min(F.when(F.col("site_path").isNotNull(), F.struct("ts", "site_path")))["site_path"].alias("landing_path"),
+        F.sum("purchases").alias("purchases"),
+        F.max("booked").alias("booked"),
+        *origin,
     )
-    return out
+
+
+def session_table(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """One row per recorded session: time span, size, landing page,
+    engagement and purchases."""
+    return session_figures(events, rules).select(*SESSION_COLUMNS)
 
 
 def landing_performance(sessions: DataFrame) -> DataFrame:
@@ -104,22 +135,10 @@ def exit_pages(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame
 def campaign_performance(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Weekly sessions, engagement, booking click-throughs and purchases per
     acquisition campaign and medium (of each session's earliest row)."""
-    sessions = session_table(events, rules)
-    ts = F.col("event_timestamp")
-    rows = session_rows(events, rules)
-    per = rows.groupBy(*SESSION_KEY).agg(
-        F.min(F.struct(
-            ts.alias("ts"),
-            F.col("traffic_source.name").alias("campaign"),
-            F.col("traffic_source.medium").alias("medium"),
-        )).alias("src"),
-        F.max(F.col("event_name") == "open_booking_site").alias("booked"),
-    )
-    j = sessions.join(per, SESSION_KEY)
-    out = j.groupBy(
+    out = session_figures(events, rules, by_source=True).groupBy(
         week_start(F.to_date("first_date", "yyyyMMdd")).alias("week_start"),
-        F.col("src.campaign").alias("campaign"),
-        F.col("src.medium").alias("medium"),
+        F.col("origin.campaign").alias("campaign"),
+        F.col("origin.medium").alias("medium"),
     ).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("engaged").alias("engaged_sessions"),
@@ -161,17 +180,9 @@ def search_to_visit(
 ) -> DataFrame:
     """Search clicks per day and site page beside the organic-search
     sessions that landed there."""
-    sessions = session_table(events, rules)
-    rows = session_rows(events, rules)
-    ts = F.col("event_timestamp")
-    organic = rows.groupBy(*SESSION_KEY).agg(
-        # False sorts first, so the minimum says whether any earliest row is organic.
-        F.min(F.struct(ts.alias("ts"), F.coalesce(F.col("traffic_source.medium") != "organic", F.lit(True)).alias("not_org")))
-        .alias("first")
-    ).where(~F.col("first.not_org"))
     landed = (
-        sessions.where(F.col("landing_path").isNotNull())
-        .join(organic.select(*SESSION_KEY), SESSION_KEY)
+        session_figures(events, rules, by_source=True)
+        .where(F.col("organic") & F.col("landing_path").isNotNull())
         .groupBy(
             local_date(F.col("start_us"), rules.local_offset_us).alias("day"),
             strip_query_and_fragment(F.col("landing_path")).alias("page_path"),
@@ -197,40 +208,27 @@ def _bucket(ts: Column, bucket_us: int) -> Column:
     return ((ts - F.pmod(ts, F.lit(bucket_us))) / F.lit(bucket_us)).cast("long")
 
 
-def gap_sessions(events: DataFrame, gap_minutes: int = 30, bucket_us: int = BUCKET_US) -> DataFrame:
+def gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions re-derived from event times: a new session starts at a
-    visitor's first row and at every row more than the gap after the
-    previous one.
-
-    Rows are ordered only within (visitor, time bucket). Each bucket splits
-    into segments at the gaps it contains; segments are then stitched in time
-    order per visitor, a segment opening a new session when it starts more
-    than the gap after the previous segment ended. A visitor has at most one
-    segment per non-empty bucket plus one per session, so the per-visitor
-    window sees a number of rows bounded by the time span.
+    visitor's first row and at every row more than the gap (at least a minute)
+    after the previous one.
+
+    Rows are summed per visitor and time bucket. A bucket is as long as the
+    gap, so no gap lies within one, and a bucket opens a new session when its
+    first row is more than the gap after the last row of the bucket before. The
+    per-visitor window sees only buckets, whose number is bounded by the time
+    span.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    ts = F.col("event_timestamp")
-    rows = events.where(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", ts.alias("ts"),
-        (F.col("event_name") == "page_view").cast("long").alias("pv"),
-        (F.col("event_name") == "purchase").cast("long").alias("pur"),
-        _bucket(ts, bucket_us).alias("bucket"),
-    )
-    in_bucket = Window.partitionBy("user_pseudo_id", "bucket").orderBy("ts")
-    prev = F.lag("ts").over(in_bucket)
-    opens = (prev.isNull() | ((F.col("ts") - prev) > gap_us)).cast("long")
-    seg_rows = rows.withColumn("opens", opens).withColumn(
-        "segment", F.sum("opens").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    segments = seg_rows.groupBy("user_pseudo_id", "bucket", "segment").agg(
-        F.min("ts").alias("start_us"), F.max("ts").alias("end_us"),
-        F.count(F.lit(1)).alias("events"), F.sum("pv").alias("page_views"), F.sum("pur").alias("purchases"),
+    ts, name = F.col("event_timestamp"), F.col("event_name")
+    buckets = events.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id", _bucket(ts, gap_us).alias("bucket")).agg(
+        F.min(ts).alias("start_us"), F.max(ts).alias("end_us"), F.count(F.lit(1)).alias("events"),
+        F.count_if(name == "page_view").alias("page_views"), F.count_if(name == "purchase").alias("purchases"),
     )
-    per_visitor = Window.partitionBy("user_pseudo_id").orderBy("start_us", "bucket", "segment")
+    per_visitor = Window.partitionBy("user_pseudo_id").orderBy("bucket")
     prev_end = F.lag("end_us").over(per_visitor)
     new_session = (prev_end.isNull() | ((F.col("start_us") - prev_end) > gap_us)).cast("long")
-    numbered = segments.withColumn("new_session", new_session).withColumn(
+    numbered = buckets.withColumn("new_session", new_session).withColumn(
         "session_number",
         F.sum("new_session").over(per_visitor.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
@@ -314,23 +312,13 @@ def revenue_by_landing(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> D
         F.to_date(F.col("e.d"), "yyyyMMdd").alias("day"),
         (-F.col("e.neg_rev")).alias("revenue"),
     )
-    rows = session_rows(events, rules)
-    ts = F.col("event_timestamp")
-    sessions = rows.groupBy(*SESSION_KEY).agg(
-        F.min(F.when(F.col("site_path").isNotNull(), F.struct(ts.alias("ts"), F.col("site_path").alias("p"))))["p"]
-        .alias("landing_path"),
-        F.min(F.struct(
-            ts.alias("ts"),
-            F.col("traffic_source.name").alias("campaign"),
-            F.col("traffic_source.medium").alias("medium"),
-        )).alias("src"),
-    )
+    sessions = session_figures(events, rules, by_source=True).select(*SESSION_KEY, "landing_path", "origin")
     j = tx.join(sessions, SESSION_KEY, "left")
     return j.groupBy(
         month_of(F.col("day")).alias("month_start"),
         "landing_path",
-        F.col("src.campaign").alias("campaign"),
-        F.col("src.medium").alias("medium"),
+        F.col("origin.campaign").alias("campaign"),
+        F.col("origin.medium").alias("medium"),
     ).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("revenue").alias("revenue"),

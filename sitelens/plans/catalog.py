@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_RULES
+from sitelens.functions.dates import local_date
 from sitelens.operators import estimates as es
 from sitelens.operators import events as ev
 from sitelens.operators import identity as ident
@@ -28,6 +29,7 @@ from sitelens.operators import users as us
 from sitelens.plans import cli, quality
 from sitelens.plans import tables as tb
 from sitelens.sources import readers, store
+from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE, USER_KEY, USER_TABLE
 from sitelens.sources.store import materialize, new_work_dir
 
 
@@ -371,21 +373,17 @@ def _shard_range(spark: SparkSession, source_dir: str):
     return row[0], row[1]
 
 
-def _latest_common_day(spark: SparkSession, source_dir: str):
-    """Latest day holding both an event shard and search rows."""
-    last_shard = _shard_range(spark, source_dir)[1]
-    last_search = _search(spark, source_dir).agg(F.max("data_date")).first()[0]
-    if last_shard is None or last_search is None:
-        return None
-    return min(tb.as_date(last_shard), last_search)
+def _latest_common_day(spark: SparkSession, source_dir: str) -> list[dt.date]:
+    """Latest day holding both an event shard and search rows, if any."""
+    shards = _events(spark, source_dir).select(F.to_date("event_date", "yyyyMMdd").alias("data_date")).distinct()
+    searched = _search(spark, source_dir).select("data_date").distinct()
+    day = shards.join(searched, "data_date").agg(F.max("data_date")).first()[0]
+    return [] if day is None else [day]
 
 
 def page_metrics_refresh_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh-rule page rows of the latest day with both sources."""
-    d = _latest_common_day(spark, source_dir)
-    shard = tb.shard_name(d)
-    users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
-    return pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, d, d))
+    return tb.pages_of_days(spark, source_dir, _latest_common_day(spark, source_dir))
 
 
 def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,84 +417,57 @@ def refresh_completed_exports(spark: SparkSession, source_dir: str) -> DataFrame
     return tb.refresh_completed_exports(spark, source_dir, tables)
 
 
-def _mixed(spark: SparkSession, source_dir: str, label: str):
-    tables = _fresh_tables(spark, label)
-    days = tb.mixed_page_table(spark, source_dir, tables)
-    return tables, days
-
-
 def audit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rate audit over a page table whose latest seven days were refreshed."""
-    tables, _ = _mixed(spark, source_dir, "audit")
-    return rp.audit_rates(tables.read_pages(spark))
+    """Rate audit over the page table as it is after a refresh of its latest
+    seven days."""
+    refreshed = tb.pages_of_days(spark, source_dir, tb.latest_shard_days(spark, source_dir, 7))
+    return rp.audit_rates(store.merge_rows(page_table(spark, source_dir), materialize(refreshed), PAGE_KEY))
 
 
 def normalize_rate_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repair the mixed-unit page table to fractions."""
-    tables, _ = _mixed(spark, source_dir, "normalize")
+    """Repair a page table to fractions whose latest seven days were refreshed."""
+    tables = _fresh_tables(spark, "normalize")
+    tb.mixed_page_table(spark, source_dir, tables)
     return tb.normalize_stored_rates(spark, tables)
 
 
 def stale_page_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored page rows of refreshed days that the recomputation lacks."""
-    tables, days = _mixed(spark, source_dir, "stale")
-    recomputed = []
-    for d in days:
-        shard = tb.shard_name(d)
-        users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
-        recomputed.append(
-            pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, d, d))
-            .select("date_ymd", "page_path")
-        )
-    stored = tables.read_pages(spark).where(F.col("date_ymd").isin(days))
-    if not recomputed:
-        return stored.limit(0).select("date_ymd", "page_path", "impressions", "clicks", "ctr_percent", "sessions")
-    fresh = recomputed[0]
-    for r in recomputed[1:]:
-        fresh = fresh.unionByName(r)
-    return stored.join(fresh, ["date_ymd", "page_path"], "left_anti").select(
+    """Page rows of the latest seven days that a refresh of these days leaves
+    behind, as it does not produce their keys."""
+    days = tb.latest_shard_days(spark, source_dir, 7)
+    kept = page_table(spark, source_dir).where(F.col("date_ymd").isin(days))
+    return kept.join(tb.pages_of_days(spark, source_dir, days).select(*PAGE_KEY), list(PAGE_KEY), "left_anti").select(
         "date_ymd", "page_path", "impressions", "clicks", "ctr_percent", "sessions"
     )
 
 
 def upsert_user_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the latest shard day, on-time rows only, into the user table."""
-    from sitelens.functions.dates import local_date
-    from sitelens.sources.schemas import USER_KEY, USER_TABLE
-    from sitelens.sources import store as st
-
-    day = tb.as_date(_shard_range(spark, source_dir)[1])
     tables = _fresh_tables(spark, "upsert-users")
-    st.replace_table(us.daily_user_metrics(_events(spark, source_dir)), tables.users)
-    shard = tb.shard_name(day)
-    on_time = readers.read_events(spark, source_dir, shard, shard).where(
-        local_date(F.col("event_timestamp"), DEFAULT_RULES.local_offset_us) == F.lit(day)
-    )
-    delta = st.stage(us.daily_user_metrics(on_time), st.staging_path(tables.users, "delta", day))
-    st.upsert_days(spark, tables.users, USER_TABLE, delta, USER_KEY,
-                   st.staging_path(tables.users, "merged", day), days=[day])
-    st.remove_own_folder(spark, f"{tables.users}/_staging/date_ymd={day}")
+    store.replace_table(_users(spark, source_dir), tables.users)
+    shard = _shard_range(spark, source_dir)[1]
+    if shard is not None:
+        day = tb.as_date(shard)
+        on_time = readers.read_events(spark, source_dir, shard, shard).where(
+            local_date(F.col("event_timestamp"), DEFAULT_RULES.local_offset_us) == F.lit(day)
+        )
+        delta = store.stage(us.daily_user_metrics(on_time), store.staging_path(tables.users, "delta", day))
+        store.upsert_days(spark, tables.users, USER_TABLE, delta, USER_KEY,
+                          store.staging_path(tables.users, "merged", day), days=[day])
+        store.remove_own_folder(spark, f"{tables.users}/_staging/date_ymd={day}")
     return tables.read_users(spark)
 
 
 def upsert_page_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge refresh-rule rows of the latest day with both sources into the
     full-build page table."""
-    from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE
-    from sitelens.sources import store as st
-
-    day = _latest_common_day(spark, source_dir)
     tables = _fresh_tables(spark, "upsert-pages")
-    st.replace_table(page_table(spark, source_dir), tables.pages)
-    shard = tb.shard_name(day)
-    users = us.daily_user_metrics(readers.read_events(spark, source_dir, shard, shard))
-    delta = st.stage(
-        pg.page_metrics_refresh_rules(users, readers.read_search(spark, source_dir, day, day)),
-        st.staging_path(tables.pages, "delta", day),
-    )
-    st.upsert_days(spark, tables.pages, PAGE_TABLE, delta, PAGE_KEY,
-                   st.staging_path(tables.pages, "merged", day), days=[day])
-    st.remove_own_folder(spark, f"{tables.pages}/_staging/date_ymd={day}")
+    store.replace_table(page_table(spark, source_dir), tables.pages)
+    for day in _latest_common_day(spark, source_dir):
+        delta = store.stage(tb.pages_of_days(spark, source_dir, [day]), store.staging_path(tables.pages, "delta", day))
+        store.upsert_days(spark, tables.pages, PAGE_TABLE, delta, PAGE_KEY,
+                          store.staging_path(tables.pages, "merged", day), days=[day])
+        store.remove_own_folder(spark, f"{tables.pages}/_staging/date_ymd={day}")
     return tables.read_pages(spark)
 
 
@@ -511,6 +482,22 @@ def page_ctr_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return md.page_ctr_gap(search, md.ctr_position_model(sr.ctr_by_position(search)))
 
 
+def click_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly change in clicks per site page by demand, rank and snippet."""
+    search = _search(spark, source_dir)
+    return md.click_change_drivers(search, md.ctr_position_model(sr.ctr_by_position(search)))
+
+
+def search_query_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly figures per search phrase beside the week before."""
+    return sr.search_query_trend(_search(spark, source_dir))
+
+
+def person_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity, bookings and revenue per person."""
+    return ident.person_value(_events(spark, source_dir))
+
+
 def revenue_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue per landing page and campaign of the carrying session."""
     return ss.revenue_by_landing(_events(spark, source_dir))

@@ -27,7 +27,7 @@ def validate_and_quarantine(
     `out_dir/event_quality` and returned as read back. The raw shards are
     read without the shard-name check, since bad names are what is counted.
     """
-    events = readers.load_parquet(spark, readers.table_path(source_dir, "web_events"), schemas.WEB_EVENTS)
+    events = readers.load_parquet(spark, readers.table_path(spark, source_dir, "web_events"), schemas.WEB_EVENTS)
     marked = mark_rule_breaks(events, rules)
     failing = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in QUARANTINED_RULES]))
     quarantine = (

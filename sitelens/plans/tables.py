@@ -117,6 +117,25 @@ def full_rebuild(
 # One-day refresh
 # --------------------------------------------------------------------------
 
+def users_of_days(spark: SparkSession, source_dir: str, days: list[dt.date], rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Visitor rows of the given days (ascending), from their shards alone."""
+    shards = [shard_name(d) for d in days]
+    first, last = (shards[0], shards[-1]) if shards else (None, None)
+    events = readers.read_events(spark, source_dir, first, last).where(F.col("event_date").isin(shards))
+    return daily_user_metrics(events, rules)
+
+
+def pages_of_days(
+    spark: SparkSession, source_dir: str, days: list[dt.date], users: DataFrame | None = None, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Page rows of the given days (ascending) under refresh rules, from the
+    days' visitor rows and search rows. Without days there are no rows."""
+    users = users if users is not None else users_of_days(spark, source_dir, days, rules)
+    first, last = (days[0], days[-1]) if days else (None, None)
+    search = readers.read_search(spark, source_dir, first, last).where(F.col("data_date").isin(days))
+    return page_metrics_refresh_rules(users, search, rules)
+
+
 def refresh_days(
     spark: SparkSession,
     source_dir: str,
@@ -146,23 +165,13 @@ def refresh_days(
     store.finish_merges(spark, tables.users, USER_TABLE)
     store.finish_merges(spark, tables.pages, PAGE_TABLE)
     label = f"{picked[0]}_{uuid.uuid4().hex[:12]}"
-    shards = [shard_name(d) for d in picked]
-
-    def users_of_days():
-        events = readers.read_events(spark, source_dir, shards[0], shards[-1])
-        return daily_user_metrics(events.where(F.col("event_date").isin(shards)), rules)
-
-    def pages_of_days(user_delta):
-        search = readers.read_search(spark, source_dir, picked[0], picked[-1])
-        search = search.where(F.col("data_date").isin(picked))
-        return page_metrics_refresh_rules(user_delta, search, rules)
-
     user_delta = store.staged_or_compute(
-        spark, store.staging_path(tables.users, "delta", label), USER_TABLE, users_of_days
+        spark, store.staging_path(tables.users, "delta", label), USER_TABLE,
+        lambda: users_of_days(spark, source_dir, picked, rules),
     )
     page_delta = store.staged_or_compute(
         spark, store.staging_path(tables.pages, "delta", label), PAGE_TABLE,
-        lambda: pages_of_days(user_delta),
+        lambda: pages_of_days(spark, source_dir, picked, user_delta, rules),
     )
     written_users = store.upsert_days(
         spark, tables.users, USER_TABLE, user_delta, USER_KEY,
@@ -322,18 +331,16 @@ def mixed_page_table(spark: SparkSession, source_dir: str, tables: TableLocation
 def normalize_stored_rates(spark: SparkSession, tables: TableLocations) -> DataFrame:
     """Rewrite the page table's rates as fractions, touching only the days
     holding a row whose rates change. Returns the stored page table."""
-    from sitelens.operators.report import normalize_rate_units
+    from sitelens.operators.report import fraction_rates, normalize_rate_units
 
     pages = tables.read_pages(spark)
-    fixed = normalize_rate_units(pages)
-    changed = fixed.alias("n").join(pages.alias("o"), list(PAGE_KEY)).where(
-        ~F.col("n.ctr_percent").eqNullSafe(F.col("o.ctr_percent"))
-        | ~F.col("n.cvr_percent").eqNullSafe(F.col("o.cvr_percent"))
-    ).select("date_ymd").distinct()
-    days = [r[0] for r in changed.collect()]
+    changes = F.lit(False)
+    for name, rate in fraction_rates().items():
+        changes = changes | ~F.col(name).eqNullSafe(rate)
+    days = [r[0] for r in pages.where(changes).select("date_ymd").distinct().collect()]
     if days:
         stage = f"{tables.pages}/_staging/normalize-{uuid.uuid4().hex[:12]}"
-        staged = store.stage(fixed.where(F.col("date_ymd").isin(days)), stage)
+        staged = store.stage(normalize_rate_units(pages.where(F.col("date_ymd").isin(days))), stage)
         (
             staged.select(*[f.name for f in PAGE_TABLE.fields])
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,7 +9,7 @@ partition folders, when the data is laid out that way) prune what is read.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +17,42 @@ from pyspark.sql import functions as F
 from sitelens.functions.dates import shard_date
 from sitelens.sources import schemas, store
 
+#: Name of a folder or file that holds one day: `20260105`, `2026-01-05`,
+#: `event_date=20260105` or `20260105.parquet`.
+DAY_NAME = re.compile(r"(?:\w+=)?(\d{4}-?\d{2}-?\d{2})(?:\.parquet)?")
 
-def load_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+
+def load_parquet(spark: SparkSession, path: str, schema, first_day=None, last_day=None) -> DataFrame:
     """Read one export with its declared schema.
 
     A folder laid out as `column=value` sub-folders (for example one per
     shard) is read with partition discovery, so filters on that column prune
     whole folders; a folder of plain sub-folders or files is read
-    recursively.
+    recursively. If all names in the folder are days, those outside the
+    inclusive range are neither listed nor opened.
     """
     reader = spark.read.schema(schema)
-    if not path.endswith(".parquet") and not any("=" in n for n in store.list_names(spark, path)):
+    if path.endswith(".parquet"):
+        return reader.parquet(path)
+    names = [n for n in store.list_names(spark, path) if not n.startswith(("_", "."))]
+    if any("=" in n for n in names):
+        reader = reader.option("basePath", path)
+    else:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(path)
+    days = {n: found[1].replace("-", "") for n in names if (found := DAY_NAME.fullmatch(n))}
+    if (first_day is None and last_day is None) or len(days) < len(names):
+        return reader.parquet(path)
+    first, last = (str(day).replace("-", "") if day is not None else None for day in (first_day, last_day))
+    wanted = [f"{path}/{n}" for n, day in days.items() if (first is None or day >= first) and (last is None or day <= last)]
+    return reader.parquet(*wanted) if wanted else spark.createDataFrame([], schema)
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of one export under a source directory."""
-    base = source_dir.rstrip("/")
-    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
-            return candidate
-    return f"{base}/{name}.parquet"
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of one export under a source directory of any file system:
+    the file or folder `name.parquet`, or else the folder `name`."""
+    folder = f"{source_dir.rstrip('/')}/{name}"
+    single = f"{folder}.parquet"
+    return folder if store.path_exists(spark, folder) and not store.path_exists(spark, single) else single
 
 
 def read_events(
@@ -54,7 +68,7 @@ def read_events(
     families are never picked up; a shard name that is not a real calendar
     day fails the read instead of being skipped.
     """
-    df = load_parquet(spark, table_path(source_dir, "web_events"), schemas.WEB_EVENTS)
+    df = load_parquet(spark, table_path(spark, source_dir, "web_events"), schemas.WEB_EVENTS, first_day, last_day)
     return select_shards(df, first_day, last_day)
 
 
@@ -78,19 +92,19 @@ def read_search(
 ) -> DataFrame:
     """URL-level search rows with data_date in an inclusive range; either end
     may be open. Rows are returned exactly as stored."""
-    df = load_parquet(spark, table_path(source_dir, "search_urls"), schemas.SEARCH_URLS)
+    df = load_parquet(spark, table_path(spark, source_dir, "search_urls"), schemas.SEARCH_URLS, first_day, last_day)
     return _date_range(df, "data_date", first_day, last_day)
 
 
 def read_site_search(spark: SparkSession, source_dir: str, first_day=None, last_day=None) -> DataFrame:
     """Property-level search rows with data_date in an inclusive range."""
-    df = load_parquet(spark, table_path(source_dir, "search_site"), schemas.SEARCH_SITE)
+    df = load_parquet(spark, table_path(spark, source_dir, "search_site"), schemas.SEARCH_SITE, first_day, last_day)
     return _date_range(df, "data_date", first_day, last_day)
 
 
 def read_export_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed search exports: one row per namespace, day and epoch."""
-    return load_parquet(spark, table_path(source_dir, "export_log"), schemas.EXPORT_LOG)
+    return load_parquet(spark, table_path(spark, source_dir, "export_log"), schemas.EXPORT_LOG)
 
 
 def _date_range(df: DataFrame, column: str, first_day, last_day) -> DataFrame:

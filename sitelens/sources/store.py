@@ -80,6 +80,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one that exists)."""
     fs, p = _fs_path(spark, path)

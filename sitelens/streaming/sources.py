@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.sources import schemas
+from sitelens.sources import schemas, store
 from sitelens.sources.readers import table_path
 
 
@@ -28,11 +26,11 @@ def read_stream(
         "search_urls": schemas.SEARCH_URLS,
         "search_site": schemas.SEARCH_SITE,
     }[name]
-    path = table_path(source_dir, name)
+    path = table_path(spark, source_dir, name)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if "://" not in path and os.path.isfile(path):
-        folder, file_name = os.path.split(path)
+    if store.is_file(spark, path):
+        folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.option("recursiveFileLookup", "true").parquet(path)

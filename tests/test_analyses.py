@@ -31,7 +31,7 @@ def test_site_search_terms(spark):
         "/search?q=Tent+Cabin", "/search?q=%E3%83%86%E3%83%B3%E3%83%88", "/search?q=%E3%80%80Lake%E3%80%80",
         "/search?lang=ja&q=first&q=second#top", "/search?q=%ZZ", "/search?q=%FF%FE", "/search?q=",
         "/search?page=2", "/search?q=+tent+", "/searching?q=nope", "/search?q=caf%C3%A9",
-        "/search?q=%EF%BF%BD",
+        "/search?q=%EF%BF%BD", "/search?q=%EF%BF%BD%FF",
     ]
     rows = [event("20260105", f"v{i % 3}", "page_view", f"{S}{u}") for i, u in enumerate(urls)]
     rows.append(event("20260105", "v9", "scroll", f"{S}/search?q=tent+cabin"))

@@ -51,7 +51,7 @@ def test_gap_sessions_match_brute_force(spark, seed):
     rows += rows[:3]  # repeated rows count as they are
     df = events_df(spark, [event(user=u, ts=t, name=n) for u, t, n in rows])
     got = {(r.user_pseudo_id, r.session_number): (r.start_us, r.end_us, r.events, r.page_views, r.purchases)
-           for r in gap_sessions(df, 30, bucket_us=7 * MIN).collect()}
+           for r in gap_sessions(df, 30).collect()}
     assert got == brute_gap_sessions(rows, 30 * MIN)
 
 
