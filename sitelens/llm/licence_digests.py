@@ -64,17 +64,19 @@ LICENCE_NAMES = {
 }
 NOTICES = ["Licensed under the {}", "Released under the {}", "This work is licensed under the {}", "Distributed under the {}", "SPDX-License-Identifier: {}"]
 
-#: Spellings and words that make no difference, after case and punctuation.
-EQUAL_FORMS = [(r"\blicence", "license"), (r"\b(?:version|ver|v) ?(?=\d)|(?<=\d) 0\b|\b(?:the|an?)\b", ""), (r"\bnon infringement\b", "noninfringement")]
+#: Words that make no difference, after case and punctuation. Each match takes
+#: one of the spaces around it.
+IDLE_WORDS = r"\b(?:version|ver|v) ?(?=\d)|(?<=\d) 0\b|\b(?:the|an?)(?: |$)"
+EQUAL_SPELLINGS = [("licence", "license"), ("non infringement", "noninfringement")]
 
 
 def canonical(text: Column) -> Column:
     """The form in which texts are compared."""
     text = F.regexp_replace(text, r"(?im)^[ \t]*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©).*$", " ")
-    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    for form, same in EQUAL_FORMS:
-        text = F.regexp_replace(text, form, same)
-    return F.btrim(F.regexp_replace(text, " +", " "))
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), IDLE_WORDS, "")
+    for spelling, same in EQUAL_SPELLINGS:
+        text = F.replace(text, F.lit(spelling), F.lit(same))
+    return F.btrim(text)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
