@@ -28,6 +28,7 @@ from sitelens.operators import traffic as tr
 from sitelens.operators import users as us
 from sitelens.plans import cli, quality
 from sitelens.plans import tables as tb
+from sitelens.plans.published import publish_report
 from sitelens.sources import readers, store
 from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE, USER_KEY, USER_TABLE
 from sitelens.sources.store import materialize, new_work_dir
@@ -471,6 +472,18 @@ def upsert_page_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_pages(spark)
 
 
+def lasting_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the report over rebuilt tables, refresh the latest day with both
+    sources, and return what another session then reads from the view."""
+    tables = _fresh_tables(spark, "published")
+    stored = tb.full_rebuild(spark, source_dir, tables, view_name=None)
+    if stored.isEmpty():
+        return rp.report_view(stored, DEFAULT_RULES.top_k, None)
+    publish_report(spark, tables, "site_report")
+    tb.refresh_days(spark, source_dir, tables, _latest_common_day(spark, source_dir))
+    return spark.newSession().table("site_report")
+
+
 def run_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Command entry point in rebuild mode over all shards."""
     return cli.run(spark, "rebuild", source_dir, new_work_dir(spark, "run"))

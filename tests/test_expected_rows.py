@@ -186,3 +186,12 @@ def test_top_lists_break_ties(spark):
     markets = [{**{k: v for k, v in row.items() if k not in ("url", "sum_position")}, "country": c, "sum_top_position": 0} for row, c in zip(rows, ("usa", "jpn", "jpn", None))]
     got = search_by_market(spark.createDataFrame(markets, schemas.SEARCH_SITE), 2).orderBy("rank").collect()
     assert [(r.country, r.impressions) for r in got] == [("jpn", 10), ("usa", 5)]
+
+
+def test_published_report_shows_refreshes(spark, sf_small):
+    """Another session reads the same report as the DataFrame job gives over the refreshed table."""
+    published = catalog.lasting_report_view(spark, sf_small)
+    expected = report.report_view(catalog.upsert_page_table(spark, sf_small), view_name=None)
+    assert published.dtypes == expected.dtypes
+    assert [tuple(r) for r in published.collect()] == [tuple(r) for r in expected.collect()]
+    assert "report_view" not in [t.name for t in published.sparkSession.catalog.listTables() if t.isTemporary]
