@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_RULES
 from sitelens.functions.dates import local_date
+from sitelens.operators import attribution as at
 from sitelens.operators import estimates as es
 from sitelens.operators import events as ev
 from sitelens.operators import identity as ident
@@ -514,3 +515,8 @@ def person_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue per landing page and campaign of the carrying session."""
     return ss.revenue_by_landing(_events(spark, source_dir))
+
+
+def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly bookings and revenue credited to acquisition channels."""
+    return at.channel_attribution(_events(spark, source_dir))
