@@ -13,7 +13,9 @@ that a replayed micro-batch cannot double count:
   output folder; hours still open when the input ends are closed then.
 * `event_dedup_stream` passes each distinct event once, forgetting state
   for event times more than five days behind the latest seen.
-* `search_by_page_stream` keeps the search totals per day and site page.
+* `search_by_page_stream` keeps the search totals per day and site page. Its
+  state and a side table hold one row per day, page and query, so no row grows
+  with the number of queries.
 
 The functions taking (spark, source_dir) run a job over everything
 available, in a fresh folder under the shared work folder, and return what
@@ -22,7 +24,7 @@ it stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,22 +58,30 @@ SEARCH_PAGE_SCHEMA = T.StructType([
     T.StructField("avg_position", T.DoubleType()),
 ])
 
+SEARCH_QUERY_SCHEMA = T.StructType([
+    *SEARCH_PAGE_SCHEMA.fields[:2],
+    T.StructField("query", T.StringType()),
+    *SEARCH_PAGE_SCHEMA.fields[2:5],
+])
+
 
 def _upsert_batch(table: str, schema: T.StructType, key: tuple[str, ...], partition_column: str):
-    """A foreachBatch function upserting each micro-batch's revised rows.
+    """A foreachBatch function upserting each micro-batch's revised rows. It
+    returns the days it rewrote.
 
     The merged days of batch N are staged under a folder named after N, so
     a batch replayed after a failure applies the same rows again.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> list:
         spark = batch.sparkSession
         rows = batch.select(*[f.name for f in schema.fields])
         stage = f"{table}/_staging/batch-{batch_id:010d}"
         delta = store.stage(rows, f"{stage}/delta")
-        store.upsert_days(spark, table, schema, delta, key, f"{stage}/merged",
-                          partition_column=partition_column)
+        days = store.upsert_days(spark, table, schema, delta, key, f"{stage}/merged",
+                                 partition_column=partition_column)
         store.remove_own_folder(spark, stage)
+        return days
 
     return apply
 
@@ -223,31 +233,46 @@ def search_by_page_stream(
     rules: SiteRules = DEFAULT_RULES,
     files_per_batch: int | None = None,
 ):
-    """Start the search-by-page stream; revised (day, page) rows are upserted
-    into `table`, one folder per data_date."""
+    """Start the search-by-page stream. Revised sums per day, page and query are
+    upserted into the folder `_queries` of `table`; page rows of the days they
+    touch are then summed from there and upserted into `table`, one folder per
+    data_date. A replayed micro-batch repeats both steps with the same rows."""
+    queries = f"{table}/_queries"
     store.create_empty_table(spark, table, SEARCH_PAGE_SCHEMA, "data_date")
+    store.create_empty_table(spark, queries, SEARCH_QUERY_SCHEMA, "data_date")
+    keep_queries = _upsert_batch(queries, SEARCH_QUERY_SCHEMA, ("data_date", "page_path", "query"), "data_date")
+    keep_pages = _upsert_batch(table, SEARCH_PAGE_SCHEMA, ("data_date", "page_path"), "data_date")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if days := keep_queries(batch, batch_id):
+            stored = store.read_table(batch.sparkSession, queries, SEARCH_QUERY_SCHEMA)
+            keep_pages(_page_totals(stored.where(F.col("data_date").isin(days))), batch_id)
+
     rows = site_search_rows(read_stream(spark, source_dir, "search_urls", files_per_batch), rules)
-    agg = rows.groupBy("data_date", "page_path").agg(
-        F.sum("impressions").cast("long").alias("impressions"),
-        F.sum("clicks").cast("long").alias("clicks"),
-        F.sum("sum_position").cast("long").alias("sum_position"),
-        F.collect_set("query").alias("query_set"),
-    )
-    out = agg.select(
-        "data_date", "page_path", "impressions", "clicks", "sum_position",
-        F.size("query_set").cast("long").alias("queries"),
-        rate_or(F.col("clicks"), F.col("impressions"), 4, 0.0).alias("ctr_percent"),
-        rate_or(F.col("sum_position"), F.col("impressions"), 2, None).alias("avg_position"),
-    )
     return (
-        out.writeStream.outputMode("update")
+        rows.groupBy("data_date", "page_path", "query").agg(*_search_sums())
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(table, SEARCH_PAGE_SCHEMA, ("data_date", "page_path"), "data_date"))
+        .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _search_sums() -> list[Column]:
+    return [F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "sum_position")]
+
+
+def _page_totals(queries: DataFrame) -> DataFrame:
+    """Page rows from one row per day, page and query; withheld queries (NULL)
+    count in the sums only."""
+    sums = queries.groupBy("data_date", "page_path").agg(*_search_sums(), F.count("query").alias("queries"))
+    return sums.withColumns({
+        "ctr_percent": rate_or(F.col("clicks"), F.col("impressions"), 4, 0.0),
+        "avg_position": rate_or(F.col("sum_position"), F.col("impressions"), 2, None),
+    })
+
+
 # --------------------------------------------------------------------------
 # Runs over everything available
 # --------------------------------------------------------------------------
