@@ -4,7 +4,9 @@ Numbers, names and units become typed placeholders. Windows of the resulting
 template are hashed and joined with those of the benchmark. Of the documents
 found, the values behind the placeholders are lined up with those of the
 question: a question asked again with new values replaces each value by one and
-the same other value, while a chance likeness of form does not.
+the same other value, while a chance likeness of form does not. A document may
+hold a question several times, each time with other values, so every occurrence
+is judged by itself.
 
 Only built-in functions are used. The windows of documents are not shuffled
 while the benchmark is small enough to broadcast, which is measured.
@@ -12,7 +14,7 @@ while the benchmark is small enough to broadcast, which is measured.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.sources.store import materialize
@@ -52,12 +54,31 @@ def windows_of(rows: DataFrame, key: str) -> DataFrame:
     return each.select(key, "at", F.xxhash64(*[F.get("template", F.col("at") + i) for i in range(WINDOW)]).alias("window"))
 
 
+def with_occurrences(pairs: DataFrame) -> DataFrame:
+    """Matching windows (`doc`, `item`, `at`, `item_at`, and `once` for a window
+    that its question has once), each with the `parts` of the document in which
+    it is judged.
+
+    These are the windows equally far from their place in the question, which
+    hold a copy without added or missing words; those up to the next place where
+    the question starts again, which hold a copy with such changes; and the whole
+    document, for a question spread over it."""
+    in_order = Window.partitionBy("doc", "item").orderBy("at", "item_at")
+    before = F.last(F.when(F.col("once"), F.col("item_at")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    again = pairs.withColumn("again", (F.col("once") & (F.col("item_at") <= before)).cast("int"))
+    numbered = again.withColumn("run", F.sum(F.coalesce("again", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = [("shift", F.col("at") - F.col("item_at")), ("run", F.col("run")), ("all", F.lit(0))]
+    each = F.array(*[F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in parts])
+    return numbered.select("doc", "item", "at", "item_at", each.alias("parts"))
+
+
 def find_questions(
     df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """A row for each document and question found in it: `doc`, `item`, the
     `share` of the question's windows found, and `consistent`, the share of its
-    values that are replaced by one value each (1 if it has none).
+    values that are replaced by one value each (1 if it has none), both of the
+    occurrence that fits best.
 
     Questions of fewer than WINDOW words can't be told from chance and are never
     found. Rows with a NULL id or text are not searched; questions without an
@@ -71,26 +92,36 @@ def find_questions(
     hits = materialize(windows_of(documents, "doc").join(F.broadcast(known) if small else known, "window", "left_semi").distinct())
     matched = hits.join(F.broadcast(asked) if small else asked, "window")
 
-    sizes = asked.groupBy("item").agg(F.count("*").alias("windows"))
+    sizes = asked.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
+    enough = F.col("n") / F.col("windows") >= MIN_SHARE
     found = matched.groupBy("doc", "item").agg(F.count_distinct("item_at").alias("n")).join(sizes, "item")
-    found = materialize(found.withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= MIN_SHARE).select("doc", "item", "share"))
+    found = materialize(found.where(enough).select("doc", "item", "windows"))
 
-    # Values of both sides, place by place, of the pairs found.
+    # Occurrences with enough windows, of the pairs found.
+    once = F.count("*").over(Window.partitionBy("item", "window")) == 1
+    places = asked.select("item", "item_at", once.alias("once"))
     pairs = matched.join(found.select("doc", "item"), ["doc", "item"]).select("doc", "item", "at", "item_at").distinct()
+    pairs = materialize(with_occurrences(pairs.join(places, ["item", "item_at"])).select("doc", "item", "at", "item_at", F.explode("parts").alias("part")))
+    parts = pairs.groupBy("doc", "item", "part").agg(F.count_distinct("item_at").alias("n")).join(found, ["doc", "item"])
+    parts = parts.where(enough).select("doc", "item", "part", (F.col("n") / F.col("windows")).alias("share"))
+
+    # Their values on both sides, place by place.
     held = texts.join(found.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", marked_words(F.col("text")).alias("words"))
 
     def values(rows: DataFrame, key: str, place: str, value: str) -> DataFrame:
         each = rows.select(key, F.posexplode("words").alias(place, value))
         return each.where(F.col(value).rlike(VALUES))
 
-    offsets = pairs.select("doc", "item", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k"), "at", "item_at")
-    lined_up = offsets.select("doc", "item", (F.col("at") + F.col("k")).alias("at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
+    judged_windows = pairs.join(parts.select("doc", "item", "part"), ["doc", "item", "part"])
+    offsets = judged_windows.select("doc", "item", "part", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k"), "at", "item_at")
+    lined_up = offsets.select("doc", "item", "part", (F.col("at") + F.col("k")).alias("at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
     slots = lined_up.join(values(items.dropDuplicates(["item"]), "item", "item_at", "asked"), ["item", "item_at"])
     slots = slots.join(values(held, "doc", "at", "found"), ["doc", "at"])
-    each = slots.groupBy("doc", "item", "asked").agg((F.min("found") == F.max("found")).cast("double").alias("one"))
-    consistent = each.groupBy("doc", "item").agg(F.avg("one").alias("consistent"))
-    judged = found.join(consistent, ["doc", "item"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
-    return judged.where(F.col("consistent") >= MIN_CONSISTENT).select("doc", "item", "share", "consistent")
+    each = slots.groupBy("doc", "item", "part", "asked").agg((F.min("found") == F.max("found")).cast("double").alias("one"))
+    consistent = each.groupBy("doc", "item", "part").agg(F.avg("one").alias("consistent"))
+    judged = parts.join(consistent, ["doc", "item", "part"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+    best = judged.where(F.col("consistent") >= MIN_CONSISTENT).groupBy("doc", "item").agg(F.max(F.struct("share", "consistent")).alias("best"))
+    return best.select("doc", "item", "best.share", "best.consistent")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -124,6 +124,18 @@ def test_benchmark_questions(spark):
     assert templates.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_question_asked_several_times_in_a_document(spark):
+    """Made-up question and values."""
+    form = "A train leaves the station with {} at {} km an hour and reaches the town after {} hours; how far did {} travel in all?"
+    asked = [form.format(name, speed, hours, name) for name, speed, hours in [("Anna", 40, 3), ("Boris", 65, 7), ("Clara", 80, 2)]]
+    longer = [text.replace("reaches the town", "after a long stop at the border finally reaches the town") for text in asked]
+    mixed = form.format("Boris", 1, 2, "Clara")
+    rows = [(1, " ".join(asked)), (2, "\n".join(asked[1:])), (3, " ".join(longer[1:])), (4, f"{mixed} {mixed}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, asked[0])], "item_id long, text string")
+    assert {r.doc_id for r in templates.contaminated_documents(docs, benchmark).collect()} == {1, 2, 3}
+
+
 def test_page_text(spark):
     article = (
         "<h1>Title &amp; more</h1><p>The first paragraph of the text is long enough to be told from a menu, and it has stop words.</p>"
