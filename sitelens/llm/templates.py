@@ -30,18 +30,32 @@ UNITS = "mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|sec|min|h|hours?|minutes?|seconds?|days?
 #: behind a mark, so `5 km` becomes `\x01n5` and `\x01ukm`.
 NUMBER = r"(?<![\p{L}\p{N}])(\p{Nd}+(?:[.,]\p{Nd}+)*)(?![\p{L}\p{N}])"
 UNIT = rf"(?i)(\x01n[\p{{Nd}}.,]+\s*)({UNITS})(?![\p{{L}}\p{{N}}])"
-NAME = r"(?<=[\p{L}\p{N},;] )(\p{Lu}[\p{Ll}]+)(?![\p{L}\p{N}])"
-MARKED = "\x01"
+CAPITALISED = r"(\p{Lu}\p{Ll}+)(?![\p{L}\p{N}])"
+NAME = rf"(?<![\p{{L}}\p{{N}}\x01]){CAPITALISED}"
+#: A name for sure; another capitalised word may only start a sentence or line.
+INNER_NAME = rf"(?<=[\p{{L}}\p{{N}},;] ){CAPITALISED}"
+MARKED, FIRST = "\x01", "\x01s"
 VALUES = "^\x01[np]"  # units may stay as they are
 
 
-def marked_words(text: Column) -> Column:
-    """Lower-case words of a text; a value is marked with its type."""
+def marked_words(text: Column, tell_first: bool = False) -> Column:
+    """Lower-case words of a text; a value is marked with its type. Every
+    capitalised word counts as a name; with `tell_first`, one that may only
+    start a sentence has a mark of its own."""
     text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), NUMBER, "\x01n$1")
-    text = F.regexp_replace(F.regexp_replace(text, UNIT, "$1 \x01u$2"), NAME, "\x01p$1")
+    text = F.regexp_replace(text, UNIT, "$1 \x01u$2")
+    if tell_first:
+        text = F.regexp_replace(F.regexp_replace(text, INNER_NAME, "\x01p$1"), NAME, f"{FIRST}$1")
+    else:
+        text = F.regexp_replace(text, NAME, "\x01p$1")
     return F.split(F.btrim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}\x01.,]|[.,](?!\p{Nd}))+", " ")), " ")
 
 
+def first_words_as(words: Column, mark: str) -> Column:
+    """The words with another mark, or none, for those that start a sentence."""
+    return F.transform(words, lambda w: F.when(w.startswith(FIRST), F.concat(F.lit(mark), F.substr(w, F.lit(len(FIRST) + 1)))).otherwise(w))
+
+
 def template_of(words: Column) -> Column:
     """The words with every value replaced by its type."""
     return F.transform(words, lambda w: F.when(w.startswith(MARKED), F.substring(w, 1, 2)).otherwise(w))
@@ -83,8 +97,11 @@ def find_questions(
     Questions of fewer than WINDOW words can't be told from chance and are never
     found. Rows with a NULL id or text are not searched; questions without an
     id or text are not looked for. Repeated rows count once."""
-    items = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), marked_words(F.col(item_text)).alias("words"))
-    asked = materialize(windows_of(items.dropDuplicates(["item"]), "item").withColumnRenamed("at", "item_at"))
+    items = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), marked_words(F.col(item_text), True).alias("words"))
+    items = items.dropDuplicates(["item"])
+    # The first word of a sentence may be a name, or stand in lower case in a document.
+    either = [items.withColumn("words", first_words_as(F.col("words"), mark)) for mark in ("\x01p", "")]
+    asked = materialize(windows_of(either[0].unionByName(either[1]), "item").withColumnRenamed("at", "item_at").distinct())
     known = asked.select("window").distinct()
     small = asked.count() <= BROADCAST_WINDOWS
     texts = df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
@@ -99,13 +116,15 @@ def find_questions(
 
     # Occurrences with enough windows, of the pairs found.
     once = F.count("*").over(Window.partitionBy("item", "window")) == 1
-    places = asked.select("item", "item_at", once.alias("once"))
+    places = asked.select("item", "item_at", once.alias("once")).groupBy("item", "item_at").agg(F.min("once").alias("once"))
     pairs = matched.join(found.select("doc", "item"), ["doc", "item"]).select("doc", "item", "at", "item_at").distinct()
     pairs = materialize(with_occurrences(pairs.join(places, ["item", "item_at"])).select("doc", "item", "at", "item_at", F.explode("parts").alias("part")))
     parts = pairs.groupBy("doc", "item", "part").agg(F.count_distinct("item_at").alias("n")).join(found, ["doc", "item"])
     parts = parts.where(enough).select("doc", "item", "part", (F.col("n") / F.col("windows")).alias("share"))
 
-    # Their values on both sides, place by place.
+    # Their values on both sides, place by place. A first word that questions
+    # also hold in lower case is no name.
+    plain = items.select(F.explode("words").alias("plain")).where(~F.col("plain").startswith(MARKED)).distinct()
     held = texts.join(found.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", marked_words(F.col("text")).alias("words"))
 
     def values(rows: DataFrame, key: str, place: str, value: str) -> DataFrame:
@@ -115,7 +134,10 @@ def find_questions(
     judged_windows = pairs.join(parts.select("doc", "item", "part"), ["doc", "item", "part"])
     offsets = judged_windows.select("doc", "item", "part", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k"), "at", "item_at")
     lined_up = offsets.select("doc", "item", "part", (F.col("at") + F.col("k")).alias("at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
-    slots = lined_up.join(values(items.dropDuplicates(["item"]), "item", "item_at", "asked"), ["item", "item_at"])
+    first = items.select("item", F.posexplode("words").alias("item_at", "word")).where(F.col("word").startswith(FIRST))
+    first = first.select("item", "item_at", F.substr("word", F.lit(len(FIRST) + 1)).alias("plain")).join(plain, "plain", "left_anti")
+    asked_values = values(items, "item", "item_at", "asked").unionByName(first.select("item", "item_at", F.concat(F.lit("\x01p"), "plain").alias("asked")))
+    slots = lined_up.join(asked_values, ["item", "item_at"])
     slots = slots.join(values(held, "doc", "at", "found"), ["doc", "at"])
     each = slots.groupBy("doc", "item", "part", "asked").agg((F.min("found") == F.max("found")).cast("double").alias("one"))
     consistent = each.groupBy("doc", "item", "part").agg(F.avg("one").alias("consistent"))

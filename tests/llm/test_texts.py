@@ -136,6 +136,19 @@ def test_benchmark_question_asked_several_times_in_a_document(spark):
     assert {r.doc_id for r in templates.contaminated_documents(docs, benchmark).collect()} == {1, 2, 3}
 
 
+def test_benchmark_question_whose_sentences_start_with_names(spark):
+    """Made-up question and values."""
+    question = "Anna has 5 red apples in a basket. Anna buys 3 more of them today. Boris then takes 2 apples from the basket. How many are left there?"
+    again = question.replace("Anna", "Clara").replace("Boris", "David").replace("5", "9")
+    lower = question.replace("How many", "how many").replace("Boris then", "Emil then")
+    docs = spark.createDataFrame([(1, again), (2, f"Text.\n{question}"), (3, lower), (4, "Anna has 5 red apples.")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert {r.doc_id for r in templates.contaminated_documents(docs, benchmark).collect()} == {1, 2, 3}
+    plain = "the number of apples that are left in the basket at the end of a day is asked. Then the basket is emptied."
+    benchmark, docs = spark.createDataFrame([(8, plain)], "item_id long, text string"), spark.createDataFrame([(5, plain.lower())], "doc_id long, text string")
+    assert templates.contaminated_documents(docs, benchmark).count() == 1
+
+
 def test_page_text(spark):
     article = (
         "<h1>Title &amp; more</h1><p>The first paragraph of the text is long enough to be told from a menu, and it has stop words.</p>"
