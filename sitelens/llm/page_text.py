@@ -2,7 +2,7 @@
 
 A page is cut into blocks at block-level tags; parts that are never article
 text (menus, forms, adverts, comments and the like, by element or by the words
-in class, id and role) are left out. The first pass decides the clear blocks
+in class, id and role) are left out, but not one that only wraps the page. The first pass decides the clear blocks
 from their length, the share of stop words and the share of linked text. The
 second gives every undecided block the label of the nearest decided block in
 the same part of the page.
@@ -37,6 +37,8 @@ LEFT_OUT_WORDS = frozenset(
     " navigation newsletter notice notification pagination popup promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements that only a part with the main text holds.
+PAGE_MARKS = frozenset(("main", "h1"))
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,40 +46,76 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass
+class Part:
+    """An element that is left out unless it turns out to wrap the page.
+    `sure` if its kind or a whole name says that it holds no article text."""
+
+    sure: bool
+
+
 @dataclass
 class Block:
     """Text between two block boundaries, and the part of the page it is in."""
 
     section: int
     in_article: bool
+    parts: tuple[Part, ...] = ()
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
     text: str = ""
 
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """True for an element that holds no article text."""
+def is_hidden(tag: str, attributes: str) -> bool:
+    return tag != "body" and bool(HIDDEN.search(attributes))
+
+
+def left_out_part(tag: str, attributes: str, in_article: bool) -> Part | None:
+    """The part that an element begins if its kind or names speak against
+    article text."""
+    if tag in ("html", "body", "main"):
+        return None
     if tag in LEFT_OUT or (tag == "header" and not in_article):
-        return True
+        return Part(tag != "form")
     if not attributes.strip():
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    names = " ".join(a or b or c for a, b, c in MARKS.findall(attributes))
-    words = {word.lower() for word in NAME_WORDS.findall(names)}
-    return not LEFT_OUT_WORDS.isdisjoint(words) or ("header" in words and not in_article)
+        return None
+    names = " ".join(a or b or c for a, b, c in MARKS.findall(attributes)).split()
+    known = LEFT_OUT_WORDS if in_article else LEFT_OUT_WORDS | {"header"}
+    words = [{word.lower() for word in NAME_WORDS.findall(name)} for name in names]
+    sure = any(some and some <= known for some in words)
+    if tag == "article":  # a comment may be one, but so is the main text
+        return Part(False) if sure else None
+    return Part(sure) if any(not known.isdisjoint(some) for some in words) else None
+
+
+def without_left_out(blocks: list[Block]) -> list[Block]:
+    """The blocks outside left-out parts. A part that holds a long block and most
+    of the text outside the surely left-out ones wraps the page and stays."""
+    held: dict[int, int] = {}
+    long, total = set(), 0
+    for block in blocks:
+        if any(part.sure for part in block.parts):
+            continue
+        total += len(block.text)
+        for part in block.parts:
+            held[id(part)] = held.get(id(part), 0) + len(block.text)
+        if block.parts and len(block.text.split()) >= MIN_WORDS and not mostly_links(block):
+            long.update(map(id, block.parts))
+    stay = {part for part in long if 2 * held[part] > total}
+    return [block for block in blocks if all(id(part) in stay for part in block.parts)]
 
 
 def blocks_of(page: str) -> list[Block]:
     """Blocks with text, in page order, without the parts left out."""
     blocks = [Block(0, False)]
-    open_tags: list[tuple[str, bool, int, bool]] = []  # tag, left out, section, in article
-    left_out, section, sections, in_article, in_link = 0, 0, 0, False, False
+    open_tags: list[tuple[str, bool, int, bool, tuple[Part, ...]]] = []  # tag, hidden; section, in article and parts around it
+    parts: tuple[Part, ...] = ()
+    hidden, section, sections, in_article, in_link = 0, 0, 0, False, False
     at, end = 0, len(page)
 
     def add(text: str) -> None:
-        if left_out or not text:
+        if hidden or not text:
             return
         text = html.unescape(text) if "&" in text else text
         blocks[-1].pieces.append(text)
@@ -104,40 +142,50 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag == "a":
             in_link = not closing
-            blocks[-1].links += in_link and not left_out
+            blocks[-1].links += in_link and not hidden
         if tag in VOID and tag != "hr":
             continue
         inline = tag in INLINE
         if closing:
             if any(t[0] == tag for t in open_tags):
                 while True:
-                    name, out, section, in_article = open_tags.pop()
-                    left_out -= out
+                    name, out, section, in_article, parts = open_tags.pop()
+                    hidden -= out
                     if name == tag:
                         break
         elif tag != "hr":
             if not inline and open_tags and open_tags[-1][0] == "p":  # a block ends an open paragraph
-                _, out, section, in_article = open_tags.pop()
-                left_out -= out
-            out = is_left_out(tag, attributes, in_article)
-            if out or not inline:
-                open_tags.append((tag, out, section, in_article))
-                left_out += out
-                if tag in ARTICLE or tag == "section" or out:
+                _, out, section, in_article, parts = open_tags.pop()
+                hidden -= out
+            if tag in PAGE_MARKS:
+                for part in parts:
+                    part.sure = False
+            out, part = is_hidden(tag, attributes), left_out_part(tag, attributes, in_article)
+            if out or part or not inline:
+                open_tags.append((tag, out, section, in_article, parts))
+                hidden += out
+                if part:
+                    parts = (*parts, part)
+                if tag in ARTICLE or tag == "section" or out or part:
                     sections += 1
                     section = sections
                 in_article = in_article or tag in ARTICLE
         if not inline:
             in_link = False
-            blocks.append(Block(section, in_article))
+        if not inline or blocks[-1].parts != parts:
+            blocks.append(Block(section, in_article, parts))
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    return [block for block in blocks if block.text]
+    return without_left_out([block for block in blocks if block.text])
+
+
+def mostly_links(block: Block) -> bool:
+    return block.links > 1 and block.linked > MAX_LINK_SHARE * len(block.text)
 
 
 def first_label(block: Block) -> bool | None:
     """True for article text, False for other text, None if unclear."""
-    if block.links > 1 and block.linked > MAX_LINK_SHARE * len(block.text):
+    if mostly_links(block):
         return False
     words = block.text.lower().split()
     stop = sum(word.strip(".,;:!?") in STOP_WORDS for word in words)

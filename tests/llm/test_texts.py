@@ -165,3 +165,19 @@ def test_page_text(spark):
     df = spark.createDataFrame([(i, "u", h, 0) for i, h in pages], "page_id long, url string, html string, text int")
     found = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(df).collect()}
     assert found == {i: (t, len(t)) for i, t in [(1, text), (2, text), (3, ""), (4, "plain"), (5, "")]}
+
+
+def test_page_text_inside_wrappers_with_telling_names():
+    """Made-up pages."""
+    text = "The first paragraph of the text is long enough to be told from a menu, and it has stop words."
+    menu = '<nav><a href="/">Home</a></nav><div class="sidebar">Side text</div>'
+    comments = f'<section id="comments">{"<p>This is one of the many comments that the readers of a page have left.</p>" * 9}</section>'
+    for start, end in [
+        ('<body class="right-sidebar">', ""),
+        ('<body><article class="post comments-open">', "</article>"),
+        ('<body><main class="banner">', "</main>"),
+        ('<form id="page">', "</form>"),
+        ('<div class="has-navbar">', "</div>"),
+        ('<div class="page social"><h1></h1>', "</div>"),
+    ]:
+        assert page_text.main_text(f"{start}{menu}<p>{text}</p>{comments}{end}<footer>End</footer>") == text, start
