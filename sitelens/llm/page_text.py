@@ -2,10 +2,12 @@
 
 A page is cut into blocks at block-level tags; parts that are never article
 text (menus, forms, adverts, comments and the like, by element or by the words
-in class, id and role) are left out, but not one that only wraps the page. The first pass decides the clear blocks
-from their length, the share of stop words and the share of linked text. The
-second gives every undecided block the label of the nearest decided block in
-the same part of the page.
+in class, id and role) are left out, but not one that only wraps the page.
+The first pass decides the clear blocks from their length, the share of stop
+words and the share of linked text. The second gives an undecided block the
+label of the nearest decided block in the same box of the page. An `article` or
+`main` element is a hint: if it holds most of the page's text, blocks inside need
+less to be kept and blocks outside need more.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from sitelens.llm.pretokens import small_batches
 
 STOP_WORDS = frozenset(word for words in COMMON_WORDS.values() for word in words)
 MIN_WORDS, MIN_STOP_SHARE, MAX_LINK_SHARE = 10, 0.2, 0.5
+#: Words that a block needs outside the element with most of the text.
+MIN_WORDS_OUTSIDE = 30
 
 #: Elements whose content is not markup, or never text to read.
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes svg math canvas object select datalist".split())
@@ -39,6 +43,9 @@ LEFT_OUT_WORDS = frozenset(
 ARTICLE = frozenset(("article", "main"))
 #: Elements that only a part with the main text holds.
 PAGE_MARKS = frozenset(("main", "h1"))
+HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
+#: Elements within a text; all other blocks are boxes with a text of their own.
+TEXT_PARTS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption hr".split())
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -61,6 +68,8 @@ class Block:
     section: int
     in_article: bool
     parts: tuple[Part, ...] = ()
+    box: int = 0
+    heading: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
@@ -109,7 +118,8 @@ def without_left_out(blocks: list[Block]) -> list[Block]:
 def blocks_of(page: str) -> list[Block]:
     """Blocks with text, in page order, without the parts left out."""
     blocks = [Block(0, False)]
-    open_tags: list[tuple[str, bool, int, bool, tuple[Part, ...]]] = []  # tag, hidden; section, in article and parts around it
+    open_tags: list[tuple[str, bool, int, bool, tuple[Part, ...], int]] = []  # tag, hidden; section, in article, parts and box around it
+    box = boxes = 0
     parts: tuple[Part, ...] = ()
     hidden, section, sections, in_article, in_link = 0, 0, 0, False, False
     at, end = 0, len(page)
@@ -149,31 +159,34 @@ def blocks_of(page: str) -> list[Block]:
         if closing:
             if any(t[0] == tag for t in open_tags):
                 while True:
-                    name, out, section, in_article, parts = open_tags.pop()
+                    name, out, section, in_article, parts, box = open_tags.pop()
                     hidden -= out
                     if name == tag:
                         break
         elif tag != "hr":
             if not inline and open_tags and open_tags[-1][0] == "p":  # a block ends an open paragraph
-                _, out, section, in_article, parts = open_tags.pop()
+                _, out, section, in_article, parts, box = open_tags.pop()
                 hidden -= out
             if tag in PAGE_MARKS:
                 for part in parts:
                     part.sure = False
             out, part = is_hidden(tag, attributes), left_out_part(tag, attributes, in_article)
             if out or part or not inline:
-                open_tags.append((tag, out, section, in_article, parts))
+                open_tags.append((tag, out, section, in_article, parts, box))
                 hidden += out
                 if part:
                     parts = (*parts, part)
                 if tag in ARTICLE or tag == "section" or out or part:
                     sections += 1
                     section = sections
+                if not inline and tag not in TEXT_PARTS:
+                    boxes += 1
+                    box = boxes
                 in_article = in_article or tag in ARTICLE
         if not inline:
             in_link = False
         if not inline or blocks[-1].parts != parts:
-            blocks.append(Block(section, in_article, parts))
+            blocks.append(Block(section, in_article, parts, box, tag in HEADINGS and not closing))
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
     return without_left_out([block for block in blocks if block.text])
@@ -183,39 +196,85 @@ def mostly_links(block: Block) -> bool:
     return block.links > 1 and block.linked > MAX_LINK_SHARE * len(block.text)
 
 
-def first_label(block: Block) -> bool | None:
-    """True for article text, False for other text, None if unclear."""
-    if mostly_links(block):
-        return False
+def stop_share(block: Block) -> float | None:
+    """Share of stop words; None for a short block."""
     words = block.text.lower().split()
-    stop = sum(word.strip(".,;:!?") in STOP_WORDS for word in words)
-    return True if len(words) >= MIN_WORDS and stop >= MIN_STOP_SHARE * len(words) else None
+    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words) if len(words) >= MIN_WORDS else None
+
+
+def first_labels(blocks: list[Block]) -> tuple[list[bool | None], bool]:
+    """For each block True for article text, False for other text and None if
+    unclear; and whether `article` and `main` elements hold most of the text."""
+    linked = [mostly_links(block) for block in blocks]
+    shares = [None if link else stop_share(block) for block, link in zip(blocks, linked)]
+    sizes = [0 if share is None else len(block.text) for block, share in zip(blocks, shares)]
+    # Stop words tell nothing about a page whose language is not among the known ones.
+    known = 2 * sum(size for size, share in zip(sizes, shares) if size and share >= MIN_STOP_SHARE) >= sum(sizes)
+    if any(sizes):
+        hinted = 2 * sum(size for size, block in zip(sizes, blocks) if block.in_article) > sum(sizes)
+    else:
+        hinted = any(block.in_article for block in blocks)
+
+    def label(block: Block, link: bool, share: float | None) -> bool | None:
+        if link:
+            return False
+        if hinted and block.in_article:
+            return True if share is not None and share >= MIN_STOP_SHARE else None
+        if hinted:
+            return share is not None and (share >= MIN_STOP_SHARE or not known) and len(block.text.split()) >= MIN_WORDS_OUTSIDE
+        if share is None:
+            return False if block.linked > MAX_LINK_SHARE * len(block.text) and not block.heading else None
+        return True if not known or share >= MIN_STOP_SHARE else None
+
+    return [label(*each) for each in zip(blocks, linked, shares)], hinted
+
+
+def nearest_labels(labels: list[bool | None], places: list[int]) -> dict[int, bool]:
+    """The label of the nearest decided block for each of the places."""
+    nearest: dict[int, tuple[int, bool]] = {}
+    for order in (range(len(places)), range(len(places) - 1, -1, -1)):
+        last = None
+        for k in order:
+            label = labels[places[k]]
+            if label is not None:
+                last = k, label
+            if last is not None:
+                near = abs(k - last[0]), not last[1]
+                nearest[places[k]] = min(nearest.get(places[k], near), near)  # on a tie, article text
+    return {place: not other for place, (_, other) in nearest.items()}
 
 
 def main_text(page: str | None) -> str:
     """The article text of a page: blocks joined by one space."""
     blocks = blocks_of(page or "")
-    if any(block.in_article for block in blocks):
-        blocks = [block for block in blocks if block.in_article]
-    labels = [first_label(block) for block in blocks]
-    kept = []
-    by_section: dict[int, list[int]] = {}
+    labels, hinted = first_labels(blocks)
+    groups: dict[tuple[bool, int], list[int]] = {}
     for i, block in enumerate(blocks):
-        by_section.setdefault(block.section, []).append(i)
-    for places in by_section.values():
-        # Distance to the nearest decided block before and after each block.
-        nearest: dict[int, tuple[int, bool]] = {}
-        for order in (range(len(places)), range(len(places) - 1, -1, -1)):
-            last = None
-            for k in order:
-                label = labels[places[k]]
-                if label is not None:
-                    last = k, label
-                if last is not None:
-                    near = abs(k - last[0]), not last[1]
-                    nearest[k] = min(nearest.get(k, near), near)  # on a tie, article text
-        kept += [places[k] for k in range(len(places)) if k not in nearest or not nearest[k][1]]
-    return " ".join(blocks[i].text for i in sorted(kept))
+        inside = hinted and block.in_article
+        groups.setdefault((inside, block.section if inside else block.box), []).append(i)
+    near: dict[int, bool] = {}
+    for places in groups.values():
+        near |= nearest_labels(labels, places)
+    # In a box without a decided block, short blocks are text between two texts,
+    # or as the heading of one. Long ones have too few stop words.
+    before, after, last = [False] * len(blocks), [False] * len(blocks), False
+    for i, label in enumerate(labels):
+        before[i] = last
+        last = last if label is None else label
+    last = False
+    for i in range(len(blocks) - 1, -1, -1):
+        after[i] = last
+        last = last if labels[i] is None else labels[i]
+    no_text = True not in labels
+
+    def keep(i: int) -> bool:
+        if i in near:
+            return near[i]
+        if no_text or (hinted and blocks[i].in_article):
+            return True
+        return after[i] and (before[i] or blocks[i].heading) and len(blocks[i].text.split()) < MIN_WORDS
+
+    return " ".join(block.text for i, block in enumerate(blocks) if keep(i))
 
 
 def extract_text(df: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -181,3 +181,18 @@ def test_page_text_inside_wrappers_with_telling_names():
         ('<div class="page social"><h1></h1>', "</div>"),
     ]:
         assert page_text.main_text(f"{start}{menu}<p>{text}</p>{comments}{end}<footer>End</footer>") == text, start
+
+
+def test_page_text_by_blocks():
+    """Made-up pages."""
+    first = "The first paragraph of the text is long enough to be told from a menu, and it has stop words."
+    second = "It is followed by a second one that says more about the subject of the page and ends with a list."
+    text = f"<h1>Title</h1><p>{first}</p><p>{second}</p><ul><li>One</li><li>Two</li></ul>"
+    expected = f"Title {first} {second} One Two"
+    teaser = '<article><h3>Next story</h3><p>Five words tell of it.</p><a href="/next">Read more</a></article>'
+    notice, codes = "<div>Prices without tax</div>", f"<div>{'AB12 CD34 EF56 ' * 5}</div>"
+    assert page_text.main_text(f"<body>{notice}<div>{text}</div>{codes}{notice}") == expected
+    assert page_text.main_text(f"<body><div>{text}</div>{teaser}") == expected
+    assert page_text.main_text(f"<body>{notice}<article>{text}</article>{codes}{notice}") == expected
+    polish = "Dzisiaj rano poszliśmy całą rodziną na długi spacer brzegiem rzeki, potem wróciliśmy do domu."
+    assert page_text.main_text(f"<body>{notice}<div><p>{polish}</p></div>{notice}") == polish
