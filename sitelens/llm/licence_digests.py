@@ -10,6 +10,9 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,31 @@ _ISC_WARRANTY = (
 )
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
-#: Full texts of short licences.
+_BSD_CONDITIONS = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation"
+    " and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"
+    " without specific prior written permission.",
+]
+_BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,'
+    " THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR"
+    " CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,"
+    " PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF"
+    " LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS"
+    " SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _bsd(conditions: int, mark: str = "{}. ") -> str:
+    """The text with that many conditions, each after its number or a sign."""
+    terms = "\n".join(mark.format(i) + text for i, text in enumerate(_BSD_CONDITIONS[:conditions], 1))
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    return f"{start}\n{terms}\n{_BSD_WARRANTY}"
+
+
+#: Full texts of short licences, each after its title.
 LICENCE_TEXTS = [
     (
         "MIT",
@@ -42,8 +69,32 @@ LICENCE_TEXTS = [
     ("MIT-0", f"MIT No Attribution\n{_MIT_GRANT}.\n{_MIT_WARRANTY}"),
     ("ISC", f"ISC License\n{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
     ("0BSD", f"BSD Zero Clause License\n{_ISC_GRANT}.\n{_ISC_WARRANTY}"),
+    *[(f"BSD-{n}-Clause", f"BSD {n}-Clause License\n{_bsd(n, mark)}") for n in (2, 3) for mark in ("{}. ", "* ")],
 ]
 
+#: Other titles under which the short licences stand.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "MIT License (Expat)", "Expat License", "MIT"],
+    "MIT-0": ["MIT-0", "MIT-0 License", "MIT No Attribution License"],
+    "ISC": ["ISC", "The ISC License (ISC)"],
+    "0BSD": ["0BSD", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD License", "Simplified BSD License", "2-Clause BSD License", "The BSD 2-Clause License (BSD-2-Clause)", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": [
+        "BSD License", "New BSD License", "Modified BSD License", "3-Clause BSD License", "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License',
+    ],
+}
+#: Words that differ between usual copies of one text.
+OTHER_WORDS = {
+    "BSD-2-Clause": [("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")],
+    "BSD-3-Clause": [("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"), ("the copyright holder nor", "the copyright owner nor")],
+    "Apache-2.0": [("http://", "https://"), ("Copyright [yyyy] [name of copyright owner]", ""), ("[yyyy]", "{yyyy}")],
+    "MPL-2.0": [("http://", "https://")],
+    "GPL-2.0": [("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")],
+    "GPL-3.0": [("https://", "http://")],
+}
+#: Where the terms end and advice on using them starts; many copies stop there.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Names by which notices call a licence.
 LICENCE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
@@ -79,10 +130,35 @@ def canonical(text: Column) -> Column:
     return F.btrim(text)
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """Licence ids and full texts of the long licences, stored beside the code."""
+    files = sorted(resources.files("sitelens.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Every usual form of the full texts: with each title or none, with and
+    without a line on reserved rights, other words and the advice at the end."""
+    found = []
+    for key, text in LICENCE_TEXTS:
+        title, body = text.split("\n", 1)
+        found += [(key, f"{start}\n{rights}\n{body}") for start in [title, "", *TITLES[key]] for rights in ("", "All rights reserved.")]
+    for key, text in long_texts():
+        first = re.match(r"\s*(?:[^\n]+\n)+", text)  # the title's lines
+        found += [(key, text), (key, text[first.end() :])]
+        if END_OF_TERMS in text:
+            terms = text[: text.index(END_OF_TERMS)]
+            found += [(key, part) for whole in (terms, terms[first.end() :]) for part in (whole, whole + END_OF_TERMS)]
+    for key, changes in OTHER_WORDS.items():
+        for old, new in changes:
+            found += [(k, text.replace(old, new)) for k, text in found if k == key and old in text]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """Licence ids and the texts and notices known for them."""
     notices = [(key, form.format(name)) for key, names in LICENCE_NAMES.items() for name in [*names, key] for form in NOTICES]
-    return spark.createDataFrame(LICENCE_TEXTS + notices, "licence string, text string")
+    return spark.createDataFrame(full_texts() + notices, "licence string, text string")
 
 
 def find_licences(df: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -111,6 +111,26 @@ def test_licences(spark):
     assert sorted((r.doc, r.licence, r.whole, r.lines) for r in found) == [(1, "MIT", True, 0), (2, "MIT", False, 1), (3, "Apache-2.0", False, 1)]
 
 
+def test_full_licence_texts(spark):
+    """Whole texts with usual titles, copyright lines and endings."""
+    short, long = dict(licence_digests.LICENCE_TEXTS), dict(licence_digests.long_texts())
+    body = {key: text.split("\n", 1)[1] for key, text in short.items()}
+    owner = "Copyright (c) 2020, A. Person\n"
+    texts = [
+        ("MIT", owner + body["MIT"]),
+        ("MIT", f"The MIT License (MIT)\n\n{owner}\n{body['MIT']}"),
+        ("BSD-2-Clause", f"BSD 2-Clause License\n\n{owner}All rights reserved.\n\n{body['BSD-2-Clause']}"),
+        ("BSD-3-Clause", owner + body["BSD-3-Clause"]),
+        ("Apache-2.0", long["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+        ("Apache-2.0", long["Apache-2.0"].split("   APPENDIX")[0]),
+        *long.items(),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc, r.licence) for r in licence_digests.find_licences(df).where("whole").collect()}
+    assert found == {(i, key) for i, (key, _) in enumerate(texts)}
+    assert {"Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0"} <= long.keys()
+
+
 def test_benchmark_questions(spark):
     question = "A train leaves the station with Anna at 40 km an hour and reaches the town after 3 hours; how far did Anna travel in all?"
     again = question.replace("Anna", "Boris").replace("40", "65").replace("3 hours", "7 hours")
