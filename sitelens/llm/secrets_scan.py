@@ -5,8 +5,8 @@ hexadecimal strings. Other long strings go through a battery of tests for their
 encoding (the smallest usual alphabet that holds them): chi-squared uniformity
 over the alphabet, runs above and below its middle, and serial correlation. A
 string is reported if no test finds it less than random and ordinary text of
-its length would hardly be as even. The last is a p-value that falls with
-length; the Benjamini-Hochberg rule over all candidates of a document bounds
+its length would hardly be as even or, for hexadecimal digits, hold no other
+letters. The last is a p-value that falls with length; the Benjamini-Hochberg rule over all candidates of a document bounds
 the share of false reports.
 """
 
@@ -47,6 +47,8 @@ PLACES = [{c: i for i, c in enumerate(alphabet)} for alphabet in ALPHABETS]
 
 #: Chance that two letters of ordinary text are equal.
 TEXT_EVENNESS = 0.065
+#: Chance that a letter of ordinary text is one of a to f.
+TEXT_HEX_LETTERS = 0.32
 #: Level below which a test finds a string less than random, and the bound on
 #: the share of false reports.
 NOT_RANDOM, FALSE_REPORTS = 0.001, 0.01
@@ -89,6 +91,8 @@ def text_chance(found: str) -> float:
 
     if min(uneven, in_runs, correlated) < NOT_RANDOM / 3:
         return 1.0
+    if size == 16:  # text is about as even over so few letters; numbers hold any digits
+        return TEXT_HEX_LETTERS ** sum(c.isalpha() for c in found)
     extra = n * max(size * TEXT_EVENNESS - 1, 0)
     return tail((free + extra - chi) / math.sqrt(2 * (free + 2 * extra)))
 

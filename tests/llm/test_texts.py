@@ -90,6 +90,16 @@ def test_random_strings_are_told_from_long_words():
     assert not any(secrets_scan.find_secrets(w) for w in words)
 
 
+def test_random_hexadecimal_strings():
+    """All keys here are made up for the test."""
+    draw = random.Random(5)
+    for digits, length, least in [("0123456789ABCDEF", 32, 190), ("0123456789ABCDEF", 40, 190), ("0123456789ABCDEF", 64, 190), ("0123456789abcdef", 22, 170)]:
+        keys = ["".join(draw.choices(digits, k=length)) for _ in range(200)]
+        assert sum(secrets_scan.find_secrets(f"key {key} end") == [("random", 4, 4 + length)] for key in keys) >= least, length
+    numbers = ["".join(draw.choices("0123456789", k=22)) + "A" for _ in range(200)]
+    assert not any(secrets_scan.find_secrets(number) for number in numbers)
+
+
 def test_secret_columns(spark):
     df = spark.createDataFrame([(1, "secret=abcdef", 5), (2, None, 5)], "doc_id long, text string, spans int")
     rows = {r.doc_id: r for r in secrets_scan.document_secrets(df).collect()}
