@@ -2,7 +2,9 @@
 
 Every document gets two histograms: its characters by class, and its words by
 the language and rank of frequent function words. References are the mean
-histograms of all documents of each known language. A document is rejected if
+histograms of all documents of each known language. For other languages with
+enough documents, the frequent words are taken from these; documents of a
+language without a reference are not judged by words. A document is rejected if
 its Jensen-Shannon distance from the nearest reference is too large; histograms
 of very few words say little and are not judged.
 
@@ -12,7 +14,7 @@ stored before references are formed, so texts are read once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.common_words import COMMON_WORDS
@@ -23,6 +25,9 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 #: Largest distances (0 to 1) from the nearest reference, and the number of
 #: words from which the word histogram is judged.
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE, MIN_JUDGED_WORDS = 0.3, 0.2, 50
+#: Documents that a language needs for a reference of its own, and the number of
+#: its most frequent words, of which the first ones form the top bin.
+MIN_DOCUMENTS, FREQUENT_WORDS, TOP_WORDS = 20, 25, 8
 
 #: Character classes beside lower-case and other characters of words.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,;:!?'\"()-]"}
@@ -41,12 +46,41 @@ def word_bins() -> dict[str, list[str]]:
 
 
 WORD_BINS = word_bins()
+#: Frequent words of the document's own language, if it is not a known one.
+OWN_BINS = ["own_top", "own_next"]
+
+
+def frequent_words(df: DataFrame, text_column: str, lang_column: str) -> DataFrame | None:
+    """For each language (`lang`) that is not a known one and has enough
+    documents, its most frequent words `top` and `next`; None if there is none."""
+    lang = F.col(lang_column)
+    unknown = df.where(lang.isNotNull() & ~lang.isin(list(COMMON_WORDS))).select(lang.alias("lang"), F.col(text_column).cast("string").alias("text"))
+    languages = materialize(unknown.groupBy("lang").count().where(F.col("count") >= MIN_DOCUMENTS).select("lang"))
+    if languages.isEmpty():
+        return None
+    texts = unknown.join(F.broadcast(languages), "lang", "left_semi")
+    counts = texts.select("lang", F.explode(words_of(F.lower(F.coalesce("text", F.lit(""))))).alias("word")).where(F.col("word").rlike(r"^\p{L}+$")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= FREQUENT_WORDS)
+    top = F.col("rank") <= TOP_WORDS
+    return materialize(ranked.groupBy("lang").agg(F.collect_list(F.when(top, F.col("word"))).alias("top"), F.collect_list(F.when(~top, F.col("word"))).alias("next")))
+
+
+def number_among(frequent: Column) -> Column:
+    """How many of a row's `words` are in a list; 0 without a list."""
+    return F.when(frequent.isNull(), 0).otherwise(F.size(F.filter("words", lambda word: F.array_contains(frequent, F.lower(word)))))
 
 
 def text_counts(df: DataFrame, id_column: str, text_column: str, lang_column: str) -> DataFrame:
     """Counts and histograms, one row for each input row."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = df.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), text.alias("text"), words_of(text).alias("words"))
+    frequent = frequent_words(df, text_column, lang_column)
+    if frequent is None:
+        own = [F.lit(0).cast("long").alias(name) for name in OWN_BINS]
+    else:
+        rows = rows.join(F.broadcast(frequent), "lang", "left")
+        own = [number_among(F.col(words)).cast("long").alias(name) for name, words in zip(OWN_BINS, ("top", "next"))]
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     counted = rows.select(
         F.monotonically_increasing_id().alias("row"),
@@ -58,6 +92,7 @@ def text_counts(df: DataFrame, id_column: str, text_column: str, lang_column: st
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         words_in_repeats(eight_word_hashes(F.col("words"))).cast("long").alias("n_repeat_words"),
         *[F.regexp_count("text", F.lit(form)).cast("long").alias(f"c_{name}") for name, form in CLASSES.items()],
+        *own,
         "words",
     )
     keys = [c for c in counted.columns if c != "words"]
@@ -70,13 +105,15 @@ def shares(bins: list[Column], total: Column) -> list[Column]:
     return [F.greatest(b, F.lit(0)) / F.greatest(total, F.lit(1)) for b in bins]
 
 
-def distance(own: list[Column], reference: list[float]) -> Column:
+def distance(own: list[Column], reference: list[float] | list[Column]) -> Column:
     """Jensen-Shannon distance of two histograms, from 0 to 1."""
 
-    def part(p: Column, q: float) -> Column:
-        middle = (p + F.lit(q)) / 2
-        left = F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-        return left + (F.lit(q) * F.log2(F.lit(q) / middle) if q > 0 else F.lit(0.0))
+    def half(p: Column, middle: Column) -> Column:
+        return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
+
+    def part(p: Column, q: float | Column) -> Column:
+        q = q if isinstance(q, Column) else F.lit(q)
+        return half(p, (p + q) / 2) + half(q, (p + q) / 2)
 
     return F.sqrt(F.greatest(sum(map(part, own, reference), F.lit(0.0)) / 2, F.lit(0.0)))
 
@@ -86,8 +123,8 @@ def judge_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     `n_symbols`, `n_dup_lines`, `n_repeat_words`), `base_failed`, the distances
     `character_distance` and `word_distance`, and `kept`.
 
-    NULL and empty texts have no words and are rejected. Without any document
-    of a known language there is no reference, and distances are 0. Rows with a
+    NULL and empty texts have no words and are rejected. Without a reference
+    for a document, its distance is 0. Rows with a
     NULL or repeated id are judged like any other."""
     counts = materialize(text_counts(df, id_column, text_column, lang_column).withColumn(
         "c_rest", F.col("word_chars") - F.col("c_upper") - F.col("c_digit") - F.col("c_stop") - F.col("n_symbols")
@@ -103,10 +140,22 @@ def judge_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
         found = [distance(own, r[start : start + len(own)]) for r in references]
         return F.least(*found) if len(found) > 1 else (found or [F.lit(0.0)])[0]
 
+    # Documents of other languages are compared with their own language.
+    own_words = shares([*map(F.col, OWN_BINS), F.col("n_words") - F.col("own_top") - F.col("own_next")], F.col("n_words"))
+    known = F.coalesce(F.col("lang").isin(list(COMMON_WORDS)), F.lit(False))
+    others = counts.where(~known & (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("own_top") > 0)).groupBy("lang")
+    others = others.agg(*[F.avg(share).alias(f"r{i}") for i, share in enumerate(characters + own_words)], F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    counts = counts.join(F.broadcast(others), "lang", "left")  # one row for each language
+    reference = [F.col(f"r{i}") for i in range(len(characters + own_words))]
+    has_own = F.col("n").isNotNull()
+    own_characters = distance(characters, reference[: len(characters)])
+    character_distance = F.when(has_own, F.least(nearest(characters, 0), own_characters) if references else own_characters).otherwise(nearest(characters, 0))
+    word_distance = F.when(known, nearest(words, len(characters))).when(has_own, distance(own_words, reference[len(characters) :])).otherwise(0.0)
+
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = counts.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        nearest(characters, 0).alias("character_distance"), nearest(words, len(characters)).alias("word_distance"),
+        character_distance.alias("character_distance"), word_distance.alias("word_distance"),
     )
     few = F.col("n_words") < MIN_JUDGED_WORDS
     near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (few | (F.col("word_distance") <= MAX_WORD_DISTANCE))

@@ -46,6 +46,20 @@ def test_quality_rejects_symbols_and_keeps_prose(spark):
     assert {r.quality: r.right >= 0.95 for r in right} == {0: True, 1: True}
 
 
+def test_quality_keeps_prose_of_other_languages(spark):
+    """Made-up texts: frequent words of a language among random ones."""
+    draw = random.Random(6)
+
+    def text(frequent, share=0.35):
+        return " ".join(draw.choice(frequent) if draw.random() < share else "".join(draw.choices("abcdefghij", k=7)) for _ in range(120))
+
+    english, polish, finnish = "the of and to a in is that".split(), "i w na się nie z do że".split(), "ja on ei se että oli hän mutta".split()
+    rows = [(i, text(english), "en") for i in range(30)] + [(i, text(polish), "pl") for i in range(100, 130)]
+    rows += [(200, text(finnish), "fi"), (201, text(finnish), None), (300, text(polish, 0), "pl"), (301, text(english, 0), "en")]
+    judged = text_divergence.document_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {300, 301}
+
+
 def test_languages_of_held_out_documents(spark):
     docs = documents(spark)
     found = language_mixture.document_languages(docs).join(docs.select("doc_id", "lang"), "doc_id")
