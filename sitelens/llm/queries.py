@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.llm import language_mixture, licence_digests, line_dedup, merge_replay, page_text, secrets_scan, shingle_join, templates, text_divergence, token_counts
+from sitelens.llm import language_mixture, licence_digests, line_dedup, merge_replay, mixing, page_text, secrets_scan, shingle_join, templates, text_divergence, token_counts
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the lines that others repeat."""
     return line_dedup.document_lines(read_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of each document."""
+    return mixing.document_shares(read_table(spark, source_dir, "documents"))
