@@ -22,12 +22,13 @@ from sitelens.operators import events as ev
 from sitelens.operators import identity as ident
 from sitelens.operators import models as md
 from sitelens.operators import pages as pg
+from sitelens.operators import related
 from sitelens.operators import report as rp
 from sitelens.operators import search as sr
 from sitelens.operators import sessions as ss
 from sitelens.operators import traffic as tr
 from sitelens.operators import users as us
-from sitelens.plans import cli, quality
+from sitelens.plans import cli, event_store, quality
 from sitelens.plans import tables as tb
 from sitelens.plans.published import publish_report
 from sitelens.sources import readers, store
@@ -394,12 +395,15 @@ def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh yesterday (UTC) on tables built from the shards before it."""
-    day = tb.yesterday_utc()
+    """Refresh the latest day with both sources on tables built from the days
+    before it."""
     tables = _fresh_tables(spark, "nightly")
-    tb.full_rebuild(spark, source_dir, tables, last_day=day - dt.timedelta(days=1),
-                    view_name=None, search_before=day)
-    return tb.nightly_refresh(spark, source_dir, tables, day)
+    days = _latest_common_day(spark, source_dir)
+    if not days:
+        return tb.full_rebuild(spark, source_dir, tables, view_name=None)
+    tb.full_rebuild(spark, source_dir, tables, last_day=days[0] - dt.timedelta(days=1),
+                    view_name=None, search_before=days[0])
+    return tb.nightly_refresh(spark, source_dir, tables, days[0])
 
 
 def backfill_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -485,6 +489,20 @@ def lasting_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.newSession().table("site_report")
 
 
+def expire_inactive_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete visitors not seen for 60 days from stored events and visitor rows."""
+    tables = _fresh_tables(spark, "expiry")
+    events = _events(spark, source_dir)
+    event_store.store_events(events, tables)
+    store.replace_table(us.daily_user_metrics(events), tables.users)
+    return event_store.expire_visitors(spark, tables)
+
+
+def also_viewed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each site page the ten pages most strongly seen in the same sessions."""
+    return related.also_viewed_pages(_events(spark, source_dir))
+
+
 def run_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Command entry point in rebuild mode over all shards."""
     return cli.run(spark, "rebuild", source_dir, new_work_dir(spark, "run"))

@@ -3,9 +3,9 @@
 * `full_rebuild` replaces both tables from raw data and publishes the report.
 * `refresh_day` recomputes one day under refresh rules and upserts it into
   both tables, touching no other day. Every step stages its result inside the
-  table's `_staging` folder before the next step reads it, and a stopped run
-  resumes from the steps it finished, so a rerun or restart ends in the same
-  tables.
+  table's `_staging` folder before the next step reads it. The next job first
+  completes a table write that was stopped midway, then works from current
+  data, so a rerun or restart ends in the same tables.
 * `backfill_days` runs `refresh_day` for each day of a range and records
   finished days, so a restart continues at the first unfinished one.
 * `refresh_completed_exports` refreshes the days whose search export was
@@ -27,10 +27,11 @@ from sitelens.operators.report import report_view
 from sitelens.operators.traffic import URL_NAMESPACE
 from sitelens.operators.users import daily_user_metrics
 from sitelens.sources import readers, store
-from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE, USER_KEY, USER_TABLE
+from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE, USER_KEY, USER_TABLE, WEB_EVENTS
 
 USER_TABLE_NAME = "daily_user_metrics"
 PAGE_TABLE_NAME = "daily_page_metrics"
+EVENT_TABLE_NAME = "stored_events"
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,17 @@ class TableLocations:
     def pages(self) -> str:
         return f"{self.root.rstrip('/')}/{PAGE_TABLE_NAME}"
 
+    @property
+    def events(self) -> str:
+        return f"{self.root.rstrip('/')}/{EVENT_TABLE_NAME}"
+
     @property
     def progress(self) -> str:
         return f"{self.root.rstrip('/')}/_progress"
 
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        return store.read_table(spark, self.events, WEB_EVENTS)
+
     def read_users(self, spark: SparkSession) -> DataFrame:
         return store.read_table(spark, self.users, USER_TABLE)
 
@@ -333,18 +341,16 @@ def normalize_stored_rates(spark: SparkSession, tables: TableLocations) -> DataF
     holding a row whose rates change. Returns the stored page table."""
     from sitelens.operators.report import fraction_rates, normalize_rate_units
 
+    store.finish_merges(spark, tables.pages, PAGE_TABLE)
     pages = tables.read_pages(spark)
     changes = F.lit(False)
     for name, rate in fraction_rates().items():
         changes = changes | ~F.col(name).eqNullSafe(rate)
     days = [r[0] for r in pages.where(changes).select("date_ymd").distinct().collect()]
     if days:
-        stage = f"{tables.pages}/_staging/normalize-{uuid.uuid4().hex[:12]}"
-        staged = store.stage(normalize_rate_units(pages.where(F.col("date_ymd").isin(days))), stage)
-        (
-            staged.select(*[f.name for f in PAGE_TABLE.fields])
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(store.PARTITION_COLUMN).parquet(tables.pages)
-        )
-        store.remove_own_folder(spark, stage)
+        label = f"rates_{uuid.uuid4().hex[:12]}"
+        merged = store.staging_path(tables.pages, "merged", label)
+        store.stage(normalize_rate_units(pages.where(F.col("date_ymd").isin(days))), merged)
+        store.apply_merged(spark, merged, tables.pages, PAGE_TABLE)
+        store.remove_own_folder(spark, f"{tables.pages}/_staging/{store.PARTITION_COLUMN}={label}")
     return tables.read_pages(spark)

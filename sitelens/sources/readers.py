@@ -18,8 +18,10 @@ from sitelens.functions.dates import shard_date
 from sitelens.sources import schemas, store
 
 #: Name of a folder or file that holds one day: `20260105`, `2026-01-05`,
-#: `event_date=20260105` or `20260105.parquet`.
-DAY_NAME = re.compile(r"(?:\w+=)?(\d{4}-?\d{2}-?\d{2})(?:\.parquet)?")
+#: `event_date=20260105`, `events_20260105` or any of them with `.parquet`.
+DAY_NAME = re.compile(r"(?:\w+=|events_)?(\d{4}-?\d{2}-?\d{2})(?:\.parquet)?")
+#: Daily event shards and those of other families, such as `events_intraday_20260105`.
+SHARD_PREFIX = "events_"
 
 
 def load_parquet(spark: SparkSession, path: str, schema, first_day=None, last_day=None) -> DataFrame:
@@ -29,19 +31,23 @@ def load_parquet(spark: SparkSession, path: str, schema, first_day=None, last_da
     shard) is read with partition discovery, so filters on that column prune
     whole folders; a folder of plain sub-folders or files is read
     recursively. If all names in the folder are days, those outside the
-    inclusive range are neither listed nor opened.
+    inclusive range are neither listed nor opened. Shards named `events_` and
+    anything but a day belong to other families and are never read.
     """
     reader = spark.read.schema(schema)
     if path.endswith(".parquet"):
         return reader.parquet(path)
-    names = [n for n in store.list_names(spark, path) if not n.startswith(("_", "."))]
+    listed = [n for n in store.list_names(spark, path) if not n.startswith(("_", "."))]
+    names = [n for n in listed if not n.startswith(SHARD_PREFIX) or DAY_NAME.fullmatch(n)]
     if any("=" in n for n in names):
         reader = reader.option("basePath", path)
     else:
         reader = reader.option("recursiveFileLookup", "true")
     days = {n: found[1].replace("-", "") for n in names if (found := DAY_NAME.fullmatch(n))}
-    if (first_day is None and last_day is None) or len(days) < len(names):
+    if len(names) == len(listed) and ((first_day is None and last_day is None) or len(days) < len(names)):
         return reader.parquet(path)
+    if len(days) < len(names):  # shards beside files of no given day
+        return reader.parquet(*[f"{path}/{n}" for n in names])
     first, last = (str(day).replace("-", "") if day is not None else None for day in (first_day, last_day))
     wanted = [f"{path}/{n}" for n, day in days.items() if (first is None or day >= first) and (last is None or day <= last)]
     return reader.parquet(*wanted) if wanted else spark.createDataFrame([], schema)

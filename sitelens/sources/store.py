@@ -10,8 +10,9 @@ Three write patterns are supported:
   other days' files are never touched.
 * staged results: an intermediate result is written under the table's own
   `_staging` folder (which readers ignore and a rebuild replaces) and read
-  back, so each later step starts from stored data instead of recomputing,
-  and a stopped run resumes from what it already staged.
+  back, so each later step starts from stored data instead of recomputing.
+  Whole days are staged before they replace stored ones; every job that
+  changes a table first completes such a write that was stopped midway.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 PARTITION_COLUMN = "date_ymd"
 _DONE = "_SUCCESS"
+_APPLIED = "_APPLIED"
 
 
 # --------------------------------------------------------------------------
@@ -200,14 +202,28 @@ def _replace_days(merged: DataFrame, table_path: str, schema: T.StructType, part
     )
 
 
+def empty_days(spark: SparkSession, table_path: str, schema: T.StructType, days: list, partition_column: str = PARTITION_COLUMN) -> None:
+    """Leave the given days of a table without rows. Replacing days by their new
+    rows alone would keep the old ones of a day that has no new rows."""
+    columns = T.StructType([f for f in schema.fields if f.name != partition_column])
+    for day in days:
+        spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{partition_column}={day}")
+
+
+def apply_merged(spark: SparkSession, merged: str, table_path: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN) -> None:
+    """Write staged whole days into a table and mark the stage, so that it never
+    overwrites what later jobs change."""
+    _replace_days(spark.read.schema(schema).parquet(merged), table_path, schema, partition_column)
+    touch(spark, f"{merged}/{_APPLIED}")
+
+
 def finish_merges(spark: SparkSession, table_path: str, schema: T.StructType, partition_column: str = PARTITION_COLUMN) -> None:
     """Apply merged days that a stopped run staged completely, so that no day
     stays partly replaced. Each is applied once and marked."""
     for name in list_names(spark, f"{table_path}/_staging"):
         merged = f"{table_path}/_staging/{name}/merged"
-        if is_complete(spark, merged) and not path_exists(spark, f"{merged}/_APPLIED"):
-            _replace_days(spark.read.schema(schema).parquet(merged), table_path, schema, partition_column)
-            touch(spark, f"{merged}/_APPLIED")
+        if is_complete(spark, merged) and not path_exists(spark, f"{merged}/{_APPLIED}"):
+            apply_merged(spark, merged, table_path, schema, partition_column)
 
 
 def upsert_days(
@@ -240,7 +256,7 @@ def upsert_days(
             return []
         target = read_table(spark, table_path, schema).where(F.col(partition_column).isin(days))
         merged = stage(merge_rows(target, delta, key), merged_stage)
-    _replace_days(merged, table_path, schema, partition_column)
+    apply_merged(spark, merged_stage, table_path, schema, partition_column)
     return sorted(set(days)) if days is not None else [
         r[0] for r in merged.select(partition_column).distinct().collect()
     ]

@@ -16,6 +16,7 @@ from sitelens.operators.sessions import booking_funnel, campaign_performance, ex
 from sitelens.operators.traffic import daily_revenue
 from sitelens.plans import catalog
 from sitelens.sources import readers, schemas
+from sitelens.streaming.sources import read_stream
 from tests.builders import event, events_df, param, search_df, search_row, write_sources
 
 S = "https://site.example"
@@ -99,7 +100,7 @@ def test_refreshed_day_has_both_sources(spark, scratch_dir):
     assert [str(r.date_ymd) for r in catalog.page_metrics_refresh_rules(spark, source).collect()] == ["2026-01-05"]
 
 
-@pytest.mark.parametrize("layout", ["event_date={}", "{}", "{}.parquet"])
+@pytest.mark.parametrize("layout", ["event_date={}", "{}", "{}.parquet", "events_{}"])
 def test_one_day_of_a_folder_export(spark, scratch_dir, layout):
     for day in ("20260105", "20260106"):
         df = events_df(spark, [event(day, location=f"{S}/{day}/")])
@@ -113,6 +114,16 @@ def test_one_day_of_a_folder_export(spark, scratch_dir, layout):
     assert readers.read_events(spark, source, "20260107").count() == 0
 
 
+def test_other_shard_families_are_never_read(spark, scratch_dir):
+    for name in ("events_20260105", "events_intraday_20260105", "events_intraday_20260106"):
+        events_df(spark, [event(name[-8:], location=f"{S}/a/")]).write.parquet(f"{scratch_dir}/web_events/{name}")
+    assert readers.read_events(spark, scratch_dir).count() == 1
+    assert readers.read_events(spark, scratch_dir, "20260105", "20260106").count() == 1
+    stream = read_stream(spark, scratch_dir, "web_events").writeStream.format("memory").queryName("shards")
+    stream.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("shards").count() == 1
+
+
 @pytest.fixture(scope="module")
 def visits(spark):
     engaged = param("session_engaged", string="1")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators.pages import page_metrics_refresh_rules
 from sitelens.operators.users import daily_user_metrics
-from sitelens.plans import cli
+from sitelens.plans import catalog, cli
 from sitelens.plans import tables as tb
 from sitelens.sources import readers, store
 from sitelens.sources.schemas import PAGE_TABLE, USER_KEY, USER_TABLE
@@ -224,3 +224,44 @@ def test_backfill_repeats_a_finished_range(spark, site, scratch_dir):
     changed = more_clicks(spark, site, f"{scratch_dir}/new", 6)
     pages = tb.backfill_days(spark, changed, tables, "2026-01-01", "2026-01-02")
     assert {r.clicks for r in pages.where("page_path = '/only-search/'").collect()} == {6}
+
+
+def test_stopped_refresh_never_undoes_a_later_repair(spark, site, scratch_dir, monkeypatch):
+    tables = tb.TableLocations(scratch_dir)
+    tb.full_rebuild(spark, site, tables, view_name=None)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(store, "remove_own_folder", stop)
+        tb.refresh_day(spark, site, tables, "2026-01-02")  # leaves its stages behind
+    repaired = table_rows(tb.normalize_stored_rates(spark, tables))
+    assert max(r.ctr_percent for r in tables.read_pages(spark).collect()) <= 1
+    tb.refresh_day(spark, site, tables, "2026-01-04")
+    other_days = [r for r in repaired if str(r[0]) != "2026-01-04"]
+    assert [r for r in table_rows(tables.read_pages(spark)) if str(r[0]) != "2026-01-04"] == other_days
+
+
+def test_stopped_repair_is_completed(spark, site, scratch_dir, monkeypatch):
+    tables = tb.TableLocations(scratch_dir)
+    tb.full_rebuild(spark, site, tables, view_name=None)
+    tb.refresh_day(spark, site, tables, "2026-01-02")
+    write = store.apply_merged
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(store, "apply_merged", stop)
+        tb.normalize_stored_rates(spark, tables)
+    assert store.apply_merged is write
+    store.finish_merges(spark, tables.pages, PAGE_TABLE)
+    assert max(r.ctr_percent for r in tables.read_pages(spark).collect()) <= 1
+
+
+def test_registered_refresh_covers_the_latest_day_with_both_sources(spark, sf_small):
+    day = catalog._latest_common_day(spark, sf_small)[0]
+    stored = catalog.nightly_refresh(spark, sf_small)
+    assert table_rows(stored.where(F.col("date_ymd") == day)) == table_rows(catalog.page_metrics_refresh_rules(spark, sf_small))
+    assert stored.agg(F.max("date_ymd")).first()[0] == day
