@@ -22,12 +22,13 @@ from sitelens.operators import events as ev
 from sitelens.operators import identity as ident
 from sitelens.operators import models as md
 from sitelens.operators import pages as pg
-from sitelens.operators import related
+from sitelens.operators import dated_categories, related, tracking
 from sitelens.operators import report as rp
 from sitelens.operators import search as sr
 from sitelens.operators import sessions as ss
 from sitelens.operators import traffic as tr
 from sitelens.operators import users as us
+from sitelens.operators import visitor_summaries as vs
 from sitelens.plans import cli, event_store, quality
 from sitelens.plans import tables as tb
 from sitelens.plans.published import publish_report
@@ -503,6 +504,23 @@ def also_viewed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return related.also_viewed_pages(_events(spark, source_dir))
 
 
+def rolling_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors per category, from stored summaries."""
+    tables = _fresh_tables(spark, "visitors")
+    tb.store_page_visitors(_events(spark, source_dir), tables)
+    return vs.rolling_active_visitors(tables.read_page_visitors(spark))
+
+
+def tracking_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which the level of a recorded event jumped or collapsed."""
+    return tracking.tracking_breaks(_events(spark, source_dir))
+
+
+def dated_category_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category figures by the rules of each day beside today's."""
+    return dated_categories.dated_category_report(materialize(page_table(spark, source_dir)))
+
+
 def run_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Command entry point in rebuild mode over all shards."""
     return cli.run(spark, "rebuild", source_dir, new_work_dir(spark, "run"))

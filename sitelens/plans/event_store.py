@@ -47,25 +47,24 @@ def read_imports(spark: SparkSession, tables: TableLocations) -> DataFrame:
     return spark.read.schema(IMPORTS).parquet(path) if store.path_exists(spark, path) else spark.createDataFrame([], IMPORTS)
 
 
-def delivered_versions(spark: SparkSession, deliveries: str) -> dict[str, int]:
-    """A number for each delivered day that changes when its folder is delivered
-    again: a hash of the names, sizes and times of its files, which are listed, not
-    read. Folders of other families are ignored; an impossible day fails."""
-    days = [found[1] for name in store.list_names(spark, deliveries) if (found := DELIVERED_DAY.fullmatch(name))]
-    for day in days:
-        as_date(day)
-    if not days:
+def folder_versions(spark: SparkSession, path: str, day_name: re.Pattern) -> dict[str, int]:
+    """A number for each delivered day (yyyyMMdd) that changes when its folder is
+    delivered again or gets more files: a hash of the names, sizes and times of its
+    files, which are listed, not read. `day_name` finds the day in a folder's name;
+    other folders are ignored, and an impossible day fails."""
+    folders = {name: shard_name(found[1].replace("-", "")) for name in store.list_names(spark, path) if (found := day_name.fullmatch(name))}
+    if not folders:
         return {}
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{deliveries}/{readers.SHARD_PREFIX}{d}" for d in days])
-    day = F.regexp_extract("path", rf"/{readers.SHARD_PREFIX}(\d{{8}})/", 1)
-    versions = files.groupBy(day.alias("day")).agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
-    return {r[0]: r[1] for r in versions.collect()}  # one row per delivered day
+    files = spark.read.format("binaryFile").load([f"{path}/{name}" for name in folders])
+    folder = F.element_at(F.split("path", "/"), -2)
+    versions = files.groupBy(folder.alias("folder")).agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
+    return {folders[r[0]]: r[1] for r in versions.collect()}  # one row per delivered day
 
 
 def _rows_of_folders(spark: SparkSession, deliveries: str, days: list[str]) -> DataFrame:
     """Events of delivered days. A row of another day than its folder's fails the
     import, as it would replace that day."""
-    rows = spark.read.schema(WEB_EVENTS).option("recursiveFileLookup", "true").parquet(*[f"{deliveries}/{readers.SHARD_PREFIX}{d}" for d in days])
+    rows = spark.read.schema(WEB_EVENTS).parquet(*[f"{deliveries}/{readers.SHARD_PREFIX}{d}" for d in days])
     folder = F.regexp_extract("_metadata.file_path", rf"/{readers.SHARD_PREFIX}(\d{{8}})/", 1)
     wrong = F.raise_error(F.concat(F.lit("delivered folder of "), folder, F.lit(" holds a row of "), F.coalesce(DAY, F.lit("no day"))))
     return rows.withColumn(DAY, F.when(F.col(DAY) == folder, F.col(DAY)).otherwise(wrong))
@@ -81,7 +80,7 @@ def import_deliveries(spark: SparkSession, deliveries: str, tables: TableLocatio
     deliveries = deliveries.rstrip("/")
     ledger = read_imports(spark, tables)
     latest = {r[DAY]: r["version"] for r in ledger.groupBy(DAY).agg(F.max_by("version", "run").alias("version")).collect()}
-    versions = delivered_versions(spark, deliveries)
+    versions = folder_versions(spark, deliveries, DELIVERED_DAY)
     days = sorted(day for day, version in versions.items() if latest.get(day) != version)
     if not days:
         return []

@@ -26,6 +26,7 @@ from sitelens.operators.pages import daily_page_metrics, page_metrics_refresh_ru
 from sitelens.operators.report import report_view
 from sitelens.operators.traffic import URL_NAMESPACE
 from sitelens.operators.users import daily_user_metrics
+from sitelens.operators.visitor_summaries import SUMMARIES, page_visitors
 from sitelens.sources import readers, store
 from sitelens.sources.schemas import PAGE_KEY, PAGE_TABLE, USER_KEY, USER_TABLE, WEB_EVENTS
 
@@ -56,6 +57,13 @@ class TableLocations:
     def progress(self) -> str:
         return f"{self.root.rstrip('/')}/_progress"
 
+    @property
+    def page_visitors(self) -> str:
+        return f"{self.root.rstrip('/')}/page_visitors"
+
+    def read_page_visitors(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SUMMARIES).parquet(self.page_visitors)
+
     def read_events(self, spark: SparkSession) -> DataFrame:
         return store.read_table(spark, self.events, WEB_EVENTS)
 
@@ -121,6 +129,15 @@ def full_rebuild(
     return stored
 
 
+def store_page_visitors(events: DataFrame, tables: TableLocations, rules: SiteRules = DEFAULT_RULES) -> None:
+    """Store a summary of visitors per page for each day that `events` hold, whole
+    days at a time. Other days stay."""
+    (
+        store.balanced_by(page_visitors(events, rules), store.PARTITION_COLUMN).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(store.PARTITION_COLUMN).parquet(tables.page_visitors)
+    )
+
+
 # --------------------------------------------------------------------------
 # One-day refresh
 # --------------------------------------------------------------------------
