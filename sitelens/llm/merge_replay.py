@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,6 +116,8 @@ class Codec:
     def __init__(self, content: bytes):
         self.ranks = parse_ranks(content)
         self.pair_ranks = PairRanks(self.ranks)
+        tokens = self.pair_ranks.tokens
+        self.token_bytes = pa.array(map(tokens.get, range(max(tokens, default=-1) + 1)), pa.binary())
         self.memory = PieceMemory(self._encode_pieces, b"".join)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
@@ -129,8 +132,17 @@ class Codec:
         offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pair_ranks.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for. The tokens' bytes are gathered
+        one after the other, so a text is what lies between two of them."""
+        tokens = self.token_bytes.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("unknown token id")
+        if not len(tokens):
+            return pa.array([b""] * len(ids), pa.binary())
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)])
+        places = np.frombuffer(tokens.buffers()[1], np.int32)[ends]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), tokens.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
@@ -171,8 +183,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, id_column:
     def decode(batches):
         codec = codec_for(content.value)
         for batch in small_batches(batches):
-            decoded = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[id_column, "token_ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, codec.decode(batch.column(1))], names=[id_column, "token_ids", "decoded"])
 
     rows = encoded.select(id_column, "token_ids")
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())]))

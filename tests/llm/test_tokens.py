@@ -20,9 +20,10 @@ TEXTS = [None, "", " ", "a" * 3000, "x  y \n\n z\t ", "<|endoftext|>a<|endoftext
 
 def same(texts):
     assert COUNTS.count(texts) == [len(LIBRARY_COUNTS.encode(t or "", add_special_tokens=False).ids) for t in texts]
-    ids = CODEC.encode(texts).to_pylist()
-    assert ids == [LIBRARY_IDS.encode_ordinary(t or "") for t in texts]
-    assert [CODEC.decode(i) for i in ids] == [(t or "").encode() for t in texts]
+    ids = CODEC.encode(texts)
+    assert ids.to_pylist() == [LIBRARY_IDS.encode_ordinary(t or "") for t in texts]
+    for start in {0, len(texts) // 2}:  # a part of a batch too
+        assert CODEC.decode(ids[start:]).to_pylist() == [(t or "").encode() for t in texts[start:]]
 
 
 def test_fixed_texts():
