@@ -101,21 +101,28 @@ def text_counts(df: DataFrame, id_column: str, text_column: str, lang_column: st
     return counted.select(*keys, F.explode_outer("words").alias("word")).groupBy(*keys).agg(*bins)
 
 
-def shares(bins: list[Column], total: Column) -> list[Column]:
-    return [F.greatest(b, F.lit(0)) / F.greatest(total, F.lit(1)) for b in bins]
+def shares(bins: list[Column], total: Column) -> Column:
+    return F.array(*[F.greatest(b, F.lit(0)) / F.greatest(total, F.lit(1)) for b in bins])
 
 
-def distance(own: list[Column], reference: list[float] | list[Column]) -> Column:
+def distance(own: Column, reference: Column) -> Column:
     """Jensen-Shannon distance of two histograms, from 0 to 1."""
 
     def half(p: Column, middle: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
 
-    def part(p: Column, q: float | Column) -> Column:
-        q = q if isinstance(q, Column) else F.lit(q)
-        return half(p, (p + q) / 2) + half(q, (p + q) / 2)
+    parts = F.zip_with(own, reference, lambda p, q: half(p, (p + q) / 2) + half(q, (p + q) / 2))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) / 2, F.lit(0.0)))
 
-    return F.sqrt(F.greatest(sum(map(part, own, reference), F.lit(0.0)) / 2, F.lit(0.0)))
+
+def nearest(own: Column, references: Column) -> Column:
+    """Distance from the nearest reference; 0 without any."""
+    return F.coalesce(F.array_min(F.transform(references, lambda reference: distance(own, reference))), F.lit(0.0))
+
+
+def means(histogram: str, bins: int) -> Column:
+    """Mean of each bin over all rows."""
+    return F.array(*[F.avg(F.col(histogram)[i]) for i in range(bins)]).alias(histogram)
 
 
 def judge_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -123,34 +130,40 @@ def judge_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     `n_symbols`, `n_dup_lines`, `n_repeat_words`), `base_failed`, the distances
     `character_distance` and `word_distance`, and `kept`.
 
-    NULL and empty texts have no words and are rejected. Without a reference
-    for a document, its distance is 0. Rows with a
-    NULL or repeated id are judged like any other."""
-    counts = materialize(text_counts(df, id_column, text_column, lang_column).withColumn(
-        "c_rest", F.col("word_chars") - F.col("c_upper") - F.col("c_digit") - F.col("c_stop") - F.col("n_symbols")
-    ))
-    characters = shares([F.col(c) for c in CHARACTER_BINS], F.col("word_chars"))
+    NULL and empty texts have no words and are rejected. Without a reference for a
+    document, its distance is 0; so the words of a text of no stated language, which
+    may be of any, are not judged. Rows with a NULL or repeated id are judged like
+    any other."""
+    rest = F.col("word_chars") - F.col("c_upper") - F.col("c_digit") - F.col("c_stop") - F.col("n_symbols")
     common = [F.col(c) for c in WORD_BINS]
-    words = shares([*common, F.col("n_words") - sum(common, F.lit(0))], F.col("n_words"))
-    usual = (F.col("n_words") >= MIN_JUDGED_WORDS) & F.col("lang").isin(list(COMMON_WORDS))
-    means = counts.where(usual).groupBy("lang").agg(*[F.avg(s).alias(f"m{i}") for i, s in enumerate(characters + words)])
-    references = [list(row)[1:] for row in means.collect()]  # one row for each known language
+    own = [F.col(c) for c in OWN_BINS]
+    figures = ["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "own_top"]
+    counts = materialize(text_counts(df, id_column, text_column, lang_column).withColumn("c_rest", rest).select(
+        *figures,
+        shares([F.col(c) for c in CHARACTER_BINS], F.col("word_chars")).alias("characters"),
+        shares([*common, F.col("n_words") - sum(common, F.lit(0))], F.col("n_words")).alias("words"),
+        shares([*own, F.col("n_words") - sum(own, F.lit(0))], F.col("n_words")).alias("own_words"),
+    ))
+    of_known = F.col("lang").isin(list(COMMON_WORDS))
+    judged_by_words = F.col("n_words") >= MIN_JUDGED_WORDS
+    references = counts.where(judged_by_words & of_known).groupBy("lang").agg(means("characters", len(CHARACTER_BINS)), means("words", len(WORD_BINS) + 1))
+    known = references.select("characters", "words").collect()  # one row for each known language
 
-    def nearest(own: list[Column], start: int) -> Column:
-        found = [distance(own, r[start : start + len(own)]) for r in references]
-        return F.least(*found) if len(found) > 1 else (found or [F.lit(0.0)])[0]
+    def literals(name: str) -> Column:
+        return F.array(*[F.array(*map(F.lit, row[name])) for row in known]).cast("array<array<double>>")
 
     # Documents of other languages are compared with their own language.
-    own_words = shares([*map(F.col, OWN_BINS), F.col("n_words") - F.col("own_top") - F.col("own_next")], F.col("n_words"))
-    known = F.coalesce(F.col("lang").isin(list(COMMON_WORDS)), F.lit(False))
-    others = counts.where(~known & (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("own_top") > 0)).groupBy("lang")
-    others = others.agg(*[F.avg(share).alias(f"r{i}") for i, share in enumerate(characters + own_words)], F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    counts = counts.join(F.broadcast(others), "lang", "left")  # one row for each language
-    reference = [F.col(f"r{i}") for i in range(len(characters + own_words))]
-    has_own = F.col("n").isNotNull()
-    own_characters = distance(characters, reference[: len(characters)])
-    character_distance = F.when(has_own, F.least(nearest(characters, 0), own_characters) if references else own_characters).otherwise(nearest(characters, 0))
-    word_distance = F.when(known, nearest(words, len(characters))).when(has_own, distance(own_words, reference[len(characters) :])).otherwise(0.0)
+    others = counts.where(~F.coalesce(of_known, F.lit(False)) & judged_by_words & (F.col("own_top") > 0)).groupBy("lang").agg(
+        means("characters", len(CHARACTER_BINS)).alias("ref_characters"), means("own_words", len(OWN_BINS) + 1).alias("ref_words"), F.count("*").alias("n")
+    )
+    counts = counts.join(F.broadcast(others.where(F.col("n") >= MIN_DOCUMENTS)), "lang", "left")  # one row for each language
+    has_own = F.col("ref_words").isNotNull()
+    own_reference = F.when(has_own, F.array("ref_characters")).otherwise(F.array().cast("array<array<double>>"))
+    character_distance = nearest(F.col("characters"), F.concat(literals("characters"), own_reference))
+    word_distance = (
+        F.when(of_known, nearest(F.col("words"), literals("words")))
+        .when(has_own, distance(F.col("own_words"), F.col("ref_words"))).otherwise(0.0)
+    )
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = counts.select(
