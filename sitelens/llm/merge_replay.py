@@ -169,6 +169,7 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, id_column: str =
         for batch in small_batches(batches):
             ids = codec.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_column, "token_ids"])
+            pa.default_memory_pool().release_unused()  # else a worker keeps some 200 MB
 
     rows = df.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
     schema = T.StructType([T.StructField(id_column, df.schema[id_column].dataType), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
