@@ -92,16 +92,18 @@ def session_features(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Dat
     source, device and whether it ended in a purchase."""
     rows = session_rows(events, rules)
     ts, name = F.col("event_timestamp"), F.col("event_name")
-    per = rows.groupBy(*SESSION_KEY).agg(
-        F.min(ts).alias("start_us"),
-        F.min(F.when(name == "purchase", ts)).alias("purchase_at"),
-        F.min(F.struct(
-            ts.alias("ts"),
-            F.coalesce(F.col("traffic_source.medium"), F.lit("(none)")).alias("medium"),
-            F.coalesce(F.col("traffic_source.source"), F.lit("(none)")).alias("source"),
-            F.coalesce(F.col("device.category"), F.lit("(none)")).alias("device"),
-            F.col("event_date").alias("d"),
-        )).alias("first"),
+    # Times per day and origin first: plain numbers, so raw events are not sorted.
+    origins = rows.groupBy(
+        *SESSION_KEY,
+        F.coalesce(F.col("traffic_source.medium"), F.lit("(none)")).alias("medium"),
+        F.coalesce(F.col("traffic_source.source"), F.lit("(none)")).alias("source"),
+        F.coalesce(F.col("device.category"), F.lit("(none)")).alias("device"),
+        F.col("event_date").alias("d"),
+    ).agg(F.min(ts).alias("ts"), F.min(F.when(name == "purchase", ts)).alias("purchase_at"))
+    per = origins.groupBy(*SESSION_KEY).agg(
+        F.min("ts").alias("start_us"),
+        F.min("purchase_at").alias("purchase_at"),
+        F.min(F.struct("ts", "medium", "source", "device", "d")).alias("first"),
     )
     early = rows.join(per.select(*SESSION_KEY, "start_us", "purchase_at"), SESSION_KEY).where(
         (ts < F.col("start_us") + EARLY_WINDOW_US)

@@ -111,21 +111,23 @@ def landing_performance(sessions: DataFrame) -> DataFrame:
 
 def exit_pages(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Monthly sessions that ended on each site page, and the share of the
-    sessions seeing the page that left from it."""
-    rows = session_rows(events, rules)
+    sessions seeing the page that left from it.
+
+    Events are first summed per session, day and page; the window then sees one
+    row for each of these, however many events a session has."""
     ts = F.col("event_timestamp")
-    per_session = rows.groupBy(*SESSION_KEY).agg(
-        F.min(F.struct(ts.alias("ts"), F.col("event_date").alias("d")))["d"].alias("first_date"),
-        F.max(F.when(F.col("site_path").isNotNull(), F.struct(ts.alias("ts"), F.col("site_path").alias("p"))))["p"]
-        .alias("exit_path"),
-    ).select(
-        *SESSION_KEY, month_start(F.to_date("first_date", "yyyyMMdd")).alias("month_start"), "exit_path"
+    parts = session_rows(events, rules).groupBy(*SESSION_KEY, "event_date", "site_path").agg(
+        F.min(ts).alias("ts"), F.max(ts).alias("last_ts")
     )
-    seen = rows.where(F.col("site_path").isNotNull()).select(
-        *SESSION_KEY, F.col("site_path").alias("page_path")
-    ).distinct()
-    j = seen.join(per_session, SESSION_KEY)
-    out = j.groupBy("month_start", "page_path").agg(
+    session = Window.partitionBy(*SESSION_KEY)
+    pages = parts.select(
+        *SESSION_KEY,
+        F.col("site_path").alias("page_path"),
+        F.min(F.struct("ts", "event_date")).over(session)["event_date"].alias("first_date"),
+        F.max(F.when(F.col("site_path").isNotNull(), F.struct("last_ts", "site_path"))).over(session)["site_path"]
+        .alias("exit_path"),
+    ).where(F.col("page_path").isNotNull()).distinct()
+    out = pages.groupBy(month_start(F.to_date("first_date", "yyyyMMdd")).alias("month_start"), "page_path").agg(
         F.count(F.lit(1)).alias("sessions_with_page"),
         F.count_if(F.col("page_path") == F.col("exit_path")).alias("exits"),
     )
@@ -153,10 +155,15 @@ def booking_funnel(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataF
     to booking at or after that, then purchased at or after the click."""
     rows = session_rows(events, rules)
     ts, name = F.col("event_timestamp"), F.col("event_name")
-    per = rows.groupBy(*SESSION_KEY).agg(
-        F.min(F.struct(ts.alias("ts"), F.col("event_date").alias("d")))["d"].alias("first_date"),
+    # Sums per day take plain numbers only, so raw events are not sorted.
+    per = rows.groupBy(*SESSION_KEY, "event_date").agg(
+        F.min(ts).alias("ts"),
         F.min(F.when(name.isin("view_item", "hotel_page_view"), ts)).alias("viewed_at"),
         F.max(F.when(name == "purchase", ts)).alias("last_purchase_at"),
+    ).groupBy(*SESSION_KEY).agg(
+        F.min(F.struct("ts", "event_date"))["event_date"].alias("first_date"),
+        F.min("viewed_at").alias("viewed_at"),
+        F.max("last_purchase_at").alias("last_purchase_at"),
     )
     # Only booking rows are joined back to find the earliest click at or
     # after the first view.

@@ -36,13 +36,29 @@ def user_aggregates() -> list[Column]:
 
 def user_metrics_from_flat(flat_on_site: DataFrame) -> DataFrame:
     """Group flat on-site events by day and visitor (NULL visitors form one
-    group per day). All aggregates combine partially before the shuffle, so a
-    visitor holding a large share of the rows does not overload one task."""
-    return (
-        flat_on_site.groupBy("date_ymd", "user_pseudo_id")
-        .agg(*user_aggregates())
-        .select(*column_names(USER_TABLE))
-    )
+    group per day).
+
+    Events are first summed per page, which takes plain numbers only and so needs
+    no sorting; page lists and the most engaged page come from those fewer rows.
+    Both steps combine partially before their shuffle, so a visitor holding a
+    large share of the rows does not overload one task."""
+    name, ms = F.col("event_name"), F.col("engagement_time_msec")
+    pages = flat_on_site.groupBy("date_ymd", "user_pseudo_id", "page_path").agg(
+        F.count_if(name == "first_visit").alias("first_visits"),
+        F.count_if(name == "session_start").alias("session_starts"),
+        F.sum(ms).alias("engaged_ms"),
+        F.max(ms).alias("engagement_time_msec"),
+        F.sum("purchase_count").alias("purchases"),
+    )
+    return pages.groupBy("date_ymd", "user_pseudo_id").agg(
+        F.max(F.when(F.col("first_visits") > 0, 1).otherwise(0)).cast("long").alias("new_user_flag"),
+        F.lit(1).cast("long").alias("active_user_flag"),
+        F.sum("session_starts").cast("long").alias("session_count"),
+        (F.sum("engaged_ms") / F.lit(1000)).alias("total_engagement_sec"),
+        F.sum("purchases").cast("long").alias("purchase_count"),
+        F.sort_array(F.collect_list("page_path")).alias("visited_page_paths"),
+        _entry_page_struct()["path"].alias("entry_page_path"),
+    ).select(*column_names(USER_TABLE))
 
 
 def daily_user_metrics(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
@@ -65,9 +81,17 @@ def entry_page_by_time(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> D
     """Per day and visitor, the first site page by time beside the most
     engaged page (the visitor table's entry page)."""
     flat = on_site(flatten_events(events, keep=("event_timestamp",)), rules)
-    first = F.min(F.struct(F.col("event_timestamp").alias("ts"), F.col("page_path").alias("path")))
-    out = flat.groupBy("date_ymd", "user_pseudo_id").agg(
-        first.alias("first"), _entry_page_struct()["path"].alias("engaged_path")
+    # Plain numbers per page first, so that raw events are not sorted.
+    pages = flat.groupBy("date_ymd", "user_pseudo_id", "page_path").agg(
+        F.count_if(F.col("event_timestamp").isNull()).alias("untimed"),
+        F.min("event_timestamp").alias("ts"),
+        F.max("engagement_time_msec").alias("engagement_time_msec"),
+    )
+    # An event without a time sorts before all others.
+    ts = F.when(F.col("untimed") == 0, F.col("ts"))
+    out = pages.groupBy("date_ymd", "user_pseudo_id").agg(
+        F.min(F.struct(ts.alias("ts"), F.col("page_path").alias("path"))).alias("first"),
+        _entry_page_struct()["path"].alias("engaged_path"),
     )
     return out.select(
         "date_ymd", "user_pseudo_id",

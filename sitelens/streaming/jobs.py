@@ -16,6 +16,9 @@ that a replayed micro-batch cannot double count:
 * `search_by_page_stream` keeps the search totals per day and site page. Its
   state and a side table hold one row per day, page and query, so no row grows
   with the number of queries.
+* `abandoned_bookings_stream` finds visitors who opened the booking site but did
+  not purchase by the end of the next day. A visitor's day is forgotten once it is
+  decided.
 
 The functions taking (spark, source_dir) run a job over everything
 available, in a fresh folder under the shared work folder, and return what
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.config import DEFAULT_RULES, SiteRules
-from sitelens.functions.dates import local_date, local_hour
+from sitelens.functions import bags
+from sitelens.functions.dates import local_date, local_hour, shard_date
 from sitelens.functions.rates import rate_or
 from sitelens.operators.events import flatten_events, on_site
 from sitelens.operators.pages import site_search_rows
@@ -58,6 +62,14 @@ SEARCH_PAGE_SCHEMA = T.StructType([
     T.StructField("avg_position", T.DoubleType()),
 ])
 
+ABANDONED_SCHEMA = T.StructType([
+    T.StructField("user_pseudo_id", T.StringType()),
+    T.StructField("click_day", T.DateType()),
+    T.StructField("first_click_us", T.LongType()),
+    T.StructField("clicks", T.LongType()),
+    T.StructField("last_link", T.StringType()),
+])
+
 SEARCH_QUERY_SCHEMA = T.StructType([
     *SEARCH_PAGE_SCHEMA.fields[:2],
     T.StructField("query", T.StringType()),
@@ -225,6 +237,73 @@ def event_dedup_stream(
     )
 
 
+def _booking_days(events: DataFrame, settle_days: int) -> DataFrame:
+    """Per visitor and day with booking clicks: the clicks, and the last purchase
+    of that day or the next.
+
+    A purchase counts for its own day and the one before. Every event carries its
+    day into the watermark, so a day without clicks also moves time on. Repeated
+    clicks are merged per time first; thus no state row grows with their number.
+    """
+    name, time = F.col("event_name"), F.col("event_timestamp")
+    day = F.unix_date(shard_date(F.col("event_date")))
+    links = F.transform(bags.entries(F.col("event_params"), "link_url"), lambda e: e["value"]["string_value"])
+    rows = events.select(
+        "user_pseudo_id", time,
+        (name == "open_booking_site").alias("clicked"),
+        (name == "purchase").alias("purchased"),
+        F.when(name == "open_booking_site", F.array_min(links)).alias("link"),
+        F.explode(F.when(name == "purchase", F.array(day, day - 1)).otherwise(F.array(day))).alias("day"),
+    )
+    timed = rows.withColumn("day", F.timestamp_seconds(F.col("day").cast("long") * 86_400))
+    timed = timed.withWatermark("day", f"{settle_days} days")
+    # The condition reads the day, or Spark would filter before it takes the watermark.
+    counted = F.col("user_pseudo_id").isNotNull() & time.isNotNull() & (F.col("clicked") | F.col("purchased"))
+    moments = timed.where(F.when(counted, F.col("day")).isNotNull()).groupBy(
+        F.window("day", "1 day").alias("w"), "user_pseudo_id", "event_timestamp"
+    ).agg(F.max("clicked").alias("clicked"), F.max("purchased").alias("purchased"), F.min("link").alias("link"))
+    click = F.col("clicked")
+    return moments.groupBy(F.window(F.window_time("w"), "1 day").alias("d"), "user_pseudo_id").agg(
+        F.min(F.when(click, time)).alias("first_click_us"),
+        F.count_if(click).alias("clicks"),
+        F.max(F.when(click, F.struct(time, "link")))["link"].alias("last_link"),
+        F.max(F.when(F.col("purchased"), time)).alias("last_purchase_us"),
+    )
+
+
+def abandoned_bookings_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output: str,
+    checkpoint: str,
+    settle_days: int = 0,
+):
+    """Start the stream of abandoned bookings: visitors who opened the booking site
+    on a day and made no purchase after their first click until the end of the next
+    day. Verdicts are appended to `output` through the exactly-once file sink and
+    never withdrawn; purchases delivered after them change nothing.
+
+    Everything that has been delivered is read at once, in day order, and a day is
+    decided when the next day, or a later one, has been read. If deliveries bring
+    a day in several parts, `settle_days` makes verdicts wait for further days.
+    Rows without visitor or time are left out.
+    """
+    days = _booking_days(read_stream(spark, source_dir, "web_events"), settle_days)
+    bought = F.coalesce(F.col("last_purchase_us") >= F.col("first_click_us"), F.lit(False))
+    abandoned = days.where(F.col("first_click_us").isNotNull() & ~bought).select(
+        "user_pseudo_id",
+        F.date_from_unix_date((F.unix_seconds(F.col("d.start")) / 86_400).cast("int")).alias("click_day"),
+        "first_click_us", "clicks", "last_link",
+    )
+    return (
+        abandoned.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def search_by_page_stream(
     spark: SparkSession,
     source_dir: str,
@@ -310,3 +389,10 @@ def stream_search_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
     root = store.new_work_dir(spark, "stream-search")
     _run(search_by_page_stream(spark, source_dir, f"{root}/search_by_page", f"{root}/_checkpoint"))
     return store.read_table(spark, f"{root}/search_by_page", SEARCH_PAGE_SCHEMA)
+
+
+def stream_abandoned_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all events and return the bookings found abandoned."""
+    root = store.new_work_dir(spark, "stream-abandoned")
+    _run(abandoned_bookings_stream(spark, source_dir, f"{root}/abandoned", f"{root}/_checkpoint"))
+    return store.read_table(spark, f"{root}/abandoned", ABANDONED_SCHEMA)

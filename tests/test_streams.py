@@ -11,9 +11,11 @@ from sitelens.operators.events import dedupe_events
 from sitelens.operators.pages import search_by_page
 from sitelens.operators.traffic import hourly_traffic
 from sitelens.operators.users import daily_user_metrics
+from sitelens.reference_sql import reference_sql
 from sitelens.sources import readers, schemas, store
 from sitelens.streaming import jobs
-from tests.compare import spark_rows
+from tests.builders import event, events_df, param
+from tests.compare import duck_rows, norm, spark_rows
 from tests.conftest import data_root
 
 GROUPS = 6
@@ -114,3 +116,39 @@ def test_hours_appear_once_after_every_stop_and_close(spark, split_source, scrat
         seen = [day for group in split_source["groups"][:upto] for day in group]
         want = hourly_traffic(split_source["events"].where(F.col("event_date").isin(seen)))
         assert Counter(spark_rows(jobs.read_hourly_output(spark, out))) == Counter(spark_rows(want))
+
+
+def test_abandoned_bookings_with_restarts(spark, split_source, scratch_dir):
+    folder, out, cp = f"{scratch_dir}/src", f"{scratch_dir}/abandoned", f"{scratch_dir}/cp"
+    for upto in (2, 3, GROUPS):
+        publish(spark, split_source, upto, folder)
+        finish(jobs.abandoned_bookings_stream(spark, folder, out, cp))
+    got = store.read_table(spark, out, jobs.ABANDONED_SCHEMA)
+    _, want = duck_rows(split_source["src"], reference_sql("stream_abandoned_bookings"))
+    assert want and Counter(spark_rows(got)) == Counter(tuple(norm(v) for v in row) for row in want)
+
+
+def test_abandoned_bookings_are_decided_once(spark, scratch_dir):
+    """Visitors and clicks are made up for the test."""
+    def click(day, user, ts, *links):
+        return event(day, user, "open_booking_site", ts=ts, params=[param("link_url", string=link) for link in links])
+
+    deliveries = [
+        [
+            click("20260105", "leaves", 50, "b"), click("20260105", "leaves", 50, None, "a"), click("20260105", "leaves", 40, "0"),
+            click("20260105", "buys next day", 60), click("20260105", "bought before", 70),
+            event("20260105", "bought before", "purchase", ts=69), click("20260105", None, 10),
+        ],
+        [event("20260106", "buys next day", "purchase", ts=90), click("20260106", "late", 95)],
+        # A purchase of the 6th that comes after the verdicts on the 5th, and before those on the 6th.
+        [event("20260106", "leaves", "purchase", ts=99), event("20260106", "late", "purchase", ts=96), event("20260107", "other", ts=200)],
+        [click("20260109", "other", 400)],
+    ]
+    folder, out, cp = f"{scratch_dir}/src", f"{scratch_dir}/abandoned", f"{scratch_dir}/cp"
+    seen = []
+    for i, rows in enumerate(deliveries):
+        events_df(spark, rows).coalesce(1).write.parquet(f"{folder}/web_events/part-{i}")
+        finish(jobs.abandoned_bookings_stream(spark, folder, out, cp))
+        seen.append(sorted(tuple(r)[0::2] + (r.clicks, r.last_link) for r in store.read_table(spark, out, jobs.ABANDONED_SCHEMA).collect()))
+    decided = [("bought before", 70, None, 1, None), ("leaves", 40, "a", 2, "a")]
+    assert seen == [[], decided, decided, decided]
