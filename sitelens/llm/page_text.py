@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -47,27 +49,41 @@ HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 #: Elements within a text; all other blocks are boxes with a text of their own.
 TEXT_PARTS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption hr".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>""", re.S)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
+#: Elements that a slash at the end of their first tag closes.
+SELF_CLOSED = frozenset(("svg", "math"))
+
+TAG_START = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+#: The rest of a tag. A `>` inside a quoted value does not end it.
+TAG_REST = re.compile(r"""((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?+""")
+#: Only tags with these letters can have an attribute that is looked at.
+TELLING = re.compile(r"class|id|role|hidden|style", re.I)
+INVISIBLE = re.compile(r"display\s*+:\s*+none", re.I)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Part:
     """An element that is left out unless it turns out to wrap the page.
-    `sure` if its kind or a whole name says that it holds no article text."""
+    `sure` if its kind or a whole name says that it holds no article text.
+    `held` counts the text in it that no surely left-out part holds."""
 
     sure: bool
+    outer: Part | None = None
+    page_mark: bool = False
+    lost: bool = False
+    held: int = 0
+    long: bool = False
+    kept: bool = False
 
 
 @dataclass
 class Block:
-    """Text between two block boundaries, and the part of the page it is in."""
+    """Text between two block boundaries, and the innermost part it is in."""
 
     section: int
     in_article: bool
-    parts: tuple[Part, ...] = ()
+    part: Part | None = None
     box: int = 0
     heading: bool = False
     pieces: list[str] = field(default_factory=list)
@@ -76,20 +92,28 @@ class Block:
     text: str = ""
 
 
-def is_hidden(tag: str, attributes: str) -> bool:
-    return tag != "body" and bool(HIDDEN.search(attributes))
+def attributes_of(source: str) -> dict[str, str]:
+    """Values by lower-case name; the first of repeated ones counts."""
+    found: dict[str, str] = {}
+    for name, double, single, plain in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), double or single or plain)
+    return found
+
 
+def is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    return tag != "body" and ("hidden" in attributes or bool(INVISIBLE.search(attributes.get("style", ""))))
 
-def left_out_part(tag: str, attributes: str, in_article: bool) -> Part | None:
+
+def left_out_part(tag: str, attributes: dict[str, str], in_article: bool) -> Part | None:
     """The part that an element begins if its kind or names speak against
     article text."""
     if tag in ("html", "body", "main"):
         return None
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return Part(tag != "form")
-    if not attributes.strip():
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    if not names:
         return None
-    names = " ".join(a or b or c for a, b, c in MARKS.findall(attributes)).split()
     known = LEFT_OUT_WORDS if in_article else LEFT_OUT_WORDS | {"header"}
     words = [{word.lower() for word in NAME_WORDS.findall(name)} for name in names]
     sure = any(some and some <= known for some in words)
@@ -98,31 +122,67 @@ def left_out_part(tag: str, attributes: str, in_article: bool) -> Part | None:
     return Part(sure) if any(not known.isdisjoint(some) for some in words) else None
 
 
-def without_left_out(blocks: list[Block]) -> list[Block]:
+def without_left_out(blocks: list[Block], parts: list[Part]) -> list[Block]:
     """The blocks outside left-out parts. A part that holds a long block and most
-    of the text outside the surely left-out ones wraps the page and stays."""
-    held: dict[int, int] = {}
-    long, total = set(), 0
+    of the text outside the surely left-out ones wraps the page and stays.
+    `parts` lists outer parts before those inside them."""
+    total = 0
+    for part in parts:
+        part.lost = part.sure or (part.outer is not None and part.outer.lost)
     for block in blocks:
-        if any(part.sure for part in block.parts):
+        part = block.part
+        if part is None or not part.lost:
+            total += len(block.text)
+        if part is not None and not part.lost:
+            part.held += len(block.text)
+            part.long = part.long or (len(block.text.split()) >= MIN_WORDS and not mostly_links(block))
+    for part in reversed(parts):
+        if part.outer is not None:
+            part.outer.held += part.held
+            part.outer.long = part.outer.long or part.long
+    for part in parts:
+        part.kept = part.long and 2 * part.held > total and (part.outer is None or part.outer.kept)
+    return [block for block in blocks if block.part is None or block.part.kept]
+
+
+def tags_of(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, lower-case name, whether it closes an element, and attributes
+    of each tag; comments and declarations have no name. The content of elements
+    that hold no markup belongs to their first tag.
+
+    Each character is read a fixed number of times, also on broken pages: after a
+    tag that quotes keep open to the end of the page, quotes count no more."""
+    at, last, quotes = 0, page.rfind(">"), True
+    while start := TAG_START.search(page, at):
+        name, closing = (start[2] or "").lower(), bool(start[1])
+        if start[0] == "<!--":
+            end = page.find("-->", start.end())
+            at = len(page) if end < 0 else end + 3
+            yield start.start(), at, "", False, ""
             continue
-        total += len(block.text)
-        for part in block.parts:
-            held[id(part)] = held.get(id(part), 0) + len(block.text)
-        if block.parts and len(block.text.split()) >= MIN_WORDS and not mostly_links(block):
-            long.update(map(id, block.parts))
-    stay = {part for part in long if 2 * held[part] > total}
-    return [block for block in blocks if all(id(part) in stay for part in block.parts)]
+        if start.end() > last:  # no tag ends any more
+            return
+        rest = TAG_REST.match(page, start.end()) if name and quotes else None
+        quotes = quotes and (rest is not None or not name)
+        at = rest.end() if rest else page.index(">", start.end()) + 1
+        attributes = page[start.end() : at - 1]
+        if name in RAW and not closing and not (name in SELF_CLOSED and attributes.endswith("/")):
+            close = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(page, at)
+            at = page.find(">", close.end()) + 1 if close else 0
+            at = at or len(page)
+        yield start.start(), at, name, closing, attributes
 
 
 def blocks_of(page: str) -> list[Block]:
     """Blocks with text, in page order, without the parts left out."""
     blocks = [Block(0, False)]
-    open_tags: list[tuple[str, bool, int, bool, tuple[Part, ...], int]] = []  # tag, hidden; section, in article, parts and box around it
+    open_tags: list[tuple[str, bool, int, bool, Part | None, int]] = []  # tag, hidden; section, in article, part and box around it
+    open_names: Counter[str] = Counter()
+    parts: list[Part] = []
+    inner: Part | None = None
     box = boxes = 0
-    parts: tuple[Part, ...] = ()
     hidden, section, sections, in_article, in_link = 0, 0, 0, False, False
-    at, end = 0, len(page)
+    at = 0
 
     def add(text: str) -> None:
         if hidden or not text:
@@ -132,20 +192,17 @@ def blocks_of(page: str) -> list[Block]:
         if in_link:
             blocks[-1].linked += len(text.strip())
 
-    while at < end:
-        tag_match = TAG.search(page, at)
-        if tag_match is None:
-            add(page[at:])
-            break
-        add(page[at : tag_match.start()])
-        at = tag_match.end()
-        tag = (tag_match[2] or tag_match[5] or "").lower()
-        if not tag:
-            continue
-        closing, attributes = tag_match[1] or tag_match[4], tag_match[3] or tag_match[6] or ""
-        if tag in RAW and not closing:
-            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
-            at = close.end() if close else end
+    def close() -> str:
+        nonlocal hidden, section, in_article, inner, box
+        name, out, section, in_article, inner, box = open_tags.pop()
+        open_names[name] -= 1
+        hidden -= out
+        return name
+
+    for start, end, tag, closing, source in tags_of(page):
+        add(page[at:start])
+        at = end
+        if not tag or (tag in RAW and not closing):
             continue
         if tag == "br":
             add("\n")
@@ -157,25 +214,24 @@ def blocks_of(page: str) -> list[Block]:
             continue
         inline = tag in INLINE
         if closing:
-            if any(t[0] == tag for t in open_tags):
-                while True:
-                    name, out, section, in_article, parts, box = open_tags.pop()
-                    hidden -= out
-                    if name == tag:
-                        break
+            while open_names[tag] and close() != tag:
+                pass
         elif tag != "hr":
             if not inline and open_tags and open_tags[-1][0] == "p":  # a block ends an open paragraph
-                _, out, section, in_article, parts, box = open_tags.pop()
-                hidden -= out
+                close()
             if tag in PAGE_MARKS:
-                for part in parts:
-                    part.sure = False
+                part = inner
+                while part is not None and not part.page_mark:
+                    part.page_mark, part.sure, part = True, False, part.outer
+            attributes = attributes_of(source) if source and TELLING.search(source) else {}
             out, part = is_hidden(tag, attributes), left_out_part(tag, attributes, in_article)
             if out or part or not inline:
-                open_tags.append((tag, out, section, in_article, parts, box))
+                open_tags.append((tag, out, section, in_article, inner, box))
+                open_names[tag] += 1
                 hidden += out
                 if part:
-                    parts = (*parts, part)
+                    part.outer, inner = inner, part
+                    parts.append(part)
                 if tag in ARTICLE or tag == "section" or out or part:
                     sections += 1
                     section = sections
@@ -185,11 +241,12 @@ def blocks_of(page: str) -> list[Block]:
                 in_article = in_article or tag in ARTICLE
         if not inline:
             in_link = False
-        if not inline or blocks[-1].parts != parts:
-            blocks.append(Block(section, in_article, parts, box, tag in HEADINGS and not closing))
+        if not inline or blocks[-1].part is not inner:
+            blocks.append(Block(section, in_article, inner, box, tag in HEADINGS and not closing))
+    add(page[at:])
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    return without_left_out([block for block in blocks if block.text])
+    return without_left_out([block for block in blocks if block.text], parts)
 
 
 def mostly_links(block: Block) -> bool:

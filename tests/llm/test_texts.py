@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -240,3 +241,28 @@ def test_page_text_by_blocks():
     assert page_text.main_text(f"<body>{notice}<article>{text}</article>{codes}{notice}") == expected
     polish = "Dzisiaj rano poszliśmy całą rodziną na długi spacer brzegiem rzeki, potem wróciliśmy do domu."
     assert page_text.main_text(f"<body>{notice}<div><p>{polish}</p></div>{notice}") == polish
+
+
+def test_page_text_reads_attributes_by_name():
+    """Made-up pages."""
+    text = "The first paragraph of the text is long enough to be told from a menu, and it has stop words."
+    shown = [
+        f'<article data-title="The hidden cost of rent"><p>{text}</p></article>',
+        f'<p title="display: none > class=menu">{text}</p>',
+        f"<svg/><p>{text}</p>",
+        f"<math /><p>{text}</p>",
+        f"<p>{text}</p><svg><text>Drawn words</text></svg>",
+    ]
+    assert [page_text.main_text(page) for page in shown] == [text] * len(shown)
+    assert page_text.main_text(f'<div HIDDEN>{text}</div><div style="color: red; display : none">{text}</div>') == ""
+
+
+def test_long_broken_pages_take_time_in_proportion():
+    """Each page would take minutes if every tag were read to the end of the page."""
+    text = "The first paragraph of the text is long enough to be told from a menu, and it has stop words."
+    size = 2_000_000
+    for broken in ("<a ", '<a b="x>" ', "<a b='x\" c=\">", "</script ", "<nav>", '<div class="menu"><h1>', "<!-"):
+        start = time.process_time()
+        page = f"<p>{text}</p>" + broken * (size // len(broken))
+        assert page_text.main_text(page).startswith(text)
+        assert time.process_time() - start < 30
