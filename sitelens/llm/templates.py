@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from sitelens.sources.store import materialize
 
 WINDOW = 8
+#: The template of a shorter question says too little, so it must stand in a
+#: document word for word. Phrases below SHORTEST words occur in any text.
+SHORTEST = 4
 #: A question counts as found if this share of its windows stands in a document
 #: and this share of its values is replaced consistently.
 MIN_SHARE, MIN_CONSISTENT = 0.5, 0.8
@@ -68,6 +71,28 @@ def windows_of(rows: DataFrame, key: str) -> DataFrame:
     return each.select(key, "at", F.xxhash64(*[F.get("template", F.col("at") + i) for i in range(WINDOW)]).alias("window"))
 
 
+def find_short_questions(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Pairs `doc`, `item` of questions of SHORTEST to WINDOW - 1 words that stand
+    in a document with the same values; None if there are no such questions."""
+
+    def plain(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(key, F.transform("words", lambda w: F.regexp_replace(w, "^\x01[a-z]", "")).alias("words"))
+
+    asked = plain(items, "item").where(F.size("words").between(SHORTEST, WINDOW - 1))
+    asked = materialize(asked.select("item", F.size("words").alias("n"), F.array_join("words", " ").alias("phrase")))
+    lengths = sorted(row.n for row in asked.select("n").distinct().collect())
+    if not lengths:
+        return None
+    known = asked.select("item", "phrase")
+    if asked.count() <= BROADCAST_WINDOWS:
+        known = F.broadcast(known)
+    places = plain(documents, "doc").select("doc", "words", F.posexplode("words").alias("at", "word"))
+    phrases = [
+        F.when(F.col("at") + n <= F.size("words"), F.concat_ws(" ", *[F.get("words", F.col("at") + i) for i in range(n)])) for n in lengths
+    ]
+    return places.select("doc", F.explode(F.array(*phrases)).alias("phrase")).join(known, "phrase").select("doc", "item").distinct()
+
+
 def with_occurrences(pairs: DataFrame) -> DataFrame:
     """Matching windows (`doc`, `item`, `at`, `item_at`, and `once` for a window
     that its question has once), each with the `parts` of the document in which
@@ -94,8 +119,8 @@ def find_questions(
     values that are replaced by one value each (1 if it has none), both of the
     occurrence that fits best.
 
-    Questions of fewer than WINDOW words can't be told from chance and are never
-    found. Rows with a NULL id or text are not searched; questions without an
+    A question of fewer than WINDOW words is found only with its own values, and
+    one of fewer than SHORTEST words never, as it can't be told from chance. Rows with a NULL id or text are not searched; questions without an
     id or text are not looked for. Repeated rows count once."""
     items = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), marked_words(F.col(item_text), True).alias("words"))
     items = items.dropDuplicates(["item"])
@@ -143,7 +168,9 @@ def find_questions(
     consistent = each.groupBy("doc", "item", "part").agg(F.avg("one").alias("consistent"))
     judged = parts.join(consistent, ["doc", "item", "part"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
     best = judged.where(F.col("consistent") >= MIN_CONSISTENT).groupBy("doc", "item").agg(F.max(F.struct("share", "consistent")).alias("best"))
-    return best.select("doc", "item", "best.share", "best.consistent")
+    result = best.select("doc", "item", "best.share", "best.consistent")
+    short = find_short_questions(documents, items)
+    return result if short is None else result.unionByName(short.select("doc", "item", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistent")))
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -266,3 +266,26 @@ def test_long_broken_pages_take_time_in_proportion():
         page = f"<p>{text}</p>" + broken * (size // len(broken))
         assert page_text.main_text(page).startswith(text)
         assert time.process_time() - start < 30
+
+
+def test_short_benchmark_questions_are_found_word_for_word(spark):
+    """Made-up questions; compared with a search in the words of each text."""
+    questions = {1: "Who wrote the 3 letters?", 2: "Name the river in Paris.", 3: "Why?", 4: "", 5: None, 6: "How far is 5 km really, Anna?"}
+    texts = {
+        1: "Quiz. who wrote the 3 letters", 2: "Who wrote the 4 letters?", 3: "Name the river in London. Why? Because.",
+        4: "Text\nName the RIVER, in Paris! How far is 5 km really, Anna? Who wrote the 3 letters?", 5: None, 6: "", 7: "the river in Paris",
+        8: "How far is 5km really, Anna?",
+    }
+
+    def words(text):
+        return re.findall(r"[a-z0-9]+", (text or "").lower())  # `5km` is one word, `5 km` are two
+
+    def holds(text, question):
+        return any(text[i : i + len(question)] == question for i in range(len(text)))
+
+    asked = {item: words(question) for item, question in questions.items()}
+    expected = {(doc, item) for doc, text in texts.items() for item, question in asked.items() if len(question) >= 4 and holds(words(text), question)}
+    docs = spark.createDataFrame([*texts.items(), (1, texts[1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = [(row.doc_id, row.item_id) for row in templates.contaminated_documents(docs, benchmark).collect()]
+    assert len(expected) == 4 and sorted(found) == sorted(expected)
