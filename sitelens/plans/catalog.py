@@ -22,7 +22,7 @@ from sitelens.operators import events as ev
 from sitelens.operators import identity as ident
 from sitelens.operators import models as md
 from sitelens.operators import pages as pg
-from sitelens.operators import dated_categories, related, tracking
+from sitelens.operators import dated_categories, forecast, phrase_value, related, tracking
 from sitelens.operators import report as rp
 from sitelens.operators import search as sr
 from sitelens.operators import sessions as ss
@@ -556,3 +556,19 @@ def revenue_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly bookings and revenue credited to acquisition channels."""
     return at.channel_attribution(_events(spark, source_dir))
+
+
+def page_revenue_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly bookings and revenue shared among the pages seen before them."""
+    return at.page_revenue_credit(_events(spark, source_dir))
+
+
+def search_phrase_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly visits, bookings and revenue that search phrases probably brought."""
+    return phrase_value.search_phrase_value(_events(spark, source_dir), _search(spark, source_dir))
+
+
+def traffic_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per landing category expected in the next two weeks, and a test
+    on the last two known ones."""
+    return forecast.traffic_forecast(_events(spark, source_dir))
