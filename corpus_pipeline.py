@@ -21,8 +21,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that other documents repeat. One that has no
-    line left goes."""
-    kept = line_dedup.drop_repeated_lines(docs).where("dropped_lines = 0 OR trim(text) != ''").drop("dropped_lines")
+    line left goes. `n_chars`, where the table has it, follows the text."""
+    kept = line_dedup.drop_repeated_lines(docs, count_column="__lines").where("__lines = 0 OR trim(text) != ''").drop("__lines")
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -156,17 +156,20 @@ def _kept_lines(text: pd.Series, keep: pd.Series) -> pd.Series:
     return pd.Series([kept(a, b) for a, b in zip(text, keep)], dtype=object)
 
 
-def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: int) -> DataFrame:
+def drop_repeated_lines(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text", count_column: str = "dropped_lines", **limits: int
+) -> DataFrame:
     """The rows and columns of `df` with repeated lines removed from the text,
-    and a last column `dropped_lines`, their number. See `keep_bitmaps`."""
+    and a last column `count_column`, their number, which replaces a column of
+    that name. See `keep_bitmaps`."""
     bitmaps = keep_bitmaps(df, id_column, text_column, **limits).select(
         F.col("doc").alias("__doc"), F.col("version").alias("__version"), F.col("keep").alias("__keep"), F.col("n_dropped").alias("__dropped")
     )
     joined = df.join(bitmaps, (F.col(id_column).cast("long") == F.col("__doc")) & (F.xxhash64(text_column) == F.col("__version")), "left")
     cut = F.col("__keep").isNotNull()  # other texts don't leave the JVM
     text = F.when(cut, _kept_lines(F.when(cut, F.col(text_column)), F.col("__keep"))).otherwise(F.col(text_column))
-    columns = [text.alias(c) if c == text_column else F.col(c) for c in df.columns]
-    return joined.select(*columns, F.coalesce("__dropped", F.lit(0)).cast("long").alias("dropped_lines"))
+    columns = [text.alias(c) if c == text_column else F.col(c) for c in df.columns if c != count_column]
+    return joined.select(*columns, F.coalesce("__dropped", F.lit(0)).cast("long").alias(count_column))
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
