@@ -76,7 +76,7 @@ def import_deliveries(spark: SparkSession, deliveries: str, tables: TableLocatio
 
     Other days are neither read nor written. Days are recorded once they are stored,
     so an import that was stopped is repeated with the same result. Rows are
-    written by the tasks that read them, without a shuffle."""
+    written by the tasks that read them, without a shuffle or sort."""
     deliveries = deliveries.rstrip("/")
     ledger = read_imports(spark, tables)
     latest = {r[DAY]: r["version"] for r in ledger.groupBy(DAY).agg(F.max_by("version", "run").alias("version")).collect()}
@@ -85,7 +85,7 @@ def import_deliveries(spark: SparkSession, deliveries: str, tables: TableLocatio
     if not days:
         return []
     rows = _rows_of_folders(spark, deliveries, days)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(tables.events)
+    store.write_wide_days(rows, tables.events, DAY, "overwrite", "dynamic")
     counts = {r[0]: r[1] for r in _rows_of_folders(spark, deliveries, days).groupBy(DAY).count().collect()}
     store.empty_days(spark, tables.events, WEB_EVENTS, [d for d in days if d not in counts], DAY)
     run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
