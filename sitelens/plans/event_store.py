@@ -29,7 +29,7 @@ EXPIRY_REPORT = "event_date string, events_kept long, events_deleted long, visit
 
 def store_events(events: DataFrame, tables: TableLocations) -> None:
     """Replace the whole stored event table."""
-    store.replace_table(events, tables.events, DAY)
+    store.write_wide_days(events, tables.events, DAY, "overwrite")
 
 
 # --------------------------------------------------------------------------

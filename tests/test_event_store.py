@@ -126,3 +126,14 @@ def test_long_sessions_in_parts_give_the_same_pages(spark):
     whole = sorted(map(tuple, also_viewed_pages(df).collect()))
     assert whole == sorted(map(tuple, also_viewed_pages(df, pages_at_once=3).collect()))
     assert ("/0/", "/1/", 5, 5 / 6, 1) in whole
+
+
+def test_events_are_stored_by_the_tasks_that_read_them(spark, scratch_dir):
+    rows = events_df(spark, [event(day, location=f"{S}/") for day in ("20260105", "20260106", "20260105")]).coalesce(1)
+    tables, context = TableLocations(f"{scratch_dir}/out"), spark.sparkContext
+    context.setJobGroup(scratch_dir, "store events")
+    event_store.store_events(rows, tables)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(scratch_dir)] == [1]
+    assert [day for day, _ in stored(spark, tables)] == ["20260105", "20260105", "20260106"]
