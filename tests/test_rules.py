@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelens.functions.rates import ratio
+from sitelens.operators import events as ev
 from sitelens.operators.events import flatten_events
 from sitelens.operators.users import daily_user_metrics
 from tests.builders import event, events_df, param
@@ -120,3 +121,18 @@ def test_null_visitor_forms_one_group_per_day(spark):
     assert users.where(F.col("user_pseudo_id").isNull()).count() == 1
     x = daily_page_metrics(users, search_df(spark, [])).where(F.col("page_path") == "/x/").first()
     assert x.active_users == 1
+
+
+def test_only_rows_with_equal_hashes_are_compared(spark, monkeypatch):
+    # Made-up events. Hashes skip NULLs, so the two places share one.
+    rows = [event(user=u, location="https://site.example/") for u in ("a", "a", "b", "c", "c")]
+    rows[3] |= {"user_id": "x", "geo": {"country": "JP", "region": None}}
+    rows[4] |= {"user_id": "x", "geo": {"country": None, "region": "JP"}}
+    events = events_df(spark, rows)
+    single, rest = ev.split_repeats(events)
+    assert [r.user_pseudo_id for r in single.collect()] == ["b"] and rest.count() == 4
+    assert sorted(r.user_pseudo_id for r in ev.dedupe_events(events).collect()) == ["a", "b", "c", "c"]
+    assert [r.repeated for r in ev.validate_events(events).collect()] == [1]
+    monkeypatch.setattr(ev, "MOST_REPEATS", 0)
+    assert sorted(r.user_pseudo_id for r in ev.dedupe_events(events).collect()) == ["a", "b", "c", "c"]
+    assert [r.repeated for r in ev.validate_events(events).collect()] == [1]
