@@ -11,8 +11,8 @@ that a replayed micro-batch cannot double count:
 * `hourly_counts_stream` counts events per local hour, closing an hour once
   event time has moved five days past it, and appends closed hours to an
   output folder; hours still open when the input ends are closed then.
-* `event_dedup_stream` passes each distinct event once, forgetting state
-  for event times more than five days behind the latest seen.
+* `event_dedup_stream` passes each distinct event once, comparing new events with
+  those already passed for their days.
 * `search_by_page_stream` keeps the search totals per day and site page. Its
   state and a side table hold one row per day, page and query, so no row grows
   with the number of queries.
@@ -35,7 +35,7 @@ from sitelens.config import DEFAULT_RULES, SiteRules
 from sitelens.functions import bags
 from sitelens.functions.dates import local_date, local_hour, shard_date
 from sitelens.functions.rates import rate_or
-from sitelens.operators.events import flatten_events, on_site
+from sitelens.operators.events import flatten_events, on_site, split_repeats
 from sitelens.operators.pages import site_search_rows
 from sitelens.operators.users import user_aggregates
 from sitelens.sources import schemas, store
@@ -217,26 +217,34 @@ def event_dedup_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
 ):
-    """Start the dedup stream: first copies go to `output`, one folder per
-    event_date, through the exactly-once file sink."""
-    events = read_stream(spark, source_dir, "web_events", files_per_batch)
-    cols = events.columns
-    first_seen = (
-        events.withColumn("event_time", F.timestamp_micros("event_timestamp"))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates([*cols, "event_time"])
-        .select(*cols)
-    )
+    """Start the dedup stream: first copies go to `output`, one folder per event_date.
+
+    What was passed before is known from `output` itself, of which a micro-batch
+    reads its own days only, as repeats share their event_date. So nothing is held
+    in memory between micro-batches, and a replayed one passes no row twice."""
+    if not store.path_exists(spark, output):
+        store.create_empty_table(spark, output, schemas.WEB_EVENTS, "event_date")
     return (
-        first_seen.writeStream.format("parquet")
-        .partitionBy("event_date")
-        .option("path", output)
+        read_stream(spark, source_dir, "web_events", files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: _pass_new_events(batch, output))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _pass_new_events(batch: DataFrame, output: str) -> None:
+    """Append each distinct row of `batch` that `output` lacks."""
+    columns = batch.columns
+    days = [r[0] for r in batch.select("event_date").distinct().collect()]
+    stored = store.read_table(batch.sparkSession, output, schemas.WEB_EVENTS).where(F.col("event_date").isin(days))
+    rows = batch.withColumn("passed", F.lit(False)).unionByName(stored.withColumn("passed", F.lit(True)))
+    single, rest = split_repeats(rows, columns)
+    distinct = rest.groupBy(*columns).agg(F.max("passed").alias("passed"))
+    new = single.unionByName(store.balanced_by(distinct, "event_date")).where(~F.col("passed"))
+    store.write_wide_days(new.select(*columns), output, "event_date")
+
+
 def _booking_days(events: DataFrame, settle_days: int) -> DataFrame:
     """Per visitor and day with booking clicks: the clicks, and the last purchase
     of that day or the next.
