@@ -14,7 +14,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters of text split at a time, and entries remembered by one Python
 #: worker. Both bound memory only; neither changes a result.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 REMEMBERED = 300_000
 
 #: Rows of an Arrow batch turned into Python objects at a time.
@@ -50,6 +50,20 @@ def chunks(texts: list[str | None]) -> Iterator[list[str]]:
         yield run
 
 
+class Pieces(dict):
+    """Values of pieces. Those of a space and a whole part are kept with the parts alone."""
+
+    def __init__(self, parts: dict[str, Any]):
+        super().__init__()
+        self.parts = parts
+
+    def __missing__(self, piece: str) -> Any:
+        return self.parts[piece[1:]]
+
+    def unknown(self, pieces: set[str]) -> list[str]:
+        return [p for p in pieces.difference(self) if p[0] != " " or p[1:] not in self.parts]
+
+
 class PieceMemory:
     """Combines a value over the pieces of each text, remembering the values.
 
@@ -62,8 +76,8 @@ class PieceMemory:
 
     def __init__(self, evaluate: Callable[[list[str]], list], combine: Callable[[list], Any]):
         self.evaluate, self.combine = evaluate, combine
-        self.pieces: dict[str, Any] = {}
         self.parts: dict[str, Any] = {}
+        self.pieces = Pieces(self.parts)
 
     def _value(self, pieces: list[str]) -> Any:
         return self.combine(list(map(self.pieces.__getitem__, pieces)))
@@ -78,7 +92,7 @@ class PieceMemory:
             whole = [parts[0][-1:].isspace() or bool(unsafe) and not unsafe.isdisjoint(parts[1:]) for parts in split]
             pieces_of = [find_pieces(" " + part) for part in new]
             heads = [find_pieces(text if alone else parts[0]) for text, parts, alone in zip(run, split, whole)]
-            new_pieces = list({piece for pieces in pieces_of + heads for piece in pieces}.difference(self.pieces))
+            new_pieces = self.pieces.unknown({piece for pieces in pieces_of + heads for piece in pieces})
             self.pieces.update(zip(new_pieces, self.evaluate(new_pieces)))
             self.parts.update((part, self._value(pieces)) for part, pieces in zip(new, pieces_of))
             for parts, head, alone in zip(split, heads, whole):
@@ -86,9 +100,12 @@ class PieceMemory:
                 if not alone:
                     values += map(self.parts.__getitem__, parts[1:])
                 found.append(self.combine(values))
+            for pieces in pieces_of:
+                if len(pieces) == 1:
+                    self.pieces.pop(pieces[0], None)
             # Frequent parts come early, so a full memory keeps what it has.
             for memory, keys in ((self.parts, unsafe), (self.parts, new), (self.pieces, new_pieces)):
-                if keys is unsafe or len(memory) > REMEMBERED:
+                if keys is unsafe or len(self.parts) + len(self.pieces) > REMEMBERED:
                     for key in keys:
                         memory.pop(key, None)
         return found

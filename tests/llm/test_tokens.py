@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sitelens.llm import merge_replay, token_counts
-from sitelens.llm.pretokens import SPLIT_PATTERN, tokenizer_path
+from sitelens.llm import merge_replay, pretokens, token_counts
+from sitelens.llm.pretokens import SPLIT_PATTERN, PieceMemory, tokenizer_path
 
 COUNTS = token_counts.Counter(open(tokenizer_path("byte_bpe_50k.json"), "rb").read())
 LIBRARY_COUNTS = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
@@ -36,6 +36,15 @@ def test_any_text(texts):
     same(texts)
 
 
+def test_memory_keeps_each_word_once(monkeypatch):
+    monkeypatch.setattr(pretokens, "REMEMBERED", 8)
+    memory = PieceMemory(lambda pieces: [[p] for p in pieces], lambda values: sum(values, []))
+    for text in ("one two three four", "one two, three", "five six seven eight nine", "two  spaces \n one", "one two three four"):
+        assert memory.values([text]) == [pretokens.find_pieces(text)]
+        assert not {f" {part}" for part in memory.parts} & set(memory.pieces)
+        assert len(memory.parts) + len(memory.pieces) <= 8
+
+
 def test_rows_and_columns(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "a b", "x"), (0, None, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
