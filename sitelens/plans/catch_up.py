@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_RULES, SiteRules
@@ -45,22 +45,24 @@ def read_category_summary(spark: SparkSession, tables: TableLocations) -> DataFr
 def page_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per day and category what replacing `old` page rows by `new` ones changes: pages
     added and changed, and for `pages` and each measure the new sum minus the old one."""
-    measures = [v.alias(n) for n, v in category_measures().items()]
-    others = [c for c in column_names(PAGE_TABLE) if c not in PAGE_KEY and c != "total_engagement_sec"]
+    columns = [c for c in column_names(PAGE_TABLE) if c not in PAGE_KEY]
 
     def row(rows: DataFrame, name: str) -> DataFrame:
-        compared = F.struct(*others, to_millis(F.col("total_engagement_sec")).alias("engagement"))
-        return rows.select(*PAGE_KEY, F.struct("category", *measures).alias(name), compared.alias(f"{name}_values"))
+        return rows.select(*PAGE_KEY, F.struct(*columns).alias(name))
 
-    both = row(old, "old").join(row(new, "new"), list(PAGE_KEY), "full").where(~F.col("old_values").eqNullSafe(F.col("new_values")))
+    def compared(name: str) -> Column:
+        return F.col(name).withField("total_engagement_sec", to_millis(F.col(f"{name}.total_engagement_sec")))
+
+    both = row(old, "old").join(row(new, "new"), list(PAGE_KEY), "full").where(~compared("old").eqNullSafe(compared("new")))
     sides = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("page")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("page"))))
     signed = both.select("date_ymd", F.col("old").isNull().alias("added"), sides.alias("side")).where("side.page IS NOT NULL")
-    sign = F.col("side.sign")
-    return signed.groupBy("date_ymd", F.col("side.page.category").alias("category")).agg(
+    signed = signed.select("date_ymd", "added", "side.sign", "side.page.*")
+    sign = F.col("sign")
+    return signed.groupBy("date_ymd", "category").agg(
         F.count_if((sign == 1) & F.col("added")).alias("pages_added"),
         F.count_if((sign == 1) & ~F.col("added")).alias("pages_changed"),
         F.sum(sign).cast("long").alias("pages"),
-        *[F.sum(sign * F.col(f"side.page.{name}")).cast("long").alias(name) for name in MEASURES],
+        *[F.sum(sign * measure).cast("long").alias(name) for name, measure in category_measures().items()],
     )
 
 
@@ -68,7 +70,7 @@ def _replace(spark: SparkSession, staged: str, table: str, schema, days: list[dt
     """Replace whole days of a table by staged rows; days without rows become empty."""
     rows = spark.read.schema(schema).parquet(staged)
     left = {r[0] for r in rows.select("date_ymd").distinct().collect()}
-    store.balanced_by(rows, "date_ymd").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_ymd").parquet(table)
+    store.write_wide_days(rows, table, "date_ymd", "overwrite", "dynamic")
     store.empty_days(spark, table, rows.schema, [d for d in days if d not in left])
 
 
@@ -113,7 +115,11 @@ def catch_up(spark: SparkSession, source_dir: str, tables: TableLocations, rules
     users = store.stage(users_of_days(spark, source_dir, days, rules), f"{run}/users")
     search = readers.read_search(spark, source_dir, days[0], days[-1]).where(F.col("data_date").isin(days))
     pages = store.stage(daily_page_metrics(users, search, rules), f"{run}/pages")
-    changes = store.stage(page_changes(tables.read_pages(spark).where(F.col("date_ymd").isin(days)), pages), f"{run}/changes")
+    old = tables.read_pages(spark).where(F.col("date_ymd").isin(days))
+    # Pages of days without stored ones are all new and need no comparison.
+    stored = F.col("date_ymd").isin([r[0] for r in old.select("date_ymd").distinct().collect()])
+    changed_pages = page_changes(old, pages.where(stored)).unionByName(page_changes(old.limit(0), pages.where(~stored)))
+    changes = store.stage(changed_pages, f"{run}/changes")
     totals = _read(spark, _folder(tables, "category_totals"), CATEGORY_TOTALS).where(F.col("date_ymd").isin(days))
     corrected = totals.unionByName(changes.drop("pages_added", "pages_changed")).groupBy("date_ymd", "category").agg(
         *[F.sum(name).alias(name) for name in ("pages", *MEASURES)]
