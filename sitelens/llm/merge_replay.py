@@ -1,10 +1,12 @@
 """Byte-level BPE encoding and decoding by replaying merges over a corpus.
 
-Each task gathers the distinct pieces (pre-tokens) of its texts and lays their
-symbols out in one array. An inverted index leads from the rank of a symbol
-pair to the places where the pair stands; merges are applied in rank order
-everywhere at once, and only the neighbours of a merged pair enter the index
-anew. Texts are then encoded by looking their pieces up.
+Each task gathers the distinct pieces (pre-tokens) of its texts and replays the
+merges in rank order on all of them at once. Pieces of usual length are rows of
+a matrix of symbols: a step applies to every row the merge that is next there.
+The symbols of long pieces lie in one array, and an inverted index leads from
+the rank of a symbol pair to the places where the pair stands, so the time does
+not grow with the square of a piece's length. Either way only the pairs beside a
+merged one are ranked anew. Texts are then encoded by looking their pieces up.
 
 Encoding and decoding keep the rows of their input and need no shuffle.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from pyspark.sql import types as T
 
 from sitelens.llm.pretokens import REMEMBERED, PieceMemory, small_batches, tokenizer_path
 
+#: Bytes of the pieces that share a matrix, and rows of a matrix (bounds memory).
+WIDTHS = (8, 16, 32, 64)
+ROWS = 20_000
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file (base64 and rank a line)."""
@@ -48,8 +54,66 @@ class PairRanks(dict):
         return rank
 
 
+class PairTable:
+    """Ranks of pairs of tokens, given as arrays of ids."""
+
+    NONE = np.int32(2**31 - 1)
+    APART = 2**20 - 1  # a symbol that merges with none
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {
+            (ranks[token[:cut]] << 20) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        self.keys = np.r_[keys[order], np.int64(2**62)]
+        self.ranks = np.r_[np.fromiter(pairs.values(), np.int32, len(pairs))[order], self.NONE]
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair makes, or NONE."""
+        keys = (left.astype(np.int64) << 20) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], self.NONE)
+
+
+def replay_in_rows(pieces: list[bytes], width: int, table: PairTable) -> list[bytes]:
+    """Token ids, as 32-bit integers, of pieces of 1 to `width` bytes."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    across = width + 2  # a symbol that merges with none stands on either side
+    columns = np.arange(across)
+    symbols = np.full((len(pieces), across), table.APART, np.int32)
+    symbols[(columns > 0) & (columns <= lengths[:, None])] = table.single[np.frombuffer(b"".join(pieces), np.uint8)]
+    symbols = symbols.ravel()
+    ranks = np.full(len(symbols), table.NONE)  # of each symbol with the next
+    ranks[:-1] = table.find(symbols[:-1], symbols[1:])
+    by_row = ranks.reshape(-1, across)
+    after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+
+    rows = np.arange(len(pieces))
+    while len(rows):
+        left = rows * across + by_row[rows].argmin(axis=1)  # the first of equal pairs
+        merged = ranks[left]
+        going = merged < table.NONE
+        rows, left, merged = rows[going], left[going], merged[going]
+        right, previous = after[left], before[left]
+        following = after[right]
+        symbols[left], symbols[right], ranks[right] = merged, -1, table.NONE
+        after[left], before[following] = following, left
+        ranks[left] = table.find(merged, symbols[following])
+        ranks[previous] = table.find(symbols[previous], merged)
+
+    kept = (symbols >= 0) & (symbols != table.APART)
+    ends = np.cumsum(4 * kept.reshape(-1, across).sum(axis=1)).tolist()
+    ids = symbols[kept].tobytes()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def replay_merges(pieces: list[bytes], ranks: PairRanks) -> list[list[int]]:
-    """Token ids of every piece (none is empty); a token's id is its rank."""
+    """Token ids of every piece (none is empty) by an inverted index; a token's id is its rank."""
     none = ranks.NONE
     single = np.array([ranks.ranks[bytes([b])] for b in range(256)], np.int64)
     found = single[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -122,9 +186,26 @@ class Codec:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as 32-bit integers."""
-        if len(self.pair_ranks) > REMEMBERED:
-            self.pair_ranks.clear()
-        return [array("i", ids).tobytes() for ids in replay_merges([p.encode() for p in pieces], self.pair_ranks)] if pieces else []
+        encoded = [piece.encode() for piece in pieces]
+        found = [b""] * len(pieces)
+        groups = np.searchsorted(WIDTHS, np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        for group, width in enumerate(WIDTHS):
+            members = np.flatnonzero(groups == group).tolist()
+            for start in range(0, len(members), ROWS):
+                some = members[start : start + ROWS]
+                for i, ids in zip(some, replay_in_rows([encoded[i] for i in some], width, self.pair_table)):
+                    found[i] = ids
+        long = np.flatnonzero(groups == len(WIDTHS)).tolist()
+        if long:
+            if len(self.pair_ranks) > REMEMBERED:
+                self.pair_ranks.clear()
+            for i, ids in zip(long, replay_merges([encoded[i] for i in long], self.pair_ranks)):
+                found[i] = array("i", ids).tobytes()
+        return found
+
+    @cached_property
+    def pair_table(self) -> PairTable:
+        return PairTable(self.ranks)
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text."""

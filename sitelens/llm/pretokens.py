@@ -90,11 +90,16 @@ class PieceMemory:
             new = list(set().union(*(parts[1:] for parts in split)).difference(self.parts))
             unsafe = {part for part in new if not part or part[-1].isspace()}
             whole = [parts[0][-1:].isspace() or bool(unsafe) and not unsafe.isdisjoint(parts[1:]) for parts in split]
-            pieces_of = [find_pieces(" " + part) for part in new]
+            # A space and letters alone are one piece.
+            words = [part for part in new if part.isalpha()]
+            mixed = [part for part in new if not part.isalpha()]
+            spaced = [" " + word for word in words]
+            pieces_of = [find_pieces(" " + part) for part in mixed]
             heads = [find_pieces(text if alone else parts[0]) for text, parts, alone in zip(run, split, whole)]
-            new_pieces = self.pieces.unknown({piece for pieces in pieces_of + heads for piece in pieces})
+            new_pieces = self.pieces.unknown(set(spaced).union(*pieces_of, *heads))
             self.pieces.update(zip(new_pieces, self.evaluate(new_pieces)))
-            self.parts.update((part, self._value(pieces)) for part, pieces in zip(new, pieces_of))
+            self.parts.update((part, self._value(pieces)) for part, pieces in zip(mixed, pieces_of))
+            self.parts.update(zip(words, map(self.pieces.pop, spaced)))
             for parts, head, alone in zip(split, heads, whole):
                 values = [self._value(head)]
                 if not alone:

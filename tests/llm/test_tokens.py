@@ -1,6 +1,7 @@
 """Token counts and ids equal those of the public tokenizer libraries."""
 
 import hashlib
+import random
 
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +13,8 @@ from sitelens.llm.pretokens import SPLIT_PATTERN, PieceMemory, tokenizer_path
 
 COUNTS = token_counts.Counter(open(tokenizer_path("byte_bpe_50k.json"), "rb").read())
 LIBRARY_COUNTS = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-CODEC = merge_replay.Codec(open(tokenizer_path("byte_bpe_multi_50k.tiktoken"), "rb").read())
+RANK_FILE = open(tokenizer_path("byte_bpe_multi_50k.tiktoken"), "rb").read()
+CODEC = merge_replay.Codec(RANK_FILE)
 LIBRARY_IDS = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=CODEC.ranks, special_tokens={})
 
 TEXTS = [None, "", " ", "a" * 3000, "x  y \n\n z\t ", "<|endoftext|>a<|endoftext|>", "Étés à 12 km, don't!\n", "abcab" * 200, "\x1c\x85　 b"]
@@ -36,6 +38,26 @@ def test_any_text(texts):
     same(texts)
 
 
+def test_steps_follow_length_of_words_not_their_number(monkeypatch):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdeinorstéß", k=draw.randint(1, 30))) for _ in range(4000)]  # made up for the test
+    codec, looked_up = merge_replay.Codec(RANK_FILE), []
+    find = merge_replay.PairTable.find
+    monkeypatch.setattr(merge_replay.PairTable, "find", lambda *pairs: looked_up.append(1) or find(*pairs))
+    assert codec.encode([" ".join(words)]).to_pylist() == [LIBRARY_IDS.encode_ordinary(" ".join(words))]
+    assert 0 < len(looked_up) <= sum(1 + 2 * width for width in merge_replay.WIDTHS)
+
+
+def test_long_and_short_pieces_merge_alike(monkeypatch):
+    draw = random.Random(8)
+    pieces = [bytes(draw.choices(b" aabent.\xc3\xa9", k=n)) for n in range(1, 65) for _ in range(5)]
+    in_rows = merge_replay.replay_in_rows(pieces, 64, CODEC.pair_table)
+    assert [list(memoryview(ids).cast("i")) for ids in in_rows] == merge_replay.replay_merges(pieces, CODEC.pair_ranks)
+    monkeypatch.setattr(merge_replay, "ROWS", 3)
+    texts = [p.decode("latin-1") for p in pieces]
+    assert merge_replay.Codec(RANK_FILE).encode(texts).to_pylist() == list(map(LIBRARY_IDS.encode_ordinary, texts))
+
+
 def test_memory_keeps_each_word_once(monkeypatch):
     monkeypatch.setattr(pretokens, "REMEMBERED", 8)
     memory = PieceMemory(lambda pieces: [[p] for p in pieces], lambda values: sum(values, []))
